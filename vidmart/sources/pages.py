@@ -63,30 +63,31 @@ def video_id_of(item_json: Column) -> Column:
     return F.get_json_object(item_json, "$.id.videoId")
 
 
-def read_search_hits(search_pages: DataFrame) -> DataFrame:
-    """S1 + P1: one row per search item that carries a non-empty video id.
+def hits_of_pages(pages: DataFrame) -> DataFrame:
+    """One row per item of the given page bodies that carries a non-empty video id.
 
-    Pages are their latest successful fetch; ``item_pos`` is the index in
-    items[] before dropping items without a video id; ``load_ts`` is the page's
-    fetch time; ``raw_payload`` is the whole item as sent.
+    ``item_pos`` is the index in items[] before dropping items without an id;
+    ``load_ts`` is the page's fetch time; ``raw_payload`` is the whole item as sent.
     """
-    pages = search_page_bodies(search_pages)
     items = pages.select("run_id", "page_no", "fetched_at",
                          F.posexplode("items").alias("item_pos", "item_json"))
     item = F.from_json("item_json", SEARCH_ITEM)
-    hits = items.select(
+    return items.select(
         "run_id", "page_no", "item_pos", F.col("fetched_at").alias("load_ts"),
-        item.alias("_i"), F.col("item_json").alias("raw_payload"))
-    return hits.select(
-        "run_id", "page_no", "item_pos", "load_ts",
-        F.col("_i.id.videoId").alias("video_id"),
-        F.col("_i.snippet.channelId").alias("channel_id"),
-        utc_timestamp(F.col("_i.snippet.publishedAt")).alias("published_at"),
-        F.col("_i.snippet.title").alias("title"),
-        "raw_payload",
+        item.id.videoId.alias("video_id"),
+        item.snippet.channelId.alias("channel_id"),
+        utc_timestamp(item.snippet.publishedAt).alias("published_at"),
+        item.snippet.title.alias("title"),
+        F.col("item_json").alias("raw_payload"),
     ).where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
 
 
+def read_search_hits(search_pages: DataFrame) -> DataFrame:
+    """S1 + P1: one row per search item with a video id, over every page's latest
+    successful fetch (no caps)."""
+    return hits_of_pages(search_page_bodies(search_pages))
+
+
 def detail_items(detail_pages: DataFrame) -> DataFrame:
     """Every item of every non-null detail body, parsed, with page keys and position."""
     items = explode_items(detail_pages.where(F.col("body").isNotNull()),
