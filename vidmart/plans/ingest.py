@@ -143,4 +143,3 @@ def video_stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_run.withColumn("views_gained", F.col("view_count") - prev)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["RAW_VIDEO_COLUMNS", "HIT_COLUMNS"]
