@@ -27,9 +27,21 @@ DURATION_CATEGORIES = [
 FORMAT_MODES = ("seconds", "minutes", "human", "human_short", "hours", "hours_minutes", "category")
 
 
+INT_MAX = 2147483647
+
+
 def _unit(text: Column, letter: str) -> Column:
+    """The unit's digit run as a long; 0 when absent or above the 32-bit range.
+
+    A run of up to 18 digits always fits a long, so it is cast directly; only
+    longer runs (leading zeros or overflow) take the slower checked cast.
+    """
     digits = F.regexp_extract(text, rf"(\d+){letter}", 1)
-    return F.coalesce(digits.try_cast("int").cast("long"), F.lit(0).cast("long"))
+    n = F.length(digits)
+    value = (F.when(n == 0, F.lit(0).cast("long"))
+             .when(n <= 18, digits.cast("long"))
+             .otherwise(digits.try_cast("long")))
+    return F.when(value <= INT_MAX, value).otherwise(F.lit(0).cast("long"))
 
 
 def duration_seconds(text: Column) -> Column:

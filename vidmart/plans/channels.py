@@ -29,7 +29,7 @@ BATCH_SIZE = 50
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name, parse_heavy=name == "channel_pages")
 
 
 def channel_snapshots(spark: SparkSession, data_dir: str) -> SnapshotTable:

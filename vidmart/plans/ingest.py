@@ -27,7 +27,7 @@ HIT_COLUMNS = ["run_id", "page_no", "item_pos", "load_ts", "video_id", "channel_
 
 def _pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name, parse_heavy=name.endswith("_pages"))
 
 
 def video_store(spark: SparkSession, data_dir: str) -> AppendOnlyStore:

@@ -165,7 +165,7 @@ SELECT video_id, topic_categories_raw, {FIRST_SEEN} AS topic_domains FROM h"""
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return m.stage_videos(read_table(spark, data_dir, "raw_videos"))
+    return m.stage_videos(read_table(spark, data_dir, "raw_videos", parse_heavy=True))
 
 
 def categories(spark: SparkSession, data_dir: str) -> DataFrame:

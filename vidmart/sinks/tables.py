@@ -29,13 +29,14 @@ def write_monthly_partitions(clean: DataFrame, path: str, ts_col: str = "publish
                              sort_cols: tuple[str, ...] = ("published_at", "channel_id")) -> None:
     """S10: one folder per month_key, rows in each file sorted by ``sort_cols``.
 
-    Rows are range-partitioned on (month_key, sort_cols), so a busy month is
-    spread over several tasks instead of one, and each task's rows are sorted
-    with the month first: every file holds a single month in sorted order.
+    Rows are rebalanced on month_key: adaptive execution splits a busy month
+    over several tasks and packs quiet months together, without the extra
+    sampling pass a range partitioning would run over the whole input. Each
+    task sorts its rows with the month first, so every file holds a single
+    month in sorted order.
     """
     keyed = clean.withColumn(MONTH_KEY, month_key(ts_col))
-    ordered = (keyed.repartitionByRange(MONTH_KEY, *sort_cols)
-               .sortWithinPartitions(MONTH_KEY, *sort_cols))
+    ordered = keyed.hint("rebalance", MONTH_KEY).sortWithinPartitions(MONTH_KEY, *sort_cols)
     ordered.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(path)
 
 
@@ -64,29 +65,27 @@ class SnapshotTable:
     ``base`` optionally names an existing Parquet table that serves as version 0
     without being copied. Each ``publish`` writes the new rows to a fresh folder;
     only after that write has committed is the folder added to the manifest, so a
-    failed or interrupted write is never visible to readers.
+    failed or interrupted write is never visible to readers. The manifest is read
+    once per table object and kept current as this object publishes.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, base: str | None = None):
         self.spark, self.root, self.schema, self.base = spark, root.rstrip("/"), schema, base
         self.manifest = f"{self.root}/_manifest"
+        self._latest = None
 
-    def _entries(self):
-        try:
-            man = self.spark.read.schema(_manifest_schema()).json(self.manifest)
-            return man.orderBy(F.desc("version")).limit(1).collect()
-        except Exception as exc:  # no manifest yet: nothing has been published
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+    def _head(self):
+        if self._latest is None:
+            rows = _read_manifest(self.spark, self.manifest, _manifest_schema())
+            best = max(rows, key=lambda r: r["version"]) if rows else None
+            self._latest = (best["version"], best["path"]) if best else (0, self.base)
+        return self._latest
 
     def current_version(self) -> int:
-        rows = self._entries()
-        return rows[0]["version"] if rows else 0
+        return self._head()[0]
 
     def current_path(self) -> str | None:
-        rows = self._entries()
-        return rows[0]["path"] if rows else self.base
+        return self._head()[1]
 
     def read(self) -> DataFrame:
         path = self.current_path()
@@ -102,14 +101,27 @@ class SnapshotTable:
         if sort_by:
             out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         out.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
         entry = self.spark.createDataFrame(
-            [(version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(version, path, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             _manifest_schema())
         entry.coalesce(1).write.mode("append").json(self.manifest)
+        self._latest = (version, path)
         return version
 
 
+def _read_manifest(spark: SparkSession, path: str, schema: str) -> list:
+    """All manifest rows (one per published version or part: a handful per load)."""
+    try:
+        return spark.read.schema(schema).json(path).collect()
+    except Exception as exc:  # no manifest yet: nothing has been published
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+
+
+_PART_SCHEMA = "load_id string, path string, rows long"
+
+
 class AppendOnlyStore:
     """The stored video table: a base table plus one part folder per committed load.
 
@@ -121,22 +133,20 @@ class AppendOnlyStore:
     def __init__(self, spark: SparkSession, root: str, schema: StructType, base: str | None = None):
         self.spark, self.root, self.schema, self.base = spark, root.rstrip("/"), schema, base
         self.manifest = f"{self.root}/_manifest"
+        self._part_rows = None
 
     def _parts(self) -> list:
-        try:
-            man = self.spark.read.schema("load_id string, path string, rows long").json(self.manifest)
-            return man.collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        if self._part_rows is None:
+            self._part_rows = [(r["load_id"], r["path"], r["rows"])
+                               for r in _read_manifest(self.spark, self.manifest, _PART_SCHEMA)]
+        return self._part_rows
 
     def paths(self) -> list[str]:
-        parts = [r["path"] for r in self._parts() if r["rows"] > 0]
+        parts = [path for _, path, rows in self._parts() if rows > 0]
         return ([self.base] if self.base else []) + parts
 
     def has_load(self, load_id: str) -> bool:
-        return any(r["load_id"] == load_id for r in self._parts())
+        return any(lid == load_id for lid, _, _ in self._parts())
 
     def read(self) -> DataFrame:
         paths = self.paths()
@@ -152,6 +162,7 @@ class AppendOnlyStore:
         path = f"{self.root}/part-{load_id}"
         conform(df, self.schema).write.mode("overwrite").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        entry = self.spark.createDataFrame([(load_id, path, rows)], "load_id string, path string, rows long")
+        entry = self.spark.createDataFrame([(load_id, path, rows)], _PART_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.manifest)
+        self._parts().append((load_id, path, rows))
         return rows

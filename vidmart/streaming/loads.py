@@ -26,16 +26,21 @@ from vidmart.sinks.tables import AppendOnlyStore, SnapshotTable
 from vidmart.sources.pages import read_channel_items
 
 
+def _trigger_limit(max_files: int | None) -> dict:
+    """Stream option capping the files per micro-batch (none: all available files)."""
+    return {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+
+
 def _run(stream_writer, checkpoint: str) -> None:
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
 def run_video_load_stream(spark: SparkSession, search_landing: str, detail_landing: str,
-                          store: AppendOnlyStore, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+                          store: AppendOnlyStore, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Process every landed search page file not yet in ``checkpoint``, then stop."""
     stream = (spark.readStream.schema(SEARCH_PAGES)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(search_landing))
+              .options(**_trigger_limit(max_files_per_trigger)).parquet(search_landing))
 
     def load_runs(batch: DataFrame, epoch_id: int) -> None:
         runs = batch.select("run_id").distinct()
@@ -47,10 +52,10 @@ def run_video_load_stream(spark: SparkSession, search_landing: str, detail_landi
 
 
 def run_channel_refresh_stream(spark: SparkSession, channel_landing: str, table: SnapshotTable,
-                               checkpoint: str, quarantine: str, max_files_per_trigger: int = 1) -> None:
+                               checkpoint: str, quarantine: str, max_files_per_trigger: int | None = None) -> None:
     """Merge every landed channel page file not yet in ``checkpoint``, then stop."""
     stream = (spark.readStream.schema(CHANNEL_PAGES)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(channel_landing))
+              .options(**_trigger_limit(max_files_per_trigger)).parquet(channel_landing))
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         items = ch.with_rejection_reason(ch.normalize_channels(read_channel_items(batch)))

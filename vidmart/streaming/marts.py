@@ -22,6 +22,11 @@ CHANNEL_KEYS = ["channel_id", "title", "published_date"]
 CATEGORY_KEYS = ["category_name", "category_group", "published_date"]
 
 
+def _trigger_limit(max_files: int | None) -> dict:
+    """Stream option capping the files per micro-batch (none: all available files)."""
+    return {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+
+
 def _running_sums(clean: DataFrame, keys: list[str], count_col: str) -> DataFrame:
     return (clean.withColumn("published_date", F.to_date("published_at")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_col),
@@ -42,18 +47,18 @@ def _start(spark: SparkSession, sums: DataFrame, changes: str, checkpoint: str)
     q.awaitTermination()
 
 
-def video_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(RAW_VIDEOS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+def video_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return spark.readStream.schema(RAW_VIDEOS).options(**_trigger_limit(max_files_per_trigger)).parquet(landing)
 
 
 def run_channel_daily_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str,
-                             max_files_per_trigger: int = 1) -> None:
+                             max_files_per_trigger: int | None = None) -> None:
     clean = m.clean_videos(m.stage_videos(video_stream(spark, landing, max_files_per_trigger)))
     _start(spark, _running_sums(clean, CHANNEL_KEYS, "videos_count"), changes, checkpoint)
 
 
 def run_category_daily_stream(spark: SparkSession, landing: str, category_dim: DataFrame, changes: str,
-                              checkpoint: str, max_files_per_trigger: int = 1) -> None:
+                              checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     clean = m.clean_videos(m.stage_videos(video_stream(spark, landing, max_files_per_trigger)))
     with_cat = m.attach_category(clean, category_dim).where(F.col("category_id").isNotNull())
     _start(spark, _running_sums(with_cat, CATEGORY_KEYS, "video_count"), changes, checkpoint)
