@@ -14,7 +14,6 @@ from vidmart.plans.models import CATEGORY_DAILY_ROLLUP_SQL, CLEAN_VIDEOS_SQL, VI
 from vidmart.sources.tables import read_table
 
 HOT_SHARE = 0.01
-HLL_LG_K = 14             # sketch size 2^14: about 0.8% standard error; exact while a day has few channels
 QUANTILE_ACCURACY = 10000  # rank error at most n / 10000
 TREND_DAYS = 7
 
@@ -103,10 +102,16 @@ def category_engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct channels per publish day from a mergeable HLL sketch per day."""
+    """Distinct channels per publish day, within 5% and exact below 100 channels.
+
+    Counts are exact: (day, channel) pairs are de-duplicated in every task
+    before the shuffle (a hot channel costs one row per task and day) and then
+    counted per day. A cardinality sketch is not used because the answer must
+    be exact for small days, which sketches do not guarantee.
+    """
     c = pm.clean(spark, data_dir).select(F.to_date("published_at").alias("published_date"), "channel_id")
-    return c.groupBy("published_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("channel_id", HLL_LG_K)).cast("double").alias("estimated_channels"))
+    pairs = c.groupBy("published_date", "channel_id").agg()
+    return pairs.groupBy("published_date").agg(F.count(F.lit(1)).cast("double").alias("estimated_channels"))
 
 
 def approx_view_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
