@@ -110,7 +110,7 @@ def approx_daily_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     be exact for small days, which sketches do not guarantee.
     """
     c = pm.clean(spark, data_dir).select(F.to_date("published_at").alias("published_date"), "channel_id")
-    pairs = c.groupBy("published_date", "channel_id").agg()
+    pairs = c.distinct()
     return pairs.groupBy("published_date").agg(F.count(F.lit(1)).cast("double").alias("estimated_channels"))
 
 
