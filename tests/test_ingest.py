@@ -14,17 +14,17 @@ from vidmart.session import new_run_dir
 from vidmart.sinks.tables import AppendOnlyStore
 from vidmart.sources.pages import read_search_hits, search_page_bodies
 
-T0 = dt.datetime(2026, 5, 31, 3, 0)
+START = dt.datetime(2026, 5, 31, 3, 0)
 
 
 def page(run, no, items, token="t", minutes=0):
-    return (run, no, T0 + dt.timedelta(minutes=minutes + no), search_body(items, token))
+    return (run, no, START + dt.timedelta(minutes=minutes + no), search_body(items, token))
 
 
 def test_hits_keep_position_and_drop_items_without_id(spark):
     pages = spark.createDataFrame([
         page("search_2026-05-31_a", 1, [search_item("v1"), search_item(None), search_item(""), search_item("v2")]),
-        ("search_2026-05-31_a", 2, T0, None),
+        ("search_2026-05-31_a", 2, START, None),
     ], SEARCH_PAGES)
     hits = read_search_hits(pages).orderBy("item_pos").collect()
     assert [(h.video_id, h.item_pos) for h in hits] == [("v1", 0), ("v2", 3)]
@@ -39,7 +39,7 @@ def test_caps_and_stop_rules(spark):
              page("search_2026-05-31_b", 3, items)]                                  # empty page ends the run
     rows += [page("search_2026-05-31_c", 1, items), page("search_2026-05-31_c", 3, items)]  # page 2 missing
     rows += [page("search_2026-05-31_d", 1, items, token=None), page("search_2026-05-31_d", 2, items)]
-    rows += [("search_2026-05-31_e", 1, T0, None), page("search_2026-05-31_e", 1, items, minutes=5),
+    rows += [("search_2026-05-31_e", 1, START, None), page("search_2026-05-31_e", 1, items, minutes=5),
              page("search_2026-05-31_e", 1, items, minutes=5)]                       # retried and duplicated page
     capped = ing.cap_search_pages(search_page_bodies(spark.createDataFrame(rows, SEARCH_PAGES)))
     per_run = {r.run_id[-1]: r for r in capped.groupBy("run_id").agg(
@@ -77,9 +77,9 @@ def _pages(spark):
         page("search_2026-05-30_b", 1, [search_item("v2", title="other")], token=None, minutes=-100),
     ], SEARCH_PAGES)
     details = spark.createDataFrame([
-        ("search_2026-05-31_a", 1, T0, "v1,v2", json.dumps({"items": [
+        ("search_2026-05-31_a", 1, START, "v1,v2", json.dumps({"items": [
             detail_item("v1", topics=["https://x.example/a"], caption="TRUE"), detail_item("v2", likes=None)]})),
-        ("search_2026-05-31_a", 1, T0 + dt.timedelta(hours=1), "v1,v2", json.dumps({"items": [
+        ("search_2026-05-31_a", 1, START + dt.timedelta(hours=1), "v1,v2", json.dumps({"items": [
             detail_item("v1", views="99", topics=["https://x.example/a"], caption="TRUE")]})),
     ], DETAIL_PAGES)
     return search, details
@@ -112,11 +112,11 @@ def test_daily_load_first_write_wins_and_replay_adds_nothing(spark):
 
 def test_insert_if_new_keeps_stored_rows(spark):
     store = AppendOnlyStore(spark, new_run_dir(spark, "test_store"), RAW_VIDEOS)
-    base = spark.createDataFrame([(T0, "v1", "c", T0, "t", 1, 1, "{}", 0, 0, 0, "PT1S", False, "[]", "10")], RAW_VIDEOS)
+    base = spark.createDataFrame([(START, "v1", "c", START, "t", 1, 1, "{}", 0, 0, 0, "PT1S", False, "[]", "10")], RAW_VIDEOS)
     store.append(base)
-    batch = spark.createDataFrame([("r", 1, 0, T0, "v1", "c", "2026-05-31T00:00:00Z", "t", 500, 9, None, None, None,
+    batch = spark.createDataFrame([("r", 1, 0, START, "v1", "c", "2026-05-31T00:00:00Z", "t", 500, 9, None, None, None,
                                     "PT1S", True, "[]", "10", "{}"),
-                                   ("r", 1, 1, T0, "v9", "c", None, "t", None, None, None, None, None,
+                                   ("r", 1, 1, START, "v9", "c", None, "t", None, None, None, None, None,
                                     "PT0S", False, "[]", None, "{}")], VIDEO_BATCH)
     report = insert_if_new(store, ing.staged_batch_videos(batch))
     assert report.added == 1

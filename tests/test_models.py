@@ -1,4 +1,4 @@
-"""Model jobs against their reference SQL, run in DuckDB over the same tables."""
+"""Model jobs against their DuckDB SQL statements, run over the same tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Global ranking against a brute-force numbering; report jobs against reference SQL;
+"""Global ranking against a brute-force numbering; report jobs against their DuckDB SQL;
 approximate queries within their stated error."""
 
 import math

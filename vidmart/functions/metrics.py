@@ -11,7 +11,7 @@ DEFAULT_TIER = "normal"
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den when den > 0, otherwise 0.0 (the per-video convention)."""
+    """Num / den when den > 0, otherwise 0.0 (the per-video convention)."""
     return F.when(den > 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
 
 
@@ -21,7 +21,7 @@ def with_reaction_ratios(df: DataFrame) -> DataFrame:
 
 
 def engagement_rate(likes: Column, views: Column) -> Column:
-    """likes / views * 100, null when views is 0 (or either side is null)."""
+    """Likes / views * 100, null when views is 0 (or either side is null)."""
     return F.try_divide(likes.cast("double"), views.cast("double")) * F.lit(100.0)
 
 

@@ -30,7 +30,7 @@ def lenient_long(text: Column) -> Column:
 
 
 def normalize_channels(items: DataFrame) -> DataFrame:
-    """P5: the nine stored columns from raw channel items (plus the item's keys)."""
+    """The nine stored columns from raw channel items (plus the item's keys)."""
     return items.select(
         "run_id", "batch_no", "item_pos", "channel_id",
         F.coalesce(strip_unicode(F.col("title")), F.lit("")).alias("channel_name"),
@@ -43,7 +43,7 @@ def normalize_channels(items: DataFrame) -> DataFrame:
 
 
 def rejection_reason(df: DataFrame) -> Column:
-    """P6: the first failed rule, or null for a valid row."""
+    """The first failed rule, or null for a valid row."""
     cid = F.col("channel_id")
     bad_counter = F.lit(False)
     for c in CHANNEL_COUNTERS:
@@ -59,7 +59,7 @@ def with_rejection_reason(normalized: DataFrame) -> DataFrame:
 
 
 def merge_newer(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """S8: insert new ids; update a stored id (except published_at) only when the
+    """Insert new ids; update a stored id (except published_at) only when the
     incoming load_ts is strictly newer. Adds ``action``: inserted, updated or unchanged."""
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in RAW_CHANNEL_COLUMNS])
     w = winners.select(*[F.col(c).alias(f"w_{c}") for c in RAW_CHANNEL_COLUMNS])
@@ -121,7 +121,7 @@ def requested_count(requested_ids: Column) -> Column:
 
 
 def refresh_report(channel_pages: DataFrame, valid_items: DataFrame, stored: DataFrame) -> DataFrame:
-    """A7 per run, with runs applied in order of their earliest fetch.
+    """Per run, with runs applied in order of their earliest fetch.
 
     A run processes an id when it inserts it (not stored before) or updates it
     (its newest item is strictly newer than everything stored so far). The
@@ -150,7 +150,7 @@ def refresh_report(channel_pages: DataFrame, valid_items: DataFrame, stored: Dat
 
 
 def batch_coverage(channel_pages: DataFrame) -> DataFrame:
-    """A8: per request batch (latest fetch), ids requested, items returned and failure."""
+    """Per request batch (latest fetch), ids requested, items returned and failure."""
     batches = latest_fetch(channel_pages, ["run_id", "batch_no"], non_null_body=False)
     items = F.from_json("body", ITEM_TEXTS).getField("items")
     returned = F.coalesce(F.size(items), F.lit(0))
@@ -162,7 +162,7 @@ def batch_coverage(channel_pages: DataFrame) -> DataFrame:
 
 
 def missing_ids(channel_pages: DataFrame, sample_size: int = 5) -> DataFrame:
-    """X1: per request batch (latest fetch), requested ids not returned, with a sorted sample."""
+    """Per request batch (latest fetch), requested ids not returned, with a sorted sample."""
     batches = latest_fetch(channel_pages, ["run_id", "batch_no"], non_null_body=False)
     items = F.coalesce(F.from_json("body", ITEM_TEXTS).getField("items"), F.array().cast("array<string>"))
     returned = F.transform(items, lambda x: F.get_json_object(x, "$.id"))
@@ -174,7 +174,7 @@ def missing_ids(channel_pages: DataFrame, sample_size: int = 5) -> DataFrame:
 
 
 def channel_stats(channels: DataFrame) -> DataFrame:
-    """A3: one summary row; an empty table gives 0, 0, null, null, 0.0."""
+    """One summary row; an empty table gives 0, 0, null, null, 0.0."""
     name = F.col("channel_name")
     return channels.agg(
         F.count(F.lit(1)).alias("total_channels"),
@@ -187,7 +187,7 @@ def channel_stats(channels: DataFrame) -> DataFrame:
 
 def prune_stale_channels(channels: DataFrame, videos: DataFrame, as_of: dt.datetime | str,
                          days: int = 90) -> DataFrame:
-    """J3: flags channels with no video published after the cutoff and loaded before it.
+    """Flags channels with no video published after the cutoff and loaded before it.
 
     Adds boolean ``stale``. Recent videos are reduced to distinct channel ids
     (a partial aggregate, so a hot channel costs one row per task) and joined once.
@@ -200,13 +200,13 @@ def prune_stale_channels(channels: DataFrame, videos: DataFrame, as_of: dt.datet
 
 
 def distinct_channel_ids(videos: DataFrame) -> DataFrame:
-    """A4: referenced channel ids that are not null or blank (spaces), untrimmed."""
+    """Referenced channel ids that are not null or blank (spaces), untrimmed."""
     cid = F.col("channel_id")
     return videos.select("channel_id").where(cid.isNotNull() & (F.trim(cid) != "")).distinct()
 
 
 def constraint_violations(batch: DataFrame) -> DataFrame:
-    """D5: one row per (staged row, broken stored-table constraint)."""
+    """One row per (staged row, broken stored-table constraint)."""
     cid = F.col("channel_id")
     rules = F.array(
         F.when(cid.isNull(), F.lit("null_id")),

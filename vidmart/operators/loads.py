@@ -1,4 +1,4 @@
-"""Insert-if-new into the stored video table (S7).
+"""Insert-if-new into the stored video table.
 
 Stored rows never change. A load first reduces its candidates to one row per
 video id (the first copy wins), materializes them once, and then finds the ids

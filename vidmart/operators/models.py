@@ -39,7 +39,7 @@ def ts_literal(value: dt.datetime | str):
 
 
 def stage_videos(raw: DataFrame) -> DataFrame:
-    """P7: the fifteen stored columns as they are, published_at as timestamp_ntz."""
+    """The fifteen stored columns as they are, published_at as timestamp_ntz."""
     return raw.select(*[F.col(c).cast("timestamp_ntz").alias(c) if c == "published_at" else F.col(c)
                         for c in RAW_VIDEO_COLUMNS])
 
@@ -65,7 +65,7 @@ def clean_filter(staged: DataFrame):
 
 
 def clean_videos(staged: DataFrame, topic_source: str = "topic_categories") -> DataFrame:
-    """P10: valid rows with a permitted title charset, parsed durations, ratios,
+    """Valid rows with a permitted title charset, parsed durations, ratios,
     subtitle flag and topic arrays. One row per clean stored video."""
     kept = staged.where(clean_filter(staged))
     enriched = with_topic_columns(kept, topic_source)
@@ -89,7 +89,7 @@ def clean_video_rejects(staged: DataFrame) -> DataFrame:
 
 
 def category_dim(category_list: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """P11: one row per category with text id, flags, group priority, short name,
+    """One row per category with text id, flags, group priority, short name,
     primary topic and update time."""
     cid, name, group = F.col("category_id"), F.col("category_name"), F.col("category_group")
     return category_list.select(
@@ -109,7 +109,7 @@ def category_dim(category_list: DataFrame, as_of: dt.datetime | str = DEFAULT_AS
 
 
 def attach_category(clean: DataFrame, dim: DataFrame) -> DataFrame:
-    """J2: left join on the text category id; unmatched or null ids get '' name and group.
+    """Left join on the text category id; unmatched or null ids get '' name and group.
 
     The dimension has one row per entry of the fixed category list (tens of
     rows), so it is broadcast and the video side is never shuffled.
@@ -134,7 +134,7 @@ def _shared_measures():
 
 
 def channel_daily(clean: DataFrame) -> DataFrame:
-    """A1: per (channel_id, title, published_date) counts, totals, mean duration,
+    """Per (channel_id, title, published_date) counts, totals, mean duration,
     subtitled videos and engagement rate. Partial aggregation before the shuffle
     keeps a channel with a large share of all videos from landing in one task."""
     daily = (clean.withColumn("published_date", F.to_date("published_at"))
@@ -145,7 +145,7 @@ def channel_daily(clean: DataFrame) -> DataFrame:
 
 
 def category_daily(with_category: DataFrame) -> DataFrame:
-    """A2: per (category_name, category_group, published_date) over videos with a
+    """Per (category_name, category_group, published_date) over videos with a
     category id; names compare exactly, so ids sharing a name and group merge."""
     daily = (with_category.where(F.col("category_id").isNotNull())
              .withColumn("published_date", F.to_date("published_at"))
@@ -156,20 +156,20 @@ def category_daily(with_category: DataFrame) -> DataFrame:
 
 
 def categories_by_views(category_daily_df: DataFrame) -> DataFrame:
-    """O2: most viewed first; ties by category name, then day."""
+    """Most viewed first; ties by category name, then day."""
     return category_daily_df.orderBy(F.desc("total_views"), F.asc("category_name"),
                                      F.asc("published_date"), F.asc("category_group"))
 
 
 def recent_videos(clean: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF, days: int = 2) -> DataFrame:
-    """P12: published_at >= as_of - days (inclusive), with no upper bound."""
+    """Published_at >= as_of - days (inclusive), with no upper bound."""
     bound = ts_literal(as_of) - F.make_dt_interval(F.lit(days))
     return clean.where(F.col("published_at") >= bound)
 
 
 def viral_videos(with_category: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF,
                  days: int = 2, min_likes: int = 1000) -> DataFrame:
-    """P13: recent clean videos with at least ``min_likes`` likes at first load,
+    """Recent clean videos with at least ``min_likes`` likes at first load,
     with category and first-day measures."""
     recent = recent_videos(with_category, as_of, days).where(F.col("like_count") >= min_likes)
     return recent.select(

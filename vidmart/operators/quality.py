@@ -1,4 +1,4 @@
-"""Data-quality checks (D1-D4). A check returns its violations; no rows means it passes."""
+"""Data-quality checks. A check returns its violations; no rows means it passes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def null_counts(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
-    """D1: one row per checked column with its null count (all columns in one scan)."""
+    """One row per checked column with its null count (all columns in one scan)."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     return (agg.unpivot([], columns, "column_name", "null_count")
                .select(F.lit(table_name).alias("table_name"), "column_name", "null_count"))
@@ -18,18 +18,18 @@ def check_not_null(df: DataFrame, table_name: str, columns: list[str]) -> DataFr
 
 
 def check_unique(df: DataFrame, key: str) -> DataFrame:
-    """D2: non-null key values occurring more than once, with their counts."""
+    """Non-null key values occurring more than once, with their counts."""
     return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
               .where(F.col("count") > 1))
 
 
 def check_views_non_negative(df: DataFrame) -> DataFrame:
-    """D3: rows with a negative view count (null is not reported)."""
+    """Rows with a negative view count (null is not reported)."""
     return df.where(F.col("view_count") < 0).select("video_id", "view_count")
 
 
 def check_engagement_range(channel_daily: DataFrame) -> DataFrame:
-    """D4: mart rows whose engagement rate lies outside 0..100 (null passes)."""
+    """Mart rows whose engagement rate lies outside 0..100 (null passes)."""
     rate = F.col("engagement_rate_percentage")
     return channel_daily.where((rate < 0) | (rate > 100)).select(
         "channel_id", "title", "published_date", "engagement_rate_percentage")

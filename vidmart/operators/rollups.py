@@ -1,4 +1,4 @@
-"""Collapse mart rows that share a coarser key (A5, A6).
+"""Collapse mart rows that share a coarser key.
 
 Columnar stores that merge rows in the background (replace-by-version,
 sum-by-key) only ever show their effect eagerly here: ``latest_by_key`` keeps
@@ -15,7 +15,7 @@ from vidmart.functions.metrics import engagement_rate
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """A5: per key, the row greatest by ``order`` (compared left to right, nulls lowest).
+    """Per key, the row greatest by ``order`` (compared left to right, nulls lowest).
 
     ``max_by`` over a struct is a partial aggregate: each task keeps one
     candidate per key before the shuffle, so a hot key costs one row per task.
@@ -39,10 +39,10 @@ def _rollup(mart: DataFrame, keys: list[str], count_col: str, rate_col: str) ->
 
 
 def channel_daily_rollup(channel_daily: DataFrame) -> DataFrame:
-    """A6: one row per (channel_id, published_date), titles merged."""
+    """One row per (channel_id, published_date), titles merged."""
     return _rollup(channel_daily, ["channel_id", "published_date"], "videos_count", "engagement_rate_percentage")
 
 
 def category_daily_rollup(category_daily: DataFrame) -> DataFrame:
-    """A6: one row per (category_name, published_date), groups merged."""
+    """One row per (category_name, published_date), groups merged."""
     return _rollup(category_daily, ["category_name", "published_date"], "video_count", "engagement_rate_percent")

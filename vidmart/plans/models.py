@@ -28,7 +28,7 @@ from vidmart.sources.tables import conform, read_table
 
 DEFAULT_AS_OF = m.DEFAULT_AS_OF
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the results in DuckDB SQL
 
 CLEAN_VIDEOS_SQL = f"""
 WITH kept AS (

@@ -1,4 +1,4 @@
-"""Reusable fragments of the reference SQL (DuckDB dialect) used to state results.
+"""Reusable fragments of the DuckDB SQL that states what the jobs compute.
 
 The model definitions below restate, in plain SQL over the stored tables, what
 the Spark jobs compute; tests run them in DuckDB and compare.

@@ -1,4 +1,4 @@
-"""CSV export of a table (S11), readable back with the declared types.
+"""CSV export of a table, readable back with the declared types.
 
 Fields with a comma, quote or line break are quoted and quotes doubled;
 padding is kept; null is an empty unquoted field and '' is written as "".

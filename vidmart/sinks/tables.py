@@ -27,7 +27,7 @@ def month_key(ts_col: str = "published_at"):
 
 def write_monthly_partitions(clean: DataFrame, path: str, ts_col: str = "published_at",
                              sort_cols: tuple[str, ...] = ("published_at", "channel_id")) -> None:
-    """S10: one folder per month_key, rows in each file sorted by ``sort_cols``.
+    """One folder per month_key, rows in each file sorted by ``sort_cols``.
 
     Rows are rebalanced on month_key: adaptive execution splits a busy month
     over several tasks and packs quiet months together, without the extra
@@ -47,7 +47,7 @@ def read_monthly_partitions(spark: SparkSession, path: str, schema: StructType)
 
 
 def materialize_table(df: DataFrame, path: str, sort_by: list[str]) -> None:
-    """S9: replace the table at ``path`` with ``df``, clustered by ``sort_by``.
+    """Replace the table at ``path`` with ``df``, clustered by ``sort_by``.
 
     Rows are range-partitioned and sorted on the key, so files hold disjoint,
     ordered key ranges and Parquet min/max statistics can skip them.

@@ -1,4 +1,4 @@
-"""The category list: loaded from a headered CSV file with declared types (S4)."""
+"""The category list: loaded from a headered CSV file with declared types."""
 
 from __future__ import annotations
 

@@ -83,7 +83,7 @@ def hits_of_pages(pages: DataFrame) -> DataFrame:
 
 
 def read_search_hits(search_pages: DataFrame) -> DataFrame:
-    """S1 + P1: one row per search item with a video id, over every page's latest
+    """One row per search item with a video id, over every page's latest
     successful fetch (no caps)."""
     return hits_of_pages(search_page_bodies(search_pages))
 
@@ -114,7 +114,7 @@ DETAIL_VALUES = ["category_id", "view_count", "like_count", "comment_count", "di
 
 
 def read_video_details(detail_pages: DataFrame) -> DataFrame:
-    """S2: one row per video id; the copy with the greatest fetched_at wins, then the
+    """One row per video id; the copy with the greatest fetched_at wins, then the
     greater (run_id, batch_no, position). A non-integer counter fails the job."""
     items = detail_items(detail_pages)
     order = F.struct("fetched_at", "run_id", "batch_no", "item_pos")
@@ -124,7 +124,7 @@ def read_video_details(detail_pages: DataFrame) -> DataFrame:
 
 
 def read_channel_items(channel_pages: DataFrame) -> DataFrame:
-    """S3: one row per channel item of every non-null body, values as sent (strings)."""
+    """One row per channel item of every non-null body, values as sent (strings)."""
     pages = channel_pages.where(F.col("body").isNotNull()).dropDuplicates(["run_id", "batch_no", "fetched_at"])
     items = explode_items(pages, ["run_id", "batch_no", "fetched_at"])
     i = F.from_json("item_json", CHANNEL_ITEM).alias("_i")

@@ -1,4 +1,4 @@
-"""Scans of the project's tables with their declared schemas (S5)."""
+"""Scans of the project's tables with their declared schemas."""
 
 from __future__ import annotations
 
