@@ -1,0 +1,11 @@
+"""Calendar keys derived from a timestamp: the publish date and the YYYYMM month key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_calendar_keys(df: DataFrame, ts_col: str = "published_at") -> DataFrame:
+    return df.withColumn("published_date", F.to_date(ts_col)).withColumn(
+        "month_key", (F.year(ts_col) * 100 + F.month(ts_col)).cast("int"))

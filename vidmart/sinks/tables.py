@@ -22,6 +22,7 @@ MONTH_KEY = "month_key"
 
 
 def month_key(ts_col: str = "published_at"):
+    """YYYYMM of a timestamp as an int, e.g. 202604."""
     return (F.year(ts_col) * 100 + F.month(ts_col)).cast("int")
 
 
