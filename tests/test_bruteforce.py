@@ -159,3 +159,18 @@ def test_upsert_channels(spark, sf01):
     assert got.keys() == want.keys()
     for cid in want:
         assert got[cid] == {k: want[cid][k] for k in got[cid]}, cid
+
+
+def test_search_run_summary(spark, sf01, hits):
+    pages = table(sf01, "search_pages")
+    stored = {r["video_id"] for r in table(sf01, "raw_videos")}
+    taken = collections.Counter(run for run, *_ in py_capped(sf01))
+    want = {}
+    for run in {p["run_id"] for p in pages}:
+        run_hits = [h for h in hits if h[0] == run]
+        vids = {h[4] for h in run_hits}
+        want[run] = (len({p["page_no"] for p in pages if p["run_id"] == run}),
+                     sum(1 for p in pages if p["run_id"] == run and p["body"] is None),
+                     len(run_hits), len(vids), len(vids & stored), taken[run])
+    got = {r.run_id: tuple(r)[1:] for r in pi.search_run_summary(spark, sf01).collect()}
+    assert got == want

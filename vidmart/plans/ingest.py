@@ -18,7 +18,7 @@ from vidmart.operators.ranking import global_rank
 from vidmart.schemas import RAW_VIDEO_COLUMNS, RAW_VIDEOS
 from vidmart.session import new_run_dir, use_utc
 from vidmart.sinks.tables import AppendOnlyStore
-from vidmart.sources.pages import read_search_hits, read_video_details, search_page_bodies
+from vidmart.sources.pages import hits_of_pages, read_search_hits, read_video_details, search_page_bodies
 from vidmart.sources.tables import read_table, table_path
 
 HIT_COLUMNS = ["run_id", "page_no", "item_pos", "load_ts", "video_id", "channel_id", "published_at",
@@ -106,26 +106,31 @@ def duplicate_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per search run: pages, failed fetches, hits, distinct and already stored videos, taken pages."""
-    pages = _pages(spark, data_dir, "search_pages")
-    fetches = pages.groupBy("run_id").agg(
+    """Per search run: pages, failed fetches, hits, distinct and already stored videos, taken pages.
+
+    The landed pages are parsed once (latest successful fetch per page) and both
+    the hits and the page caps are derived from that one frame. Stored ids are
+    probed with the runs' distinct ids, so only the stored ``video_id`` column
+    is scanned.
+    """
+    raw = _pages(spark, data_dir, "search_pages")
+    fetches = raw.groupBy("run_id").agg(
         F.count_distinct("page_no").alias("pages"),
         F.count_if(F.col("body").isNull()).alias("failed_fetches"))
-    hits = read_search_hits(pages)
-    stored = read_table(spark, data_dir, "raw_videos").select("video_id")
-    run_videos = hits.select("run_id", "video_id").distinct()
-    known = run_videos.join(stored.join(run_videos.select("video_id"), "video_id", "left_semi").distinct()
-                            .withColumn("_stored", F.lit(1)), "video_id", "left")
-    per_run_videos = known.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("distinct_videos"), F.count("_stored").alias("already_stored"))
-    per_run_hits = hits.groupBy("run_id").agg(F.count(F.lit(1)).alias("hits"))
-    taken = ing.cap_search_pages(search_page_bodies(pages)).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("taken_pages"))
+    bodies = search_page_bodies(raw).checkpoint(eager=True)
+    hits = hits_of_pages(bodies)
+    run_videos = hits.groupBy("run_id", "video_id").agg(F.count(F.lit(1)).alias("_n"))
+    stored = (read_table(spark, data_dir, "raw_videos").select("video_id")
+              .join(run_videos.select("video_id").distinct(), "video_id", "left_semi")
+              .withColumn("_stored", F.lit(1)))
+    per_run = (run_videos.join(stored, "video_id", "left").groupBy("run_id")
+               .agg(F.sum("_n").alias("hits"), F.count(F.lit(1)).alias("distinct_videos"),
+                    F.count("_stored").alias("already_stored")))
+    taken = ing.cap_search_pages(bodies).groupBy("run_id").agg(F.count(F.lit(1)).alias("taken_pages"))
     zero = F.lit(0).cast("long")
-    out = (fetches.join(per_run_hits, "run_id", "left").join(per_run_videos, "run_id", "left")
-           .join(taken, "run_id", "left"))
+    out = fetches.join(per_run, "run_id", "left").join(taken, "run_id", "left")
     return out.select("run_id", "pages", "failed_fetches",
-                      *[F.coalesce(F.col(c), zero).alias(c) for c in
+                      *[F.coalesce(F.col(c).cast("long"), zero).alias(c) for c in
                         ["hits", "distinct_videos", "already_stored", "taken_pages"]])
 
 
