@@ -51,20 +51,22 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, taken from ``spark.checkpoint.dir``.
 
     When the setting is absent, a local-mode session gets its own temporary
-    folder (and the setting is filled in); any other session fails, because a
-    machine-local folder would not be visible to the executors.
+    folder (registered as the context's checkpoint folder, so later calls find
+    it); any other session fails, because a machine-local folder would not be
+    visible to the executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)  # set after the context started: register it for checkpoint()
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage visible to all executors")
-    root = tempfile.mkdtemp(prefix="vidmart-work-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="vidmart-work-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
