@@ -15,9 +15,10 @@ from vidmart.plans import checks, models as pm, reports as pr
 def test_global_rank_matches_row_number(spark):
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") * 7919 % 101).alias("k"))
     order = [F.col("k").desc(), F.col("id").asc()]
-    got = global_rank(df, order, num_partitions=7).select("id", "rank")
     want = df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rank"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    for n in (7, None):
+        got = global_rank(df, order, num_partitions=n).select("id", "rank")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     top = top_k_rank(df, order, 10).orderBy("rank").collect()
     assert [r.rank for r in top] == list(range(1, 11))
 

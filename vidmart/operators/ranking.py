@@ -20,10 +20,11 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..N by ``order``, which must be a total order (ties broken by a key)."""
-    spark = df.sparkSession
-    work_root(spark)  # make sure a checkpoint folder is configured
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    work_root(df.sparkSession)  # make sure a checkpoint folder is configured
+    # Without a fixed count, adaptive execution may merge neighbouring ranges,
+    # which keeps partitions in order.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ordered = (ranged.sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id())
                .checkpoint(eager=True))
