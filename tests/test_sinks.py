@@ -29,6 +29,7 @@ def test_raw_tables_with_counter_defaults(spark):
     assert (v.dislike_count, v.favorite_count, v.like_count) == (0, 0, None)
 
 
+
 def test_snapshot_versions(spark):
     t = SnapshotTable(spark, new_run_dir(spark, "test_snap"), RAW_CHANNELS)
     assert t.read().count() == 0 and t.current_version() == 0

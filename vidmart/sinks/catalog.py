@@ -1,8 +1,10 @@
 """Creating the raw tables in a catalog namespace.
 
 The stored tables are plain Parquet tables at a chosen location. Creating them
-is idempotent, and the counters that loads may leave out default to 0 so that
-an insert naming only the known columns stores 0 rather than null.
+is idempotent; keys, load times and channel names are declared, and
+the counters that loads may leave out default to 0 so that an insert naming
+only the known columns stores 0 rather than null. The channel id pattern is
+checked before writing (``vidmart.operators.channels.constraint_violations``).
 """
 
 from __future__ import annotations
