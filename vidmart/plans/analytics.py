@@ -3,11 +3,12 @@ and the model tests, each written as its own table, in dependency order.
 
 The clean model is written once (partitioned by month) and read back for the
 dimension join and the three marts, so raw videos are parsed and filtered a
-single time per build.
+single time for the marts.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,28 +32,41 @@ class BuildOutput:
         return f"{self.root}/{model}"
 
 
+def _in_parallel(*jobs) -> None:
+    """Run independent write jobs concurrently; Spark schedules their tasks side by side."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for f in [pool.submit(job) for job in jobs]:
+            f.result()
+
+
 def build_models(spark: SparkSession, raw_videos: DataFrame, category_list: DataFrame, root: str,
                  as_of=DEFAULT_AS_OF) -> BuildOutput:
-    """Rebuild every model under ``root`` (each replacing its previous table)."""
+    """Rebuild every model under ``root`` (each replacing its previous table).
+
+    Models that do not depend on each other are written concurrently: staging,
+    clean videos and the dimension first, then the three marts, then the tests.
+    """
     out = BuildOutput(root)
     staged = m.stage_videos(raw_videos)
-    staged.write.mode("overwrite").parquet(out.path("staged_videos"))
-    clean = m.clean_videos(spark.read.schema(staged.schema).parquet(out.path("staged_videos")))
-    write_monthly_partitions(clean, out.path("clean_videos"))
-    clean_t = read_monthly_partitions(spark, out.path("clean_videos"), clean.schema).drop(MONTH_KEY)
-
+    clean = m.clean_videos(staged)
     dim = m.category_dim(category_list, as_of)
-    materialize_table(dim, out.path("category_dim"), ["category_id"])
+    _in_parallel(
+        lambda: staged.write.mode("overwrite").parquet(out.path("staged_videos")),
+        lambda: write_monthly_partitions(clean, out.path("clean_videos")),
+        lambda: materialize_table(dim, out.path("category_dim"), ["category_id"]),
+    )
+    clean_t = read_monthly_partitions(spark, out.path("clean_videos"), clean.schema).drop(MONTH_KEY)
     dim_t = spark.read.schema(dim.schema).parquet(out.path("category_dim"))
 
     chan = m.channel_daily(clean_t)
-    materialize_table(chan, out.path("channel_daily"), ["channel_id", "published_date"])
     with_cat = m.attach_category(clean_t, dim_t)
     cat = m.category_daily(with_cat)
-    materialize_table(cat, out.path("category_daily"), ["category_name", "published_date"])
     viral = m.viral_videos(with_cat, as_of)
-    materialize_table(viral, out.path("viral_videos"), ["published_date", "video_id"])
-
+    _in_parallel(
+        lambda: materialize_table(chan, out.path("channel_daily"), ["channel_id", "published_date"]),
+        lambda: materialize_table(cat, out.path("category_daily"), ["category_name", "published_date"]),
+        lambda: materialize_table(viral, out.path("viral_videos"), ["published_date", "video_id"]),
+    )
     chan_t = spark.read.schema(chan.schema).parquet(out.path("channel_daily"))
     cat_t = spark.read.schema(cat.schema).parquet(out.path("category_daily"))
     model_tests(clean_t, chan_t, cat_t).coalesce(1).write.mode("overwrite").parquet(out.path("model_tests"))
