@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Group display priority; any other group gets OTHER_GROUP_PRIORITY.
@@ -50,3 +50,25 @@ def primary_topic(name: Column) -> Column:
 
 def is_short_name(name: Column) -> Column:
     return flag(F.octet_length(name) < SHORT_NAME_MAX_BYTES)
+
+
+def with_category_flags(seed: DataFrame) -> DataFrame:
+    """is_active_flag (exactly 'TRUE'), is_mainstream_flag and is_top_category_flag."""
+    cid, group = F.col("category_id"), F.col("category_group")
+    return seed.select("*", flag(F.col("is_active") == "TRUE").alias("is_active_flag"),
+                       flag(group.isin(MAINSTREAM_GROUPS)).alias("is_mainstream_flag"),
+                       flag(cid.isin(TOP_CATEGORY_IDS)).alias("is_top_category_flag"))
+
+
+def with_group_priority(seed: DataFrame) -> DataFrame:
+    return seed.withColumn("group_priority", group_priority(F.col("category_group")))
+
+
+def with_short_name(seed: DataFrame) -> DataFrame:
+    return seed.withColumn("short_name", short_name(F.col("category_id"), F.col("category_name")))
+
+
+def with_name_features(seed: DataFrame) -> DataFrame:
+    """primary_topic (the name up to its first '/') and is_short_name (under 20 UTF-8 bytes)."""
+    name = F.col("category_name")
+    return seed.select("*", primary_topic(name).alias("primary_topic"), is_short_name(name).alias("is_short_name"))

@@ -1,0 +1,19 @@
+"""JSON columns of the stored video table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_json_columns(df: DataFrame, topics: str = "topic_categories", item: str = "raw_payload") -> DataFrame:
+    """Serialize the topic list (array of URLs) and the search item (a struct) as JSON text.
+
+    Columns that already hold text are left as they are; a missing topic list becomes '[]'.
+    """
+    out = df
+    if dict(df.dtypes).get(topics, "string") != "string":
+        out = out.withColumn(topics, F.coalesce(F.to_json(F.col(topics)), F.lit("[]")))
+    if dict(df.dtypes).get(item, "string") != "string":
+        out = out.withColumn(item, F.to_json(F.col(item)))
+    return out

@@ -38,3 +38,14 @@ def popularity_tier(likes: Column) -> Column:
 
 def with_popularity_tier(df: DataFrame, likes: str = "like_count", out: str = "popularity_tier") -> DataFrame:
     return df.withColumn(out, popularity_tier(F.col(likes)))
+
+
+def with_subtitle_flag(df: DataFrame, caption: str = "has_caption", out: str = "has_subtitles") -> DataFrame:
+    """1 when the video has captions, otherwise 0 (null included)."""
+    return df.withColumn(out, subtitle_flag(F.col(caption)))
+
+
+def with_engagement_rate(df: DataFrame, likes: str = "total_likes", views: str = "total_views",
+                         out: str = "engagement_rate_percent") -> DataFrame:
+    """likes / views * 100 for mart rows; null when views are 0."""
+    return df.withColumn(out, engagement_rate(F.col(likes), F.col(views)))

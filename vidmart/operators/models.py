@@ -185,3 +185,14 @@ def viral_videos(with_category: DataFrame, as_of: dt.datetime | str = DEFAULT_AS
         F.col("dislike_ratio").alias("dislike_ratio_day_1"),
         popularity_tier(F.col("like_count")).alias("popularity_tier_day_1"),
     )
+
+
+def filter_valid_videos(staged: DataFrame) -> DataFrame:
+    """Rows with a video id, channel id and publish time and a view count of at least 0."""
+    return staged.where(F.col("video_id").isNotNull() & F.col("channel_id").isNotNull()
+                        & F.col("published_at").isNotNull() & (F.col("view_count") >= 0))
+
+
+def filter_title_charset(staged: DataFrame) -> DataFrame:
+    """Rows whose space-trimmed title is non-empty and uses only the permitted characters."""
+    return staged.where(title_is_clean(F.trim(F.col("title"))))

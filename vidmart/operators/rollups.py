@@ -46,3 +46,9 @@ def channel_daily_rollup(channel_daily: DataFrame) -> DataFrame:
 def category_daily_rollup(category_daily: DataFrame) -> DataFrame:
     """One row per (category_name, published_date), groups merged."""
     return _rollup(category_daily, ["category_name", "published_date"], "video_count", "engagement_rate_percent")
+
+
+def sum_by_key(mart: DataFrame, keys: list[str], count_col: str, rate_col: str) -> DataFrame:
+    """Collapse rows sharing ``keys``: sums added, the mean duration weighted by
+    ``count_col`` and the engagement rate recomputed (totals are preserved)."""
+    return _rollup(mart, keys, count_col, rate_col)

@@ -195,10 +195,11 @@ def refresh_batches(ranked: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return b.join(lists, "batch_no")
 
 
-def channel_refresh_requests(spark: SparkSession, data_dir: str, limit: int | None = REFRESH_LIMIT,
-                             per_run: int | None = PER_RUN) -> DataFrame:
-    """The ids the weekly refresh requests: lowest ids first, capped, in batches of 50."""
-    ids = distinct_channel_ids(spark, data_dir)
+def channels_to_refresh(videos: DataFrame, limit: int | None = REFRESH_LIMIT,
+                        per_run: int | None = PER_RUN) -> DataFrame:
+    """Referenced channel ids in ascending binary order, the first min(limit, per_run)
+    of them (either may be None for no cap), ranked and cut into batches of 50."""
+    ids = ch.distinct_channel_ids(videos)
     caps = [c for c in (limit, per_run) if c is not None]
     order = [F.col("channel_id").asc()]
     ranked = top_k_rank(ids, order, min(caps)) if caps else global_rank(ids, order)
@@ -206,6 +207,12 @@ def channel_refresh_requests(spark: SparkSession, data_dir: str, limit: int | No
     return out.select("channel_id", F.col("rank").cast("int").alias("rank"), "batch_no", "requested_ids")
 
 
+def channel_refresh_requests(spark: SparkSession, data_dir: str, limit: int | None = REFRESH_LIMIT,
+                             per_run: int | None = PER_RUN) -> DataFrame:
+    """The ids the weekly refresh requests: lowest ids first, capped, in batches of 50."""
+    return channels_to_refresh(_read(spark, data_dir, "raw_videos"), limit, per_run)
+
+
 def fair_channel_rotation(spark: SparkSession, data_dir: str, per_run: int = PER_RUN) -> DataFrame:
     """A refresh rotation over every referenced channel instead of the lowest ids.
 
