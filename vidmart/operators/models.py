@@ -111,11 +111,14 @@ def category_dim(category_list: DataFrame, as_of: dt.datetime | str = DEFAULT_AS
 def attach_category(clean: DataFrame, dim: DataFrame) -> DataFrame:
     """Left join on the text category id; unmatched or null ids get '' name and group.
 
-    The dimension has one row per entry of the fixed category list (tens of
-    rows), so it is broadcast and the video side is never shuffled.
+    The dimension has one row per entry of the category list (tens of rows).
+    No hint forces the broadcast: the optimizer broadcasts it because its
+    measured size is below ``spark.sql.autoBroadcastJoinThreshold``, so the
+    video side is not shuffled, and a dimension that ever outgrew the
+    threshold would be joined by shuffle instead.
     """
     names = dim.select("category_id", "category_name", "category_group")
-    joined = clean.join(F.broadcast(names), "category_id", "left")
+    joined = clean.join(names, "category_id", "left")
     return joined.select(
         *clean.columns,
         F.coalesce(F.col("category_name"), F.lit("")).alias("category_name"),

@@ -37,6 +37,15 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     return ranked.withColumn(rank_col, F.col("_offset") + local + 1).drop("_pid", "_mono", "_offset")
 
 
+# Largest k whose top-k list is broadcast to look up attributes for it.
+TOP_K_BROADCAST_LIMIT = 100_000
+
+
+def maybe_broadcast(df: DataFrame, rows_bound: int) -> DataFrame:
+    """Hint a broadcast for ``df`` when its row count is known to be at most the limit."""
+    return F.broadcast(df) if rows_bound <= TOP_K_BROADCAST_LIMIT else df
+
+
 def top_k_rank(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with ranks 1..k.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vidmart.functions.durations import duration_category
 from vidmart.operators import models as m
-from vidmart.operators.ranking import top_k_rank
+from vidmart.operators.ranking import maybe_broadcast, top_k_rank
 from vidmart.operators.rollups import category_daily_rollup
 from vidmart.plans import models as pm
 from vidmart.plans.models import CATEGORY_DAILY_ROLLUP_SQL, CLEAN_VIDEOS_SQL, VIDEOS_WITH_CATEGORY_SQL
@@ -80,10 +80,10 @@ def top_channels_by_views(spark: SparkSession, data_dir: str, k: int = 100) -> D
     per_channel = pm.clean(spark, data_dir).groupBy("channel_id").agg(
         F.sum("view_count").alias("total_views"), F.count(F.lit(1)).alias("videos"))
     top = top_k_rank(per_channel, [F.desc("total_views"), F.asc("channel_id")], k)
-    # the top list has at most k rows: broadcast it to pick their names from the channel table
+    # the top list has at most k rows: broadcast it (k permitting) to pick names from the channel table
     names = (read_table(spark, data_dir, "raw_channels").select("channel_id", "channel_name")
-             .join(F.broadcast(top.select("channel_id")), "channel_id", "left_semi"))
-    return top.join(F.broadcast(names), "channel_id", "left").select(
+             .join(maybe_broadcast(top.select("channel_id"), k), "channel_id", "left_semi"))
+    return top.join(maybe_broadcast(names, k), "channel_id", "left").select(
         F.col("rank").cast("int").alias("rank"), "channel_id", "channel_name", "total_views", "videos")
 
 
