@@ -36,3 +36,41 @@ def test_channel_mart_stream_matches_batch_across_restarts(spark):
     marts.run_channel_daily_stream(spark, f"{root}/landing", f"{root}/changes", f"{root}/checkpoint")
     assert marts.read_channel_daily(spark, f"{root}/changes").exceptAll(got).count() == 0
     assert got.where(F.col("channel_id") == "UCa").first().videos_count == 8
+
+
+def test_video_load_stream_matches_batch(spark):
+    import json
+
+    from tests.helpers import detail_item, search_body, search_item
+    from vidmart.plans.ingest import run_daily_video_load
+    from vidmart.schemas import DETAIL_PAGES, SEARCH_PAGES
+    from vidmart.sinks.tables import AppendOnlyStore
+    from vidmart.streaming.loads import run_video_load_stream
+
+    root = new_run_dir(spark, "test_video_stream")
+    t0 = dt.datetime(2026, 5, 30, 3)
+    # made-up landed pages: run b repeats a video of run a; run a has a failed fetch that is retried later
+    detail = spark.createDataFrame([
+        ("search_2026-05-30_a", 1, t0, "v1,v2", json.dumps({"items": [detail_item("v1"), detail_item("v2", views="7")]})),
+        ("search_2026-05-31_b", 1, t0 + dt.timedelta(days=1), "v2,v3",
+         json.dumps({"items": [detail_item("v2", views="70"), detail_item("v3")]})),
+    ], DETAIL_PAGES)
+    detail.write.parquet(f"{root}/details")
+    rounds = [
+        [("search_2026-05-30_a", 1, t0, search_body([search_item("v1")])),
+         ("search_2026-05-30_a", 2, t0 + dt.timedelta(minutes=1), None)],
+        [("search_2026-05-30_a", 2, t0 + dt.timedelta(minutes=5), search_body([search_item("v2")], None)),
+         ("search_2026-05-31_b", 1, t0 + dt.timedelta(days=1), search_body([search_item("v2"), search_item("v3")], None))],
+    ]
+    store = AppendOnlyStore(spark, f"{root}/stream_store", RAW_VIDEOS)
+    for rows in rounds:
+        for row in sorted(rows, key=lambda r: r[2]):  # each page lands as its own file, in fetch order
+            spark.createDataFrame([row], SEARCH_PAGES).coalesce(1).write.mode("append").parquet(f"{root}/search")
+        run_video_load_stream(spark, f"{root}/search", f"{root}/details", store, f"{root}/checkpoint",
+                              max_files_per_trigger=1)
+    batch = AppendOnlyStore(spark, f"{root}/batch_store", RAW_VIDEOS)
+    all_pages = spark.createDataFrame([r for rs in rounds for r in rs], SEARCH_PAGES)
+    run_daily_video_load(all_pages, detail, batch)
+    got, want = store.read(), batch.read()
+    assert got.count() == 3 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {r.video_id: r.view_count for r in got.collect()}["v2"] == 7

@@ -1,11 +1,13 @@
 """The daily video load and the weekly channel refresh as file streams.
 
-Video load: each micro-batch names the search runs it touched; the run's
-landed search pages and detail pages (details land before their run's search
-pages) are read and the run is loaded with the daily rules. Re-evaluating a
+Video load: pages land in fetched_at order. Each micro-batch names the search
+runs it touched; those runs' landed search pages fetched up to the batch's
+newest page, and their detail pages (details land before their run's search
+pages), are read and the runs are loaded with the daily rules. Re-evaluating a
 whole run is what makes the result independent of micro-batch boundaries:
-page caps only look at earlier pages, and insert-if-new never changes a stored
-row. Each micro-batch appends at most one part, recorded under its epoch id, so
+page caps only look at earlier pages, insert-if-new never changes a stored row,
+and the fetch-time horizon keeps a later copy of a video from being stored
+before an earlier one. Each micro-batch appends at most one part, recorded under its epoch id, so
 a replayed epoch adds nothing.
 
 Channel refresh: each micro-batch's items are normalized, validated, reduced to
@@ -43,8 +45,13 @@ def run_video_load_stream(spark: SparkSession, search_landing: str, detail_landi
               .options(**_trigger_limit(max_files_per_trigger)).parquet(search_landing))
 
     def load_runs(batch: DataFrame, epoch_id: int) -> None:
+        horizon = batch.agg(F.max("fetched_at")).first()[0]
+        if horizon is None:
+            return
         runs = batch.select("run_id").distinct()
-        pages = spark.read.schema(SEARCH_PAGES).parquet(search_landing).join(runs, "run_id", "left_semi")
+        # pages fetched after this batch's newest page belong to later batches
+        landed = spark.read.schema(SEARCH_PAGES).parquet(search_landing).where(F.col("fetched_at") <= F.lit(horizon))
+        pages = landed.join(runs, "run_id", "left_semi")
         details = spark.read.schema(DETAIL_PAGES).parquet(detail_landing).join(runs, "run_id", "left_semi")
         run_daily_video_load(pages, details, store, load_id=f"epoch-{epoch_id:08d}")
 
