@@ -174,3 +174,23 @@ def test_search_run_summary(spark, sf01, hits):
                      len(run_hits), len(vids), len(vids & stored), taken[run])
     got = {r.run_id: tuple(r)[1:] for r in pi.search_run_summary(spark, sf01).collect()}
     assert got == want
+
+
+def test_fair_channel_rotation(spark, sf01):
+    rows = pc.fair_channel_rotation(spark, sf01).collect()
+    ids = {r["channel_id"] for r in table(sf01, "raw_videos")
+           if r["channel_id"] is not None and r["channel_id"].strip(" ") != ""}
+    assert sorted(r.channel_id for r in rows) == sorted(ids)          # every channel exactly once
+    assert sorted(r.rank for r in rows) == list(range(1, len(ids) + 1))
+    by_rank = sorted(rows, key=lambda r: r.rank)
+    never = [r for r in by_rank if r.last_refreshed is None]
+    assert by_rank[:len(never)] == never                              # never-refreshed channels first
+    stamps = [r.last_refreshed for r in by_rank[len(never):]]
+    assert stamps == sorted(stamps)                                   # then the longest unrefreshed
+    waves = collections.Counter(r.wave for r in rows)
+    assert all(n <= 300 for n in waves.values())
+    batches = collections.defaultdict(list)
+    for r in by_rank:
+        batches[(r.wave, r.batch_no)].append(r.channel_id)
+    for r in rows:
+        assert r.requested_ids == ",".join(batches[(r.wave, r.batch_no)]) and len(batches[(r.wave, r.batch_no)]) <= 50
