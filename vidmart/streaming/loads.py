@@ -45,14 +45,17 @@ def run_video_load_stream(spark: SparkSession, search_landing: str, detail_landi
               .options(**_trigger_limit(max_files_per_trigger)).parquet(search_landing))
 
     def load_runs(batch: DataFrame, epoch_id: int) -> None:
-        horizon = batch.agg(F.max("fetched_at")).first()[0]
-        if horizon is None:
+        # one row: the batch's newest fetch time and the runs it touched (a handful per batch)
+        head = batch.agg(F.max("fetched_at").alias("horizon"), F.collect_set("run_id").alias("runs")).first()
+        if head["horizon"] is None:
             return
-        runs = batch.select("run_id").distinct()
-        # pages fetched after this batch's newest page belong to later batches
-        landed = spark.read.schema(SEARCH_PAGES).parquet(search_landing).where(F.col("fetched_at") <= F.lit(horizon))
-        pages = landed.join(runs, "run_id", "left_semi")
-        details = spark.read.schema(DETAIL_PAGES).parquet(detail_landing).join(runs, "run_id", "left_semi")
+        # The run filter and the fetch-time horizon reach the Parquet scans, whose
+        # min/max statistics skip files of other runs; pages fetched after the
+        # batch's newest page belong to later batches.
+        touched = F.col("run_id").isin(list(head["runs"]))
+        pages = (spark.read.schema(SEARCH_PAGES).parquet(search_landing)
+                 .where(touched & (F.col("fetched_at") <= F.lit(head["horizon"]))))
+        details = spark.read.schema(DETAIL_PAGES).parquet(detail_landing).where(touched)
         run_daily_video_load(pages, details, store, load_id=f"epoch-{epoch_id:08d}")
 
     _run(stream.writeStream.foreachBatch(load_runs), checkpoint)
