@@ -40,6 +40,12 @@ def term_pattern(term: str) -> str:
     return rf"(?iu)(?<![\p{{L}}\p{{N}}_]){term}(?![\p{{L}}\p{{N}}_])"
 
 
+def any_term(title: Column, terms: list[str] | None = None) -> Column:
+    """True when the title mentions at least one term as a whole word (one pattern for all)."""
+    alternation = "|".join(terms or SEARCH_TERMS)
+    return F.coalesce(title.rlike(term_pattern(f"(?:{alternation})")), F.lit(False))
+
+
 def matched_terms(title: Column, terms: list[str] | None = None) -> Column:
     """The terms found in ``title``, once each, in the order of ``terms``."""
     terms = terms or SEARCH_TERMS
