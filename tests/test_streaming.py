@@ -12,6 +12,10 @@ from vidmart.streaming import marts
 T = dt.datetime(2026, 5, 1, 12)
 
 
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def video(i, channel="UCa", title="Hello", views=10, likes=1, day=0, duration="PT1M"):
     return (T + dt.timedelta(hours=i), f"v{i:04d}", channel, T + dt.timedelta(days=day), title, views, likes, "{}",
             1, 0, 0, duration, i % 2 == 0, "[]", "10")
@@ -35,6 +39,15 @@ def test_channel_mart_stream_matches_batch_across_restarts(spark):
     # restarting with nothing new changes nothing
     marts.run_channel_daily_stream(spark, f"{root}/landing", f"{root}/changes", f"{root}/checkpoint")
     assert marts.read_channel_daily(spark, f"{root}/changes").exceptAll(got).count() == 0
+    # compaction keeps the mart; later epochs still apply on top of the compacted base
+    assert marts.compact_changes(spark, f"{root}/changes", marts.CHANNEL_KEYS) >= 2
+    assert same_rows(marts.read_channel_daily(spark, f"{root}/changes"), got)
+    late = [video(10, day=0, views=5), video(11, channel="UCc", day=1)]
+    spark.createDataFrame(late, RAW_VIDEOS).write.mode("append").parquet(f"{root}/landing")
+    marts.run_channel_daily_stream(spark, f"{root}/landing", f"{root}/changes", f"{root}/checkpoint")
+    allv = allv.unionByName(spark.createDataFrame(late, RAW_VIDEOS))
+    want = m.channel_daily(m.clean_videos(m.stage_videos(allv)))
+    assert same_rows(marts.read_channel_daily(spark, f"{root}/changes"), want.select(*got.columns))
     assert got.where(F.col("channel_id") == "UCa").first().videos_count == 8
 
 

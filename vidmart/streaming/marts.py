@@ -6,6 +6,10 @@ checkpointed state and, in update mode, emits only the keys a micro-batch
 changed. Each micro-batch writes those rows into its own epoch folder
 (overwritten if the epoch is replayed), and the mart is the newest emitted row
 per key, with the mean and the engagement rate recomputed from the sums.
+
+``compact_changes`` collapses the emitted rows into a compacted base that
+records the last epoch it covers; readers combine that base with the newer
+epoch folders only, so reading cost stays bounded as epochs accumulate.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from vidmart.functions.metrics import engagement_rate
 from vidmart.operators import models as m
 from vidmart.operators.rollups import latest_by_key
@@ -64,9 +70,53 @@ def run_category_daily_stream(spark: SparkSession, landing: str, category_dim: D
     _start(spark, _running_sums(with_cat, CATEGORY_KEYS, "video_count"), changes, checkpoint)
 
 
+_BASE_MANIFEST = "upto_epoch long, path string"
+
+
+def _base(spark: SparkSession, changes: str):
+    """The newest compacted base of ``changes`` as (upto_epoch, path), or None."""
+    try:
+        rows = spark.read.schema(_BASE_MANIFEST).json(f"{changes}_compacted/_manifest").collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return max(((r["upto_epoch"], r["path"]) for r in rows), default=None)
+
+
+def _emitted(spark: SparkSession, changes: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Newest emitted row per key (with its ``_epoch``), from the base plus newer epochs
+    (only those up to ``upto`` when given)."""
+    log = spark.read.parquet(changes)
+    if upto is not None:
+        log = log.where(F.col("epoch") <= upto)
+    base = _base(spark, changes)
+    if base is None:
+        rows = log.drop("epoch")
+    else:
+        rows = spark.read.parquet(base[1]).unionByName(log.where(F.col("epoch") > base[0]).drop("epoch"))
+    return latest_by_key(rows, keys, ["_epoch"])
+
+
+def compact_changes(spark: SparkSession, changes: str, keys: list[str]) -> int:
+    """Write the newest row per key as a new compacted base; returns the last epoch it covers.
+
+    The base is listed in its manifest only after its write committed, so a reader
+    sees either the previous base or the new one, never a partial one.
+    """
+    upto = spark.read.parquet(changes).agg(F.max("epoch")).first()[0]
+    if upto is None:
+        return -1
+    current = _emitted(spark, changes, keys, upto)
+    path = f"{changes}_compacted/upto-{upto:08d}-{uuid.uuid4().hex[:8]}"
+    current.write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(int(upto), path)], _BASE_MANIFEST).coalesce(1).write.mode("append").json(
+        f"{changes}_compacted/_manifest")
+    return int(upto)
+
+
 def _read_mart(spark: SparkSession, changes: str, keys: list[str], count_col: str, rate_col: str) -> DataFrame:
-    emitted = spark.read.parquet(changes).drop("epoch")
-    latest = latest_by_key(emitted, keys, ["_epoch"]).drop("_epoch")
+    latest = _emitted(spark, changes, keys).drop("_epoch")
     return latest.select(
         *keys, count_col, "total_views", "total_likes", "total_comments",
         (F.col("sum_duration_seconds") / F.col(count_col)).alias("avg_duration_seconds"),
