@@ -8,7 +8,7 @@ the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidmart.operators import ingest as ing
@@ -18,7 +18,9 @@ from vidmart.operators.ranking import global_rank
 from vidmart.schemas import RAW_VIDEOS
 from vidmart.session import new_run_dir, use_utc
 from vidmart.sinks.tables import AppendOnlyStore
-from vidmart.sources.pages import hits_of_pages, read_search_hits, read_video_details, search_page_bodies
+from vidmart.sources.pages import (
+    detail_items, hits_of_pages, read_search_hits, read_video_details, search_page_bodies,
+)
 from vidmart.sources.tables import read_table, table_path
 
 
@@ -134,8 +136,6 @@ def search_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per video and run, the statistics of the run's latest copy and the views gained
     since the video's previous row. Windows are per video (a handful of runs each)."""
-    from pyspark.sql import Window
-    from vidmart.sources.pages import detail_items
     items = detail_items(_pages(spark, data_dir, "detail_pages"))
     per_run = (items.groupBy("video_id", "run_id")
                .agg(F.max_by(F.struct("fetched_at", "view_count", "like_count", "comment_count"),
