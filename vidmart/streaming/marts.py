@@ -43,14 +43,31 @@ def _running_sums(clean: DataFrame, keys: list[str], count_col: str) -> DataFram
         F.sum("has_subtitles").cast("long").alias("videos_with_subtitles")))
 
 
-def _start(spark: SparkSession, sums: DataFrame, changes: str, checkpoint: str) -> None:
+SHUFFLE_CONF = "spark.sql.shuffle.partitions"
+
+
+def _start(spark: SparkSession, sums: DataFrame, changes: str, checkpoint: str,
+           state_partitions: int | None = None) -> None:
+    """Run the aggregation until all landed files are processed.
+
+    The state store is split into as many partitions as the shuffle has when the
+    checkpoint is first created, and later runs keep that number; adaptive
+    execution does not resize it. ``state_partitions`` sets it for this query
+    only (the session setting is restored afterwards).
+    """
     def write_changes(batch: DataFrame, epoch_id: int) -> None:
         batch.withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(
             f"{changes}/epoch={epoch_id:08d}")
 
-    q = (sums.writeStream.outputMode("update").foreachBatch(write_changes)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    previous = spark.conf.get(SHUFFLE_CONF)
+    if state_partitions:
+        spark.conf.set(SHUFFLE_CONF, str(state_partitions))
+    try:
+        q = (sums.writeStream.outputMode("update").foreachBatch(write_changes)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        spark.conf.set(SHUFFLE_CONF, previous)
 
 
 def video_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,16 +75,17 @@ def video_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 
 def run_channel_daily_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None) -> None:
+                             max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
     clean = m.clean_videos(m.stage_videos(video_stream(spark, landing, max_files_per_trigger)))
-    _start(spark, _running_sums(clean, CHANNEL_KEYS, "videos_count"), changes, checkpoint)
+    _start(spark, _running_sums(clean, CHANNEL_KEYS, "videos_count"), changes, checkpoint, state_partitions)
 
 
 def run_category_daily_stream(spark: SparkSession, landing: str, category_dim: DataFrame, changes: str,
-                              checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                              checkpoint: str, max_files_per_trigger: int | None = None,
+                              state_partitions: int | None = None) -> None:
     clean = m.clean_videos(m.stage_videos(video_stream(spark, landing, max_files_per_trigger)))
     with_cat = m.attach_category(clean, category_dim).where(F.col("category_id").isNotNull())
-    _start(spark, _running_sums(with_cat, CATEGORY_KEYS, "video_count"), changes, checkpoint)
+    _start(spark, _running_sums(with_cat, CATEGORY_KEYS, "video_count"), changes, checkpoint, state_partitions)
 
 
 _BASE_MANIFEST = "upto_epoch long, path string"
