@@ -42,8 +42,8 @@ def normalize_channels(items: DataFrame) -> DataFrame:
     )
 
 
-def rejection_reason(df: DataFrame) -> Column:
-    """The first failed rule, or null for a valid row."""
+def rejection_reason() -> Column:
+    """The first failed rule of a normalized channel row, or null for a valid row."""
     cid = F.col("channel_id")
     bad_counter = F.lit(False)
     for c in CHANNEL_COUNTERS:
@@ -55,7 +55,7 @@ def rejection_reason(df: DataFrame) -> Column:
 
 
 def with_rejection_reason(normalized: DataFrame) -> DataFrame:
-    return normalized.withColumn("reason", rejection_reason(normalized))
+    return normalized.withColumn("reason", rejection_reason())
 
 
 def merge_newer(stored: DataFrame, winners: DataFrame) -> DataFrame:

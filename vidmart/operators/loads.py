@@ -36,8 +36,9 @@ def unseen_rows(candidates: DataFrame, stored: DataFrame, n_candidates: int) ->
     """Candidates whose video id is not stored yet (semi-join reduction, then anti-join)."""
     ids = candidates.select("video_id")
     small = n_candidates <= BROADCAST_ID_LIMIT
-    already = stored.select("video_id").join(F.broadcast(ids) if small else ids, "video_id", "left_semi")
-    # stored ids are unique, so ``already`` has at most n_candidates rows
+    already = (stored.select("video_id").join(F.broadcast(ids) if small else ids, "video_id", "left_semi")
+               .distinct())
+    # distinct ids drawn from the candidates: at most n_candidates rows
     return candidates.join(F.broadcast(already) if small else already, "video_id", "left_anti")
 
 
