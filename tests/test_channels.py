@@ -17,6 +17,7 @@ DAY = dt.timedelta(days=1)
 
 
 def stored(spark):
+    # made-up stored channel rows
     return spark.createDataFrame([
         ("UCold", "Old", "d", dt.datetime(2020, 1, 1), "US", 1, 1, 1, T),
         ("UCsame", "Same", "d", dt.datetime(2020, 1, 1), None, 1, 1, 1, T),

@@ -8,6 +8,7 @@ from vidmart.operators import models as m
 from vidmart.operators.rollups import channel_daily_rollup
 from vidmart.schemas import CATEGORY_LIST
 
+# made-up category list rows for the tests (ids and names chosen to hit each rule)
 SEED = [
     (10, "Music", "Entertainment", "TRUE", 1), (17, "Sports", "Sports & Gaming", "TRUE", 3),
     (23, "Comedy", "Entertainment", "TRUE", 4), (34, "Comedy", "Entertainment", "TRUE", 22),

@@ -33,7 +33,7 @@ def test_raw_tables_with_counter_defaults(spark):
 def test_snapshot_versions(spark):
     t = SnapshotTable(spark, new_run_dir(spark, "test_snap"), RAW_CHANNELS)
     assert t.read().count() == 0 and t.current_version() == 0
-    row = ("UCa", "a", "", None, None, 0, 0, 0, dt.datetime(2026, 1, 1))
+    row = ("UCa", "a", "", None, None, 0, 0, 0, dt.datetime(2026, 1, 1))  # a made-up channel
     t.publish(spark.createDataFrame([row], RAW_CHANNELS))
     t.publish(spark.createDataFrame([row, ("UCb",) + row[1:]], RAW_CHANNELS))
     fresh = SnapshotTable(spark, t.root, RAW_CHANNELS)

@@ -16,6 +16,7 @@ def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+# made-up stored video rows
 def video(i, channel="UCa", title="Hello", views=10, likes=1, day=0, duration="PT1M"):
     return (T + dt.timedelta(hours=i), f"v{i:04d}", channel, T + dt.timedelta(days=day), title, views, likes, "{}",
             1, 0, 0, duration, i % 2 == 0, "[]", "10")
