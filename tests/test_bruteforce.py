@@ -194,3 +194,15 @@ def test_fair_channel_rotation(spark, sf01):
         batches[(r.wave, r.batch_no)].append(r.channel_id)
     for r in rows:
         assert r.requested_ids == ",".join(batches[(r.wave, r.batch_no)]) and len(batches[(r.wave, r.batch_no)]) <= 50
+
+
+def test_video_load_report_matches_load(spark, sf01):
+    report = {r.run_id: r for r in pi.video_load_report(spark, sf01).collect()}
+    before = {r["video_id"] for r in table(sf01, "raw_videos")}
+    after = pi.daily_video_load(spark, sf01)
+    added = after.where(~after.video_id.isin(list(before))).count()
+    assert sum(r.to_add for r in report.values()) == added
+    capped = collections.Counter(run for run, *_ in py_capped(sf01))
+    assert set(report) == set(capped)
+    for r in report.values():
+        assert r.distinct_videos <= r.taken_hits and r.already_stored + r.to_add <= r.distinct_videos

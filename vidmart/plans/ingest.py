@@ -96,6 +96,31 @@ def insert_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def video_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the daily load, per search run: hits on the taken pages, distinct
+    videos among them, those already stored, and the videos the load would add
+    (new ids whose first copy across all runs is in this run).
+
+    Nothing is written. The first copy per id is a partial aggregate; stored ids
+    are probed with the hits' distinct ids, so only the stored ``video_id``
+    column is scanned.
+    """
+    hits = ing.taken_hits(_pages(spark, data_dir, "search_pages")).checkpoint(eager=True)
+    ids = hits.select("video_id").distinct()
+    stored = (read_table(spark, data_dir, "raw_videos").select("video_id")
+              .join(ids, "video_id", "left_semi").distinct().withColumn("_stored", F.lit(True)))
+    firsts = hits.groupBy("video_id").agg(
+        F.min_by("run_id", F.struct(*LOAD_ORDER)).alias("first_run"))
+    per_id = (hits.select("run_id", "video_id").distinct()
+              .join(firsts, "video_id").join(stored, "video_id", "left"))
+    counts = per_id.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("distinct_videos"),
+        F.count_if(F.col("_stored").isNotNull()).alias("already_stored"),
+        F.count_if(F.col("_stored").isNull() & (F.col("first_run") == F.col("run_id"))).alias("to_add"))
+    taken = hits.groupBy("run_id").agg(F.count(F.lit(1)).alias("taken_hits"))
+    return taken.join(counts, "run_id").select("run_id", "taken_hits", "distinct_videos", "already_stored", "to_add")
+
+
 def duplicate_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Video ids occurring in more than one staged batch row, with row and run counts."""
     batch = _pages(spark, data_dir, "video_batch").where(F.col("video_id").isNotNull())
