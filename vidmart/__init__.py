@@ -12,6 +12,7 @@ Layout:
   sinks/      table upkeep: append-only video store, snapshot tables, CSV export
   plans/      whole jobs taking (spark, data_dir): builds, loads and reports
   streaming/  the loads and marts as restartable Structured Streaming jobs
+  cli         ``python -m vidmart.cli JOB DATA_DIR`` runs a batch job by name
 """
 
 __version__ = "0.1.0"
