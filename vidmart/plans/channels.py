@@ -234,3 +234,77 @@ def fair_channel_rotation(spark: SparkSession, data_dir: str, per_run: int = PER
                                  lambda x: x["channel_id"]), ",").alias("requested_ids"))
     return waved.join(lists, ["wave", "batch_no"]).select(
         "channel_id", "last_refreshed", "rank", "wave", "batch_no", "requested_ids")
+
+
+# ---------------------------------------------------------------- the results in DuckDB SQL
+
+_VALID_ID = "regexp_full_match(channel_id, 'UC[A-Za-z0-9_-]+')"
+
+_BATCH_WINNERS = f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY load_ts DESC, channel_name DESC NULLS LAST,
+      description DESC NULLS LAST, country DESC NULLS LAST, view_count DESC NULLS LAST,
+      subscriber_count DESC NULLS LAST, video_count DESC NULLS LAST, published_at DESC NULLS LAST) AS rn
+  FROM channel_batch
+  WHERE channel_id IS NOT NULL AND {_VALID_ID} AND channel_name IS NOT NULL AND channel_name <> '')
+WHERE rn = 1"""
+
+_STORED_FORM = """SELECT channel_id, channel_name, coalesce(description, '') AS description,
+  (try_cast(published_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS published_at, country,
+  coalesce(view_count, 0) AS view_count, coalesce(subscriber_count, 0) AS subscriber_count,
+  coalesce(video_count, 0) AS video_count, load_ts"""
+
+UPSERT_CHANNELS_SQL = f"""WITH w AS ({_STORED_FORM} FROM ({_BATCH_WINNERS}))
+SELECT s.channel_id,
+  CASE WHEN w.load_ts > s.load_ts THEN w.channel_name ELSE s.channel_name END AS channel_name,
+  CASE WHEN w.load_ts > s.load_ts THEN w.description ELSE s.description END AS description,
+  s.published_at,
+  CASE WHEN w.load_ts > s.load_ts THEN w.country ELSE s.country END AS country,
+  CASE WHEN w.load_ts > s.load_ts THEN w.view_count ELSE s.view_count END AS view_count,
+  CASE WHEN w.load_ts > s.load_ts THEN w.subscriber_count ELSE s.subscriber_count END AS subscriber_count,
+  CASE WHEN w.load_ts > s.load_ts THEN w.video_count ELSE s.video_count END AS video_count,
+  CASE WHEN w.load_ts > s.load_ts THEN w.load_ts ELSE s.load_ts END AS load_ts
+FROM raw_channels s LEFT JOIN w ON w.channel_id = s.channel_id
+UNION ALL
+SELECT w.* FROM w WHERE w.channel_id NOT IN (SELECT channel_id FROM raw_channels)"""
+
+CHANNEL_GROWTH_SQL = f"""WITH w AS ({_STORED_FORM} FROM ({_BATCH_WINNERS}))
+SELECT w.channel_id, s.load_ts AS stored_load_ts, w.load_ts AS new_load_ts,
+  coalesce(w.subscriber_count, 0) - coalesce(s.subscriber_count, 0) AS subscriber_delta,
+  coalesce(w.view_count, 0) - coalesce(s.view_count, 0) AS view_delta,
+  coalesce(w.video_count, 0) - coalesce(s.video_count, 0) AS video_delta
+FROM w JOIN raw_channels s ON s.channel_id = w.channel_id WHERE w.load_ts > s.load_ts"""
+
+LATEST_CHANNEL_ROWS_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY load_ts DESC, channel_name DESC NULLS LAST,
+      description DESC NULLS LAST, country DESC NULLS LAST, view_count DESC NULLS LAST,
+      subscriber_count DESC NULLS LAST, video_count DESC NULLS LAST, published_at DESC NULLS LAST) AS rn
+  FROM channel_batch) WHERE rn = 1"""
+
+RAW_CONSTRAINT_VIOLATIONS_SQL = f"""SELECT 'null_id' AS rule, channel_id, load_ts FROM channel_batch WHERE channel_id IS NULL
+UNION ALL SELECT 'bad_id', channel_id, load_ts FROM channel_batch WHERE channel_id IS NOT NULL AND NOT {_VALID_ID}
+UNION ALL SELECT 'null_name', channel_id, load_ts FROM channel_batch WHERE channel_name IS NULL
+UNION ALL SELECT 'null_load_ts', channel_id, load_ts FROM channel_batch WHERE load_ts IS NULL"""
+
+CHANNEL_SUMMARY_SQL = """SELECT count(*) AS total_channels, count(DISTINCT country) AS unique_countries,
+  count(*) FILTER (WHERE channel_name IS NULL OR channel_name = '') AS channels_without_name,
+  max(load_ts) AS last_updated, coalesce(avg(subscriber_count), 0.0) AS avg_subscribers
+FROM raw_channels"""
+
+_STALE_WHERE = """load_ts < TIMESTAMP '2026-06-01 00:00:00' - INTERVAL 90 DAY AND channel_id NOT IN (
+  SELECT channel_id FROM raw_videos WHERE channel_id IS NOT NULL
+    AND published_at > TIMESTAMP '2026-06-01 00:00:00' - INTERVAL 90 DAY)"""
+
+STALE_CHANNEL_PRUNE_SQL = f"SELECT * FROM raw_channels WHERE NOT ({_STALE_WHERE})"
+
+STALE_CHANNEL_IDS_SQL = f"SELECT channel_id FROM raw_channels WHERE {_STALE_WHERE}"
+
+CHANNEL_EXPORT_SQL = "SELECT * FROM raw_channels"
+
+DISTINCT_CHANNEL_IDS_SQL = """SELECT DISTINCT channel_id FROM raw_videos
+WHERE channel_id IS NOT NULL AND trim(channel_id, ' ') <> ''"""
+
+CHANNEL_REFRESH_BACKLOG_SQL = """SELECT channel_id, count(*) AS videos, min(published_at) AS first_published,
+  max(published_at) AS last_published
+FROM raw_videos WHERE channel_id IS NOT NULL AND trim(channel_id, ' ') <> ''
+  AND channel_id NOT IN (SELECT channel_id FROM raw_channels)
+GROUP BY channel_id"""

@@ -170,3 +170,21 @@ def video_stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_run.withColumn("views_gained", F.col("view_count") - prev)
 
 
+
+
+# ---------------------------------------------------------------- the results in DuckDB SQL
+
+DUPLICATE_VIDEO_IDS_SQL = """SELECT video_id, count(*) AS row_count, count(DISTINCT run_id) AS run_count
+FROM video_batch WHERE video_id IS NOT NULL GROUP BY video_id HAVING count(*) > 1"""
+
+INSERT_NEW_VIDEOS_SQL = """WITH firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY load_ts, run_id, page_no, item_pos) AS rn
+    FROM video_batch WHERE video_id IS NOT NULL AND video_id <> '') WHERE rn = 1)
+SELECT load_ts, video_id, channel_id, published_at, title, view_count, like_count, raw_payload, comment_count,
+  dislike_count, favorite_count, duration_raw, has_caption, topic_categories, category_id FROM raw_videos
+UNION ALL
+SELECT load_ts, video_id, channel_id, (try_cast(published_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC'), title,
+  coalesce(view_count, 0), coalesce(like_count, 0), raw_payload, coalesce(comment_count, 0),
+  coalesce(dislike_count, 0), coalesce(favorite_count, 0), duration_raw, has_caption, topic_categories, category_id
+FROM firsts WHERE video_id NOT IN (SELECT video_id FROM raw_videos)"""

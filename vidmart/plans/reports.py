@@ -176,3 +176,11 @@ CATEGORY_ENGAGEMENT_TREND_SQL = f"""SELECT category_name, published_date,
        ELSE sum(total_likes) OVER w / sum(total_views) OVER w * 100 END AS engagement_7d
 FROM ({CATEGORY_DAILY_ROLLUP_SQL})
 WINDOW w AS (PARTITION BY category_name ORDER BY published_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""
+
+APPROX_HOT_CHANNELS_SQL = """SELECT channel_id, count(*) AS estimated_rows,
+  count(*) / (SELECT count(*) FROM raw_videos) AS share
+FROM raw_videos GROUP BY channel_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM raw_videos)"""
+
+APPROX_DAILY_CHANNEL_REACH_SQL = f"""SELECT published_at::DATE AS published_date,
+  count(DISTINCT channel_id)::DOUBLE AS estimated_channels
+FROM ({CLEAN_VIDEOS_SQL}) GROUP BY 1"""
