@@ -17,6 +17,8 @@ published as a complete snapshot, so processing a page twice changes nothing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,9 @@ def run_video_load_stream(spark: SparkSession, search_landing: str, detail_landi
     """Process every landed search page file not yet in ``checkpoint``, then stop."""
     stream = (spark.readStream.schema(SEARCH_PAGES)
               .options(**_trigger_limit(max_files_per_trigger)).parquet(search_landing))
+    # parts are keyed by stream and epoch: a replayed epoch adds nothing, while another
+    # stream (another checkpoint) writing to the same store never collides with this one
+    stream_key = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def load_runs(batch: DataFrame, epoch_id: int) -> None:
         # one row: the batch's newest fetch time and the runs it touched (a handful per batch)
@@ -56,7 +61,7 @@ def run_video_load_stream(spark: SparkSession, search_landing: str, detail_landi
         pages = (spark.read.schema(SEARCH_PAGES).parquet(search_landing)
                  .where(touched & (F.col("fetched_at") <= F.lit(head["horizon"]))))
         details = spark.read.schema(DETAIL_PAGES).parquet(detail_landing).where(touched)
-        run_daily_video_load(pages, details, store, load_id=f"epoch-{epoch_id:08d}")
+        run_daily_video_load(pages, details, store, load_id=f"{stream_key}-epoch-{epoch_id:08d}")
 
     _run(stream.writeStream.foreachBatch(load_runs), checkpoint)
 
