@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from vidmart.operators import models as m
@@ -50,6 +51,8 @@ def test_channel_mart_stream_matches_batch_across_restarts(spark):
     want = m.channel_daily(m.clean_videos(m.stage_videos(allv)))
     assert same_rows(marts.read_channel_daily(spark, f"{root}/changes"), want.select(*got.columns))
     assert got.where(F.col("channel_id") == "UCa").first().videos_count == 8
+    with pytest.raises(ValueError):  # the change folders belong to the first checkpoint
+        marts.run_channel_daily_stream(spark, f"{root}/landing", f"{root}/changes", f"{root}/other_checkpoint")
 
 
 def test_video_load_stream_matches_batch(spark):

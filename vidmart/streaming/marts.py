@@ -44,6 +44,26 @@ def _running_sums(clean: DataFrame, keys: list[str], count_col: str) -> DataFram
 
 
 SHUFFLE_CONF = "spark.sql.shuffle.partitions"
+_OWNER_SCHEMA = "checkpoint string"
+
+
+def _claim(spark: SparkSession, changes: str, checkpoint: str) -> None:
+    """Record which checkpoint writes ``changes``; refuse a different one.
+
+    Epoch numbers restart with a new checkpoint, so a second stream writing the
+    same change folders would overwrite the first one's epochs.
+    """
+    owner = f"{changes}_owner"
+    try:
+        rows = spark.read.schema(_OWNER_SCHEMA).json(owner).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        rows = []
+    if not rows:
+        spark.createDataFrame([(checkpoint,)], _OWNER_SCHEMA).coalesce(1).write.mode("errorifexists").json(owner)
+    elif rows[0]["checkpoint"] != checkpoint:
+        raise ValueError(f"{changes} is maintained from checkpoint {rows[0]['checkpoint']}, not {checkpoint}")
 
 
 def _start(spark: SparkSession, sums: DataFrame, changes: str, checkpoint: str,
@@ -59,6 +79,7 @@ def _start(spark: SparkSession, sums: DataFrame, changes: str, checkpoint: str,
         batch.withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(
             f"{changes}/epoch={epoch_id:08d}")
 
+    _claim(spark, changes, checkpoint)
     previous = spark.conf.get(SHUFFLE_CONF)
     if state_partitions:
         spark.conf.set(SHUFFLE_CONF, str(state_partitions))
