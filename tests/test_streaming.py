@@ -91,3 +91,43 @@ def test_video_load_stream_matches_batch(spark):
     got, want = store.read(), batch.read()
     assert got.count() == 3 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert {r.video_id: r.view_count for r in got.collect()}["v2"] == 7
+
+
+def test_channel_refresh_stream_matches_batch(spark):
+    import json
+
+    from vidmart.plans.channels import run_weekly_refresh
+    from vidmart.schemas import CHANNEL_PAGES, RAW_CHANNELS
+    from vidmart.sinks.tables import SnapshotTable
+    from vidmart.streaming.loads import run_channel_refresh_stream
+
+    root = new_run_dir(spark, "test_channel_stream")
+    t0 = dt.datetime(2026, 3, 7, 3)
+
+    def page(run, batch, minutes, items):
+        body = json.dumps({"items": [{"id": cid, "snippet": {"title": name, "publishedAt": "2021-01-01T00:00:00Z"},
+                                      "statistics": {"viewCount": views, "subscriberCount": "1", "videoCount": "2"}}
+                                     for cid, name, views in items]})
+        return (run, batch, t0 + dt.timedelta(minutes=minutes), ",".join(i[0] for i in items), body)
+
+    # made-up channel responses: an update, a late page older than the stored row, a duplicated page, a reject
+    stored = [("UCa", "A", "", dt.datetime(2020, 1, 1), None, 1, 1, 1, t0),
+              ("UCb", "B", "", dt.datetime(2020, 1, 1), None, 1, 1, 1, t0 + dt.timedelta(days=1))]
+    pages = [page("channels_1", 1, 10, [("UCa", "A2", "5"), ("UCnew", "N", "7"), ("bad", "X", "1")]),
+             page("channels_1", 2, 20, [("UCb", "B-old", "9")]),
+             page("channels_1", 2, 20, [("UCb", "B-old", "9")]),
+             page("channels_2", 1, 30, [("UCa", "A3", "6"), ("UCnew", "N2", "1.2K")])]
+    stream_table = SnapshotTable(spark, f"{root}/stream_table", RAW_CHANNELS)
+    stream_table.publish(spark.createDataFrame(stored, RAW_CHANNELS))
+    for row in pages:  # each page lands as its own file, in fetch order; the stream restarts each time
+        spark.createDataFrame([row], CHANNEL_PAGES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        run_channel_refresh_stream(spark, f"{root}/landing", stream_table, f"{root}/checkpoint", f"{root}/quarantine")
+    batch_table = SnapshotTable(spark, f"{root}/batch_table", RAW_CHANNELS)
+    batch_table.publish(spark.createDataFrame(stored, RAW_CHANNELS))
+    run_weekly_refresh(spark, spark.createDataFrame(pages, CHANNEL_PAGES), batch_table)
+    got, want = stream_table.read(), batch_table.read()
+    assert same_rows(got, want)
+    rows = {r.channel_id: r for r in got.collect()}
+    assert rows["UCa"].channel_name == "A3" and rows["UCb"].channel_name == "B"
+    assert rows["UCnew"].channel_name == "N" and rows["UCa"].published_at == dt.datetime(2020, 1, 1)
+    assert spark.read.parquet(f"{root}/quarantine").count() == 2  # the bad id and the '1.2K' counter
