@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import detail_item, search_body, search_item
 from vidmart.operators import ingest as ing
-from vidmart.operators.loads import insert_if_new
+from vidmart.operators.loads import BROADCAST_ID_LIMIT, insert_if_new, unseen_rows
 from vidmart.plans.ingest import run_daily_video_load
 from vidmart.schemas import DETAIL_PAGES, RAW_VIDEOS, SEARCH_PAGES, VIDEO_BATCH
 from vidmart.session import new_run_dir
@@ -124,3 +124,13 @@ def test_insert_if_new_keeps_stored_rows(spark):
     assert rows["v1"].view_count == 1 and rows["v9"].view_count == 0 and rows["v9"].published_at is None
     assert insert_if_new(store, ing.staged_batch_videos(batch)).added == 0
     assert insert_if_new(store, ing.staged_batch_videos(batch.limit(0))).added == 0
+
+
+def test_stored_id_probe_same_with_and_without_broadcast(spark):
+    stored = spark.createDataFrame([(f"s{i % 7}",) for i in range(40)] + [("c3",), ("c3",), ("c8",)],
+                                   "video_id string")                                   # repeated stored ids
+    candidates = spark.createDataFrame([(f"c{i}", i) for i in range(12)], "video_id string, n int")
+    expected = sorted((f"c{i}", i) for i in range(12) if i not in (3, 8))
+    for n_candidates in (12, BROADCAST_ID_LIMIT + 1):                                   # broadcast, then shuffled
+        got = sorted(tuple(r) for r in unseen_rows(candidates, stored, n_candidates).collect())
+        assert got == expected
