@@ -129,7 +129,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     stretches = stored(stretches, "stretches")
     name, place = ["length", "left", "right"], F.struct(*_DOC, "nth")
-    first = stretches.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # written, so that the join below deals it out anew and very common stretches can be split over tasks
+    first = stored(stretches.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1"), "first-places")
     later = stretches.join(first, name).where(place != F.col("first"))
     return later.groupBy(*_DOC).agg(F.collect_set(F.struct(F.col("line").alias("first"), "last")).alias("runs"))
 

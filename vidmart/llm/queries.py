@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmart.llm import decontaminate, line_dedup, packing, simhash, token_counts
+from vidmart.llm import decontaminate, line_dedup, packing, quality, simhash, token_counts
 from vidmart.llm.common import read_table, tokenizer_file
 
 
@@ -37,3 +37,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: SimHash fingerprint and the smallest document id that near-duplicate links lead to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what the quality rules count, which rules it breaks, and whether it is kept."""
+    found = quality.quality_verdicts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base_failed = F.arrays_overlap("failed_rules", F.array(*map(F.lit, quality.BASE_RULES)))
+    return found.select("doc_id", "counts.*", base_failed.alias("base_failed"),
+                        (F.size("failed_rules") == 0).alias("kept"), "failed_rules")
