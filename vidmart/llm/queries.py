@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmart.llm import decontaminate, line_dedup, packing, quality, simhash, token_counts
+from vidmart.llm import decontaminate, html_text, likelihood, line_dedup, packing, quality, simhash, token_counts
+from vidmart.llm import personal_data as personal
 from vidmart.llm.common import read_table, tokenizer_file
 
 
@@ -45,3 +46,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = F.arrays_overlap("failed_rules", F.array(*map(F.lit, quality.BASE_RULES)))
     return found.select("doc_id", "counts.*", base_failed.alias("base_failed"),
                         (F.size("failed_rules") == 0).alias("kept"), "failed_rules")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its main text without the site's template, and how long it is."""
+    found = html_text.main_texts(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much personal data of each kind it holds, and where."""
+    found = personal.personal_spans(read_table(spark, data_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    every = personal.by_kind(F.concat("exact", "learned"))
+    return found.select(
+        "doc_id", *map(count, personal.KINDS),
+        F.sha2(joined(F.col("exact")), 256).alias("base_sha256"), joined(every).alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under word counts alone and under the subword lattice.
+
+    A tenth of the documents, picked by a checksum of the id, is held out of the counts.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 10 == 0
+    return likelihood.document_likelihoods(docs.withColumn("held_out", held_out), tokenizer_file("piece_bpe_32k.model"))
