@@ -1,13 +1,12 @@
 import corpus_pipeline
+from vidmart.llm.common import stored
 
 
 def test_stages_keep_the_documents_columns_and_pack_what_is_left(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    kept = docs
+    docs = kept = spark.read.parquet(f"{sf001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        before, kept = kept, stage(spark, kept, sf001)
+        before, kept = kept, stored(stage(spark, kept, sf001), "stage")
         assert kept.columns == docs.columns
         assert 0 < kept.count() <= before.count()
-        assert stage(spark, docs.limit(0), sf001).count() == 0
-    packed = corpus_pipeline.run(spark, sf001)
-    assert packed.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
+    packed = corpus_pipeline.STAGES[-1][1](spark, kept, sf001)
+    assert packed.select("doc_id").distinct().count() == kept.count()

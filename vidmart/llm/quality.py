@@ -109,4 +109,6 @@ def _qualified(metric: str) -> str:
 
 def drop_low_quality(docs: DataFrame, rules: dict[str, Rule] = RULES, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, whose text breaks no rule."""
-    return quality_verdicts(docs, rules, text_col).where(F.size("failed_rules") == 0).select(*docs.columns)
+    # the optimizer would copy all counts into the filter, many times over; it doesn't move one past a row number
+    found = quality_verdicts(docs, rules, text_col).withColumn("__row", F.monotonically_increasing_id())
+    return found.where((F.size("failed_rules") == 0) & (F.col("__row") >= 0)).select(*docs.columns)
