@@ -31,10 +31,14 @@ CAPACITY = 4096
 #: Words a task remembers with their ids before it starts afresh.
 CACHE_WORDS = 500_000
 
-_LOWER = re.compile("[a-z]+")
+#: Letters that the vocabulary's normalizer leaves as they are, and words of nothing else.
+_LETTERS = "a-zà-öø-ÿ"
+_LOWER = re.compile(f"[{_LETTERS}]+")
 #: Text in which letters and other characters are always separate pre-tokens (special tokens begin with "<").
-_PLAIN = re.compile(r"[!-&(-;=-@\[-~]+")
-_RUNS = re.compile("[a-z]+|[^a-z]+")
+_PLAIN = re.compile(rf"[!-&(-;=-@\[-~{_LETTERS[3:]}]+")
+_RUNS = re.compile(f"[{_LETTERS}]+|[^{_LETTERS}]+")
+#: Accented letters in the vocabulary's byte alphabet, which has other characters for bytes that don't print.
+_BYTES = {c: "Ã" + chr({0xA0: 322, 0xAD: 323}.get(c - 0x40, c - 0x40)) for c in range(0xE0, 0x100)}
 
 PLAN = T.StructType([T.StructField(n, T.LongType()) for n in (
     "length", "first", "count", "first_sequence", "per_sequence", "begin")])
@@ -119,8 +123,8 @@ class WordIds(dict):
         if len(self) >= CACHE_WORDS:
             self.clear()
         text = word.decode("utf-8", "replace")
-        if _LOWER.fullmatch(text):  # one pre-token that the vocabulary's normalizer leaves as it is
-            packed = array("I", [token.id for token in self.merge(text)]).tobytes()
+        if _LOWER.fullmatch(text):  # one pre-token, as it is
+            packed = array("I", [token.id for token in self.merge(text.translate(_BYTES))]).tobytes()
         elif _PLAIN.fullmatch(text) and len(runs := _RUNS.findall(text)) > 1:
             packed = b"".join([self[run.encode()] for run in runs])
         else:
