@@ -6,7 +6,8 @@ import json
 from pyspark.sql import functions as F
 
 from vidmart.operators import channels as ch
-from vidmart.plans.channels import publish_merge
+from vidmart.sources.tables import read_table
+from vidmart.plans.channels import publish_merge, run_channel_upsert, run_stale_prune
 from vidmart.schemas import CHANNEL_BATCH, CHANNEL_PAGES, RAW_CHANNELS
 from vidmart.session import new_run_dir
 from vidmart.sinks.tables import SnapshotTable
@@ -37,7 +38,9 @@ def test_upsert_older_equal_newer(spark):
     ], CHANNEL_BATCH)
     table = SnapshotTable(spark, new_run_dir(spark, "test_channels"), RAW_CHANNELS)
     table.publish(stored(spark))
-    report = publish_merge(table, ch.batch_winners(batch))
+    report = run_channel_upsert(spark, table, batch)
+    rejects = spark.read.parquet(report.rejects).groupBy("reason").count().collect()
+    assert {r["reason"]: r["count"] for r in rejects} == {"bad_id": 2, "empty_name": 1, "missing_id": 1}
     assert (report.inserted, report.updated, report.unchanged) == (1, 1, 2)
     rows = {r.channel_id: r for r in table.read().collect()}
     assert rows["UCold"].channel_name == "Old" and rows["UCsame"].channel_name == "Same"
@@ -49,6 +52,15 @@ def test_upsert_older_equal_newer(spark):
     assert (again.inserted, again.updated) == (0, 0)
 
 
+def test_prune_names_the_removed_channels(spark, sf001):
+    table = SnapshotTable(spark, new_run_dir(spark, "test_prune"), RAW_CHANNELS, base=f"{sf001}/raw_channels.parquet")
+    before = table.read().select("channel_id")
+    report = run_stale_prune(spark, table, read_table(spark, sf001, "raw_videos"), "2026-06-01", 10)
+    removed = spark.read.parquet(report.removed)
+    assert removed.count() > 0
+    assert {r[0] for r in removed.collect()} == {r[0] for r in before.subtract(table.read().select("channel_id")).collect()}
+
+
 def test_constraint_violations(spark):
     batch = spark.createDataFrame([("UCa_b-1", "n", None, None, None, 1, 1, 1, T),
                                    (None, None, None, None, None, 1, 1, 1, T),

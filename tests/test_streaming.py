@@ -104,8 +104,8 @@ def test_channel_refresh_stream_matches_batch(spark):
     root = new_run_dir(spark, "test_channel_stream")
     t0 = dt.datetime(2026, 3, 7, 3)
 
-    def page(run, batch, minutes, items):
-        body = json.dumps({"items": [{"id": cid, "snippet": {"title": name, "publishedAt": "2021-01-01T00:00:00Z"},
+    def page(run, batch, minutes, items, published=None):
+        body = json.dumps({"items": [{"id": cid, "snippet": {"title": name, "publishedAt": published},
                                       "statistics": {"viewCount": views, "subscriberCount": "1", "videoCount": "2"}}
                                      for cid, name, views in items]})
         return (run, batch, t0 + dt.timedelta(minutes=minutes), ",".join(i[0] for i in items), body)
@@ -116,7 +116,8 @@ def test_channel_refresh_stream_matches_batch(spark):
     pages = [page("channels_1", 1, 10, [("UCa", "A2", "5"), ("UCnew", "N", "7"), ("bad", "X", "1")]),
              page("channels_1", 2, 20, [("UCb", "B-old", "9")]),
              page("channels_1", 2, 20, [("UCb", "B-old", "9")]),
-             page("channels_2", 1, 30, [("UCa", "A3", "6"), ("UCnew", "N2", "1.2K")])]
+             page("channels_2", 1, 30, [("UCa", "A3", "6"), ("UCnew", "N2", "1.2K")]),
+             page("channels_3", 1, 40, [("UCnew", "N3", "8"), ("UCa", "A4", "7")], "2021-01-01T00:00:00Z")]
     stream_table = SnapshotTable(spark, f"{root}/stream_table", RAW_CHANNELS)
     stream_table.publish(spark.createDataFrame(stored, RAW_CHANNELS))
     for row in pages:  # each page lands as its own file, in fetch order; the stream restarts each time
@@ -128,6 +129,7 @@ def test_channel_refresh_stream_matches_batch(spark):
     got, want = stream_table.read(), batch_table.read()
     assert same_rows(got, want)
     rows = {r.channel_id: r for r in got.collect()}
-    assert rows["UCa"].channel_name == "A3" and rows["UCb"].channel_name == "B"
-    assert rows["UCnew"].channel_name == "N" and rows["UCa"].published_at == dt.datetime(2020, 1, 1)
+    assert rows["UCa"].channel_name == "A4" and rows["UCb"].channel_name == "B"
+    assert rows["UCnew"].channel_name == "N3" and rows["UCnew"].published_at == dt.datetime(2021, 1, 1)
+    assert rows["UCa"].published_at == dt.datetime(2020, 1, 1)
     assert spark.read.parquet(f"{root}/quarantine").count() == 2  # the bad id and the '1.2K' counter

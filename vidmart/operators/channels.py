@@ -58,11 +58,20 @@ def with_rejection_reason(normalized: DataFrame) -> DataFrame:
     return normalized.withColumn("reason", rejection_reason())
 
 
-def merge_newer(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def merge_newer(stored: DataFrame, winners: DataFrame, original: DataFrame | None = None) -> DataFrame:
     """Insert new ids; update a stored id (except published_at) only when the
-    incoming load_ts is strictly newer. Adds ``action``: inserted, updated or unchanged."""
+    incoming load_ts is strictly newer. Adds ``action``: inserted, updated or unchanged.
+
+    With ``original``, the table before the first of several merges, channels that
+    are not in it count as new throughout: their newest row gives published_at too.
+    """
+    first_seen = F.lit(True)
+    if original is not None:
+        known = original.select("channel_id").join(winners.select("channel_id"), "channel_id", "left_semi")
+        winners = winners.join(known.withColumn("_known", F.lit(True)), "channel_id", "left")
+        first_seen = F.col("w__known").isNotNull()
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in RAW_CHANNEL_COLUMNS])
-    w = winners.select(*[F.col(c).alias(f"w_{c}") for c in RAW_CHANNEL_COLUMNS])
+    w = winners.select(*[F.col(c).alias(f"w_{c}") for c in winners.columns])
     j = s.join(w, F.col("s_channel_id") == F.col("w_channel_id"), "full_outer")
     action = (F.when(F.col("s_channel_id").isNull(), "inserted")
               .when(F.col("w_channel_id").isNotNull() & (F.col("w_load_ts") > F.col("s_load_ts")), "updated")
@@ -73,7 +82,8 @@ def merge_newer(stored: DataFrame, winners: DataFrame) -> DataFrame:
         if c == "channel_id":
             cols.append(F.coalesce(F.col("s_channel_id"), F.col("w_channel_id")).alias(c))
         elif c == "published_at":
-            cols.append(F.when(F.col("action") == "inserted", F.col("w_published_at"))
+            cols.append(F.when((F.col("action") == "inserted") | ((F.col("action") == "updated") & ~first_seen),
+                               F.col("w_published_at"))
                         .otherwise(F.col("s_published_at")).alias(c))
         else:
             cols.append(F.when(F.col("action") == "unchanged", F.col(f"s_{c}"))

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidmart.session import checkpointed
 from vidmart.operators.ingest import first_copy_per_video
 from vidmart.sinks.tables import AppendOnlyStore
 
@@ -45,7 +46,7 @@ def unseen_rows(candidates: DataFrame, stored: DataFrame, n_candidates: int) ->
 def insert_if_new(store: AppendOnlyStore, rows: DataFrame, order: list[str] | None = None,
                   load_id: str | None = None) -> LoadReport:
     """Append the first copy of every video id in ``rows`` that the store lacks."""
-    firsts = first_copy_per_video(rows, order or LOAD_ORDER).checkpoint(eager=True)
+    firsts = checkpointed(first_copy_per_video(rows, order or LOAD_ORDER))
     n = firsts.count()
     if n == 0:
         return LoadReport(0, 0)

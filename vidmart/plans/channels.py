@@ -7,7 +7,7 @@ written under the shared work folder, and the job returns the published table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from vidmart.operators import channels as ch
 from vidmart.operators.models import DEFAULT_AS_OF
 from vidmart.operators.ranking import global_rank, top_k_rank
 from vidmart.schemas import RAW_CHANNEL_COLUMNS, RAW_CHANNELS
-from vidmart.session import new_run_dir, use_utc
+from vidmart.session import checkpointed, new_run_dir, use_utc
 from vidmart.sinks.export import export_csv, read_exported_csv
 from vidmart.sinks.tables import SnapshotTable
 from vidmart.sources.pages import read_channel_items
@@ -29,7 +29,7 @@ BATCH_SIZE = 50
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, name, parse_heavy=name == "channel_pages")
+    return read_table(spark, data_dir, name)
 
 
 def channel_snapshots(spark: SparkSession, data_dir: str) -> SnapshotTable:
@@ -44,11 +44,16 @@ class MergeReport:
     inserted: int
     updated: int
     unchanged: int
+    rejects: str | None = None  # folder with the rejected rows and their reasons
 
 
-def publish_merge(table: SnapshotTable, winners: DataFrame) -> MergeReport:
-    """Merge ``winners`` into the current version and publish the result as the next one."""
-    merged = ch.merge_newer(table.read(), winners).checkpoint(eager=True)
+def publish_merge(table: SnapshotTable, winners: DataFrame, original: DataFrame | None = None) -> MergeReport:
+    """Merge ``winners`` into the current version and publish the result as the next one.
+
+    ``original`` is the table that a run of several merges began with (default:
+    the current version); only its channels keep their ``published_at``.
+    """
+    merged = checkpointed(ch.merge_newer(table.read(), winners, original))
     counts = {r["action"]: r["n"] for r in merged.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
     version = table.publish(merged.select(*RAW_CHANNEL_COLUMNS), sort_by=["channel_id"])
     return MergeReport(version, counts.get("inserted", 0), counts.get("updated", 0), counts.get("unchanged", 0))
@@ -118,10 +123,17 @@ def latest_channel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.groupBy("channel_id").agg(winner.alias("_w")).select("channel_id", *[f"_w.{c}" for c in keep])
 
 
+def run_channel_upsert(spark: SparkSession, table: SnapshotTable, batch: DataFrame) -> MergeReport:
+    """Merge the valid rows of a staged batch; the rejected ones are written with their reason."""
+    rejects = new_run_dir(spark, "channel_batch_rejects")
+    ch.batch_rejects(batch).where(F.col("reason").isNotNull()).write.parquet(rejects)
+    return replace(publish_merge(table, ch.batch_winners(batch)), rejects=rejects)
+
+
 def upsert_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored channel table after the newer-wins upsert of the staged batch."""
     table = channel_snapshots(spark, data_dir)
-    publish_merge(table, ch.batch_winners(_read(spark, data_dir, "channel_batch")))
+    run_channel_upsert(spark, table, _read(spark, data_dir, "channel_batch"))
     return table.read()
 
 
@@ -149,11 +161,25 @@ def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.channel_stats(_read(spark, data_dir, "raw_channels"))
 
 
+@dataclass
+class PruneReport:
+    version: int
+    removed: str  # folder with the removed channel ids
+
+
+def run_stale_prune(spark: SparkSession, table: SnapshotTable, videos: DataFrame, as_of, days: int) -> PruneReport:
+    """Publish ``table`` without its stale channels and write down which ids went."""
+    flagged = checkpointed(ch.prune_stale_channels(table.read(), videos, as_of, days))
+    removed = new_run_dir(spark, "stale_channels")
+    flagged.where(F.col("stale")).select("channel_id").write.parquet(removed)
+    version = table.publish(flagged.where(~F.col("stale")).drop("stale"), sort_by=["channel_id"])
+    return PruneReport(version, removed)
+
+
 def stale_channel_prune(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Kept channels after removing stale ones, published as a new snapshot."""
     table = channel_snapshots(spark, data_dir)
-    flagged = ch.prune_stale_channels(table.read(), _read(spark, data_dir, "raw_videos"), as_of, days)
-    table.publish(flagged.where(~F.col("stale")).drop("stale"), sort_by=["channel_id"])
+    run_stale_prune(spark, table, _read(spark, data_dir, "raw_videos"), as_of, days)
     return table.read()
 
 

@@ -16,7 +16,7 @@ from vidmart.operators.loads import LOAD_ORDER, LoadReport, insert_if_new
 from vidmart.operators.models import DEFAULT_AS_OF
 from vidmart.operators.ranking import global_rank
 from vidmart.schemas import RAW_VIDEOS
-from vidmart.session import new_run_dir, use_utc
+from vidmart.session import checkpointed, new_run_dir, use_utc
 from vidmart.sinks.tables import AppendOnlyStore
 from vidmart.sources.pages import (
     detail_items, hits_of_pages, read_search_hits, read_video_details, search_page_bodies,
@@ -26,7 +26,7 @@ from vidmart.sources.tables import read_table, table_path
 
 def _pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, name, parse_heavy=name.endswith("_pages"))
+    return read_table(spark, data_dir, name)
 
 
 def video_store(spark: SparkSession, data_dir: str) -> AppendOnlyStore:
@@ -105,7 +105,7 @@ def video_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     are probed with the hits' distinct ids, so only the stored ``video_id``
     column is scanned.
     """
-    hits = ing.taken_hits(_pages(spark, data_dir, "search_pages")).checkpoint(eager=True)
+    hits = checkpointed(ing.taken_hits(_pages(spark, data_dir, "search_pages")))
     ids = hits.select("video_id").distinct()
     stored = (read_table(spark, data_dir, "raw_videos").select("video_id")
               .join(ids, "video_id", "left_semi").distinct().withColumn("_stored", F.lit(True)))
@@ -141,7 +141,7 @@ def search_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = raw.groupBy("run_id").agg(
         F.count_distinct("page_no").alias("pages"),
         F.count_if(F.col("body").isNull()).alias("failed_fetches"))
-    bodies = search_page_bodies(raw).checkpoint(eager=True)
+    bodies = checkpointed(search_page_bodies(raw))
     hits = hits_of_pages(bodies)
     run_videos = hits.groupBy("run_id", "video_id").agg(F.count(F.lit(1)).alias("_n"))
     stored = (read_table(spark, data_dir, "raw_videos").select("video_id")

@@ -165,7 +165,7 @@ SELECT video_id, topic_categories_raw, {FIRST_SEEN} AS topic_domains FROM h"""
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return m.stage_videos(read_table(spark, data_dir, "raw_videos", parse_heavy=True))
+    return m.stage_videos(read_table(spark, data_dir, "raw_videos"))
 
 
 def categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,13 +206,18 @@ def clean_videos_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_videos(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 2) -> DataFrame:
     """Clean videos of the last ``days`` days before ``as_of`` (no upper bound), read from
     the monthly table so that only the months that can hold the window are scanned."""
-    path = new_run_dir(spark, "clean_videos_monthly")
-    write_monthly_partitions(clean(spark, data_dir), path)
+    path = new_run_dir(spark, "recent_videos_monthly")
+    recent = clean(spark, data_dir).where(F.col("published_at") >= F.lit(window_start(as_of, days)))
+    write_monthly_partitions(recent, path)
     return recent_from_monthly(spark, path, clean(spark, data_dir).schema, as_of, days)
 
 
+def window_start(as_of, days: int) -> dt.datetime:
+    return (dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of) - dt.timedelta(days=days)
+
+
 def recent_from_monthly(spark: SparkSession, path: str, schema, as_of=DEFAULT_AS_OF, days: int = 2) -> DataFrame:
-    bound = (dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of) - dt.timedelta(days=days)
+    bound = window_start(as_of, days)
     table = read_monthly_partitions(spark, path, schema)
     pruned = table.where(F.col(MONTH_KEY) >= bound.year * 100 + bound.month)
     return m.recent_videos(pruned, as_of, days).drop(MONTH_KEY)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -72,6 +72,12 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder, with its lineage cut."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the work root for one run of a job."""
     return f"{work_root(spark)}/vidmart/{name}-{uuid.uuid4().hex[:12]}"

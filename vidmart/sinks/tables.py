@@ -94,6 +94,18 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return conform(self.spark.read.parquet(path), self.schema)
 
+    def version_at_start(self, run: str) -> DataFrame:
+        """The version that was current when the run of this name first asked, also after a restart."""
+        path = f"{self.root}/_starts/{run}"
+        begun = _read_manifest(self.spark, path, "path string")
+        if not begun:
+            self.spark.createDataFrame([(self.current_path(),)], "path string").coalesce(1).write.json(
+                path, ignoreNullFields=False)
+        start = begun[0]["path"] if begun else self.current_path()
+        if start is None:
+            return self.spark.createDataFrame([], self.schema)
+        return conform(self.spark.read.parquet(start), self.schema)
+
     def publish(self, df: DataFrame, sort_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and publish it; returns the new version."""
         version = self.current_version() + 1

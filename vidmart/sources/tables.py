@@ -17,31 +17,14 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session's cores.
-
-    A table held in a few large row groups is read by a few tasks, leaving the
-    per-row parsing (JSON, regexes, URLs) on one or two cores. Such a scan is
-    redistributed round-robin over the available cores; a large table already
-    splits into at least that many tasks and is left as it is. Filters and
-    column pruning still reach the scan below the redistribution.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, parse_heavy: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the project's Parquet tables from ``data_dir`` with its declared schema.
 
     The schema is declared rather than inferred; casts are no-ops when the files
     already carry the declared types, so filters and column pruning still reach
-    the Parquet scan. ``parse_heavy`` marks reads followed by costly per-row
-    parsing, which are spread over the cores when the scan alone would not be.
+    the Parquet scan.
     """
-    df = conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
-    return spread(df) if parse_heavy else df
+    return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
 
 
 def scan_table(spark: SparkSession, source: str, columns: list[str] | None = None) -> DataFrame:
@@ -55,8 +38,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, schema, partition
                     properties: dict | None = None) -> DataFrame:
     """Parallel scan of a table held in a relational database.
 
-    The read is split into ``num_partitions`` ranges of ``partition_column`` (a
-    numeric expression); rows outside the bounds fall into the first and last
+    The read is split into ``num_partitions`` ranges of ``partition_column`` (the
+    name of a numeric, date or timestamp column); rows outside the bounds fall into the first and last
     ranges, so no row is lost or read twice whatever the bounds. The result is
     conformed to the declared ``schema``.
     """

@@ -22,6 +22,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidmart.session import checkpointed
 from vidmart.operators import channels as ch
 from vidmart.plans.channels import publish_merge
 from vidmart.plans.ingest import run_daily_video_load
@@ -72,14 +73,16 @@ def run_channel_refresh_stream(spark: SparkSession, channel_landing: str, table:
     stream = (spark.readStream.schema(CHANNEL_PAGES)
               .options(**_trigger_limit(max_files_per_trigger)).parquet(channel_landing))
 
+    original = table.version_at_start(hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12])
+
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         items = ch.with_rejection_reason(ch.normalize_channels(read_channel_items(batch)))
-        items = items.checkpoint(eager=True)
+        items = checkpointed(items)
         (items.where(F.col("reason").isNotNull()).withColumn("epoch", F.lit(epoch_id))
               .write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id:08d}"))
         valid = items.where(F.col("reason").isNull())
         if valid.isEmpty():
             return
-        publish_merge(table, ch.item_winners(valid))
+        publish_merge(table, ch.item_winners(valid), original)
 
     _run(stream.writeStream.foreachBatch(refresh), checkpoint)
