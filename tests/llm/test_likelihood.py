@@ -35,7 +35,9 @@ def test_scores_add_up_over_words_however_they_are_joined(spark, common):
     texts = odd_texts() + ["unseen words only here"]
     held = {i for i in range(len(texts)) if i % 5 == 0 or i == len(texts) - 1}
     source = docs(spark, texts).withColumn("held_out", F.col("doc_id").isin(sorted(held)))
-    rows = document_likelihoods(source, tokenizer_file("piece_bpe_32k.model"), common=common).collect()
+    source = source.withColumn("lang", F.expr("element_at(array('x', 'y', null, 'z', 'y'), int(doc_id % 5) + 1)"))
+    rows = document_likelihoods(source, tokenizer_file("piece_bpe_32k.model"), language_col="lang", common=common,
+                                languages=2).collect()
     counts = Counter(w for i, t in enumerate(texts) if i not in held for w in [*words_of(t), b""])
     total, kinds = sum(counts.values()), len(counts)
     assert len(rows) == len(texts)
@@ -59,9 +61,8 @@ def test_held_out_prose_is_likelier_than_letter_by_letter(spark, sf001):
     assert score > sum(n * math.log10((letters[False][c] + 1) / total) for c, n in letters[True].items())
 
 
-@pytest.mark.xfail(reason="word counts give all unknown words one small probability each; the lattice must spell them")
 def test_held_out_prose_is_likelier_than_under_word_counts(spark, sf01):
     source = spark.read.parquet(f"{sf01}/documents.parquet").withColumn("held_out", F.col("doc_id") % 10 == 0)
-    found = document_likelihoods(source, tokenizer_file("piece_bpe_32k.model")).where("held_out")
+    found = document_likelihoods(source, tokenizer_file("piece_bpe_32k.model"), language_col="lang").where("held_out")
     score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
     assert score > base

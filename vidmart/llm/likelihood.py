@@ -1,9 +1,9 @@
 """Document probability from a lattice of subword pieces.
 
 An existing vocabulary's pieces span each word in many ways. Every piece has a
-score, its share of the pieces of all different training words, and a word's
-probability is the sum over all its segmentations, found by a forward recursion
-over log probabilities.
+score, its share of the pieces of all different training words of a language, and
+a word's probability is the sum over all its segmentations, found by a forward
+recursion over log probabilities.
 Pieces begin words but never cross into the next, so a document's probability is
 the product over its words and its end.
 
@@ -11,6 +11,10 @@ A word seen in training is also an entry of its own, with its share of the train
 tokens less an absolute discount. What the discount takes from all entries goes to
 the lattice, which spells words that training has not seen.
 
+Each frequent language has its own shares; all others, and texts without a language,
+share one set. A document's score is the probability of its text together with its
+language, which is never above that of the text alone.
+
 Word counts grow with the corpus and stay in Spark. Only words that make up at
 least one in ``COMMON`` tokens, of which there can be no more than that, are handed
 to all tasks; documents meet the scores of rarer words in a join without hot keys.
@@ -19,13 +23,13 @@ to all tasks; documents meet the scores of rarer words in a join without hot key
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
@@ -33,6 +37,8 @@ from sentencepiece import SentencePieceProcessor
 from vidmart.llm.common import stored, text_slices
 
 COMMON = 1_000_000
+#: Languages with word and piece shares of their own, the most frequent ones.
+LANGUAGES = 8
 #: Different words a task counts before it hands them on.
 COUNTED_WORDS = 200_000
 SMOOTHING = 0.1
@@ -63,132 +69,185 @@ class Lattice:
             shares[piece] += (counts.get(i, 0) + SMOOTHING) / total
         self.end = math.log(SMOOTHING / total)
         self.pieces = {piece: math.log(share) for piece, share in shares.items()}
-        self.longest = max(map(len, self.pieces))
+        #: Also the beginnings of pieces that are none themselves, with 0.
+        self.steps = {piece[:n]: 0.0 for piece in self.pieces for n in range(1, len(piece))} | self.pieces
 
     def word(self, word: bytes) -> float:
         """Natural log probability of a word, over all its segmentations."""
-        text, get, longest, exp = _BEGIN + word, self.pieces.get, self.longest, math.exp
-        forward = [0.0]
-        for end in range(1, len(text) + 1):
-            paths = [forward[begin] + score for begin in range(max(0, end - longest), end)
-                     if (score := get(text[begin:end])) is not None]
-            best = max(paths)
-            forward.append(best if len(paths) == 1 else best + math.log(sum([exp(p - best) for p in paths])))
-        return forward[-1]
+        text, get, exp = _BEGIN + word, self.steps.get, math.exp
+        size = len(text)
+        paths: list[list[float]] = [[] for _ in range(size + 1)]
+        paths[0].append(0.0)
+        for begin, own in enumerate(paths):
+            best = max(own)
+            forward = best if len(own) == 1 else best + math.log(sum([exp(p - best) for p in own]))
+            for end in range(begin + 1, size + 1):
+                score = get(text[begin:end])
+                if score is None:  # no longer piece begins like this
+                    break
+                if score:
+                    paths[end].append(forward + score)
+        return forward
 
 
 def _count_words(source: DataFrame) -> DataFrame:
-    """``word``, its count in training texts and in all; the empty word counts the texts' ends."""
+    """Per ``word``: its count in training texts, and by language in these and in all.
+
+    The empty word counts the texts' ends.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, learned = Counter(), Counter()
+        seen, learned = defaultdict(Counter), defaultdict(Counter)
 
-        def counted() -> pa.RecordBatch:
-            words = list(seen)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()), pa.array(map(learned.__getitem__, words), pa.int64()),
-                 pa.array(seen.values(), pa.int64())], names=["word", "train", "total"])
+        def counted() -> Iterator[pa.RecordBatch]:
+            for language, totals in seen.items():
+                words = list(totals)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words, pa.binary()), pa.array([language] * len(words), pa.int32()),
+                     pa.array(map(learned[language].__getitem__, words), pa.int64()),
+                     pa.array(totals.values(), pa.int64())], names=["word", "language", "train", "total"])
 
         for batch in text_slices(batches):
-            for text, held in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
+            for text, held, language in zip(*(batch.column(n).to_pylist() for n in ("text", "held_out", "language"))):
                 words = words_of(text) + [b""]
-                seen.update(words)
+                seen[language].update(words)
                 if not held:
-                    learned.update(words)
-            if len(seen) > COUNTED_WORDS:
-                yield counted()
+                    learned[language].update(words)
+            if sum(map(len, seen.values())) > COUNTED_WORDS:
+                yield from counted()
                 seen.clear()
                 learned.clear()
-        yield counted()
+        yield from counted()
 
-    counts = source.select("text", "held_out").mapInArrow(count, "word binary, train long, total long")
-    return counts.groupBy("word").agg(F.sum("train").alias("train"), F.sum("total").alias("total"))
+    counts = source.select("text", "held_out", "language").mapInArrow(
+        count, "word binary, language int, train long, total long")
+    # tasks hand on counts, not words, so that one shuffle by word serves both sums
+    by_language = counts.repartition("word").groupBy("word", "language").agg(
+        F.sum("train").alias("train"), F.sum("total").alias("total"))
+    return by_language.groupBy("word").agg(
+        F.sum("train").alias("corpus"), F.collect_list(F.struct("language", "train", "total")).alias("by_language"))
 
 
-def _piece_counts(words: DataFrame, model) -> dict[int, int]:
-    """How often each piece of the vocabulary occurs in the different words of the training texts."""
+def _lattices(words: DataFrame, model, languages: int) -> list[Lattice]:
+    """For each language, the lattice with the pieces' shares in its different training words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = SentencePieceProcessor(model_proto=model.value)
-        counts = np.zeros(pieces.get_piece_size(), np.int64)
+        size = pieces.get_piece_size()
+        counts = np.zeros(languages * size, np.int64)
         for batch in batches:
             found = pieces.encode([w.decode("utf-8", "replace") for w in batch.column("word").to_pylist()],
                                   num_threads=1)
-            counts += np.bincount(np.fromiter(chain.from_iterable(found), np.int64), minlength=counts.size)
+            first = np.repeat(batch.column("language").to_numpy().astype(np.int64) * size, list(map(len, found)))
+            counts += np.bincount(first + np.fromiter(chain.from_iterable(found), np.int64), minlength=counts.size)
         at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["piece", "n"])
-
-    known = words.where("train > 0 and word != X''").select("word")
-    counts = known.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return {r["piece"]: r["n"] for r in counts.collect()}  # a row for each piece of the vocabulary at most
-
-
-def _score_words(words: DataFrame, model, tokens: int, types: int, once: int, twice: int) -> DataFrame:
-    """``word``, ``total``, whether training ``known`` it, its ``base`` and its ``score`` (both log10)."""
-    lattice_counts = words.sparkSession.sparkContext.broadcast(_piece_counts(words, model))
-    discount = min(0.95, once / (once + 2 * twice)) if once else 0.5
-    new = math.log(discount * types / tokens) if tokens else 0.0
+        yield pa.RecordBatch.from_arrays([pa.array(at // size, pa.int32()), pa.array(at % size), pa.array(counts[at])],
+                                         names=["language", "piece", "n"])
+
+    known = words.where("train > 0 and word != X''").select("word", "language")
+    counts = known.mapInArrow(count, "language int, piece long, n long").groupBy("language", "piece").agg(
+        F.sum("n").alias("n")).toArrow()  # a row for each language and piece of the vocabulary at most
+    found: list[dict[int, int]] = [{} for _ in range(languages)]
+    for language, piece, n in zip(*(counts[c].to_pylist() for c in ("language", "piece", "n"))):
+        found[language][piece] = n
+    return [Lattice(model.value, own) for own in found]
+
+
+def _score_words(words: DataFrame, model, languages: int, tokens: int, types: int) -> DataFrame:
+    """Per ``language`` and ``word``: ``total``, whether training ``known`` it, ``base`` and ``score`` (both log10)."""
+    own_tokens, discount, new = np.ones(languages), np.full(languages, 0.5), np.zeros(languages)
+    for r in words.groupBy("language").agg(F.sum("train").alias("tokens"), *(
+            F.count(F.when(F.expr(f"train {which}"), 1)).alias(name) for name, which in (
+                ("types", "> 0"), ("once", "= 1"), ("twice", "= 2")))).where("tokens > 0").collect():
+        k = r["language"]
+        if r["once"]:
+            discount[k] = min(0.95, r["once"] / (r["once"] + 2 * r["twice"]))
+        own_tokens[k], new[k] = r["tokens"], math.log(discount[k] * r["types"] / r["tokens"])
+    lattices = words.sparkSession.sparkContext.broadcast(_lattices(words, model, languages))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model.value, lattice_counts.value)
         for batch in batches:
-            train = batch.column("train").to_numpy()
-            spelled = new + np.array([lattice.word(w) if w else lattice.end for w in batch.column("word").to_pylist()])
+            train, corpus, language = (batch.column(n).to_numpy() for n in ("train", "corpus", "language"))
+            spelled = new[language] + np.array([
+                lattices.value[k].word(w) if w else lattices.value[k].end
+                for k, w in zip(language.tolist(), batch.column("word").to_pylist())])
             with np.errstate(divide="ignore"):
-                entry = np.log(np.maximum(train - discount, 0) / max(tokens, 1))
-            base = np.log10((train + SMOOTHING) / (tokens + SMOOTHING * (types + 1)))
+                entry = np.log(np.maximum(train - discount[language], 0) / own_tokens[language])
+            base = np.log10((corpus + SMOOTHING) / (tokens + SMOOTHING * (types + 1)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("total"), pa.array((train > 0).astype(np.int64)), pa.array(base),
-                 pa.array(np.logaddexp(entry, spelled) / _LN10)], names=["word", "total", "known", "base", "score"])
+                [batch.column("language"), batch.column("word"), batch.column("total"),
+                 pa.array((corpus > 0).astype(np.int64)), pa.array(base),
+                 pa.array(np.logaddexp(entry, spelled) / _LN10)],
+                names=["language", "word", "total", "known", "base", "score"])
+
+    return words.mapInArrow(score, "language int, word binary, total long, known long, base double, score double")
+
 
-    return words.mapInArrow(score, "word binary, total long, known long, base double, score double")
+def _numbered_languages(docs: DataFrame, language: Column, held_out: Column, most: int) -> tuple[Column, np.ndarray]:
+    """A number for each document's language, and the log10 share of each number in the training documents."""
+    counts = docs.where(~held_out).groupBy(language.alias("language")).agg(F.count("*").alias("n"))
+    everyone = counts.agg(F.sum("n")).first()[0] or 0
+    own = counts.where("language is not null").orderBy(F.desc("n"), "language").limit(most).collect()
+    number = F.coalesce(F.array_position(F.array(*(F.lit(r["language"]) for r in own)), language) - 1, F.lit(-1)) \
+        if own else F.lit(-1)
+    sizes = np.array([*(r["n"] for r in own), everyone - sum(r["n"] for r in own)])
+    return F.when(number < 0, len(own)).otherwise(number).cast("int"), np.log10((sizes + 1) / (everyone + sizes.size))
 
 
 def document_likelihoods(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
-                         held_out_col: str = "held_out", common: int = COMMON) -> DataFrame:
+                         held_out_col: str = "held_out", language_col: str | None = None,
+                         common: int = COMMON, languages: int = LANGUAGES) -> DataFrame:
     """Per row, the log10 probability of its text: ``base_score`` by word counts, ``score`` by the lattice.
 
     Texts whose ``held_out_col`` is true are scored but not learned from (null:
     learned from). ``n_tokens`` counts words and one end, ``n_known`` those seen
     in training, ``train_tokens`` all training tokens. A null or empty text is
-    its end alone. Repeated rows come back repeated; other columns are not read.
+    its end alone. With ``language_col``, the ``languages`` most frequent ones in
+    training are learned apart; other and null languages are learned together.
+    Repeated rows come back repeated; other columns are not read.
     """
     spark = docs.sparkSession
     with open(vocabulary_path, "rb") as f:
         model = spark.sparkContext.broadcast(f.read())
-    source = docs.select(F.col(id_col), F.col(text_col).alias("text"),
-                         F.coalesce(F.col(held_out_col), F.lit(False)).alias("held_out"))
-    words = stored(_count_words(source), "word-counts")
-    sums = words.agg(F.sum("train").alias("tokens"), F.sum("total").alias("all"),
-                     *(F.count(F.when(F.expr(f"train {which}"), 1)).alias(name) for name, which in (
-                         ("types", "> 0"), ("once", "= 1"), ("twice", "= 2")))).first()
+    held_out = F.coalesce(F.col(held_out_col), F.lit(False))
+    language = F.col(language_col).cast("string") if language_col else F.lit(None).cast("string")
+    number, prior = _numbered_languages(docs, language, held_out, languages)
+    source = docs.select(F.col(id_col), F.col(text_col).alias("text"), held_out.alias("held_out"),
+                         number.alias("language"))
+    counts = stored(_count_words(source), "word-counts")
+    sums = counts.agg(F.sum("corpus").alias("tokens"), F.count(F.when(F.col("corpus") > 0, 1)).alias("types"),
+                      F.sum(F.aggregate("by_language.total", F.lit(0).cast("long"), lambda a, b: a + b)).alias("all")
+                      ).first()
     tokens, all_tokens = sums["tokens"] or 0, sums["all"] or 0
-    scores = stored(_score_words(words, model, tokens, sums["types"], sums["once"], sums["twice"]), "word-scores")
-    often = scores.where(F.col("total") * common >= all_tokens).select("word", "known", "base", "score").toArrow()
-    table = spark.sparkContext.broadcast((often["word"].to_pylist(), *(
+    words = counts.select("word", "corpus", F.inline("by_language"))
+    scores = stored(_score_words(words, model, prior.size, tokens, sums["types"]), "word-scores")
+    often = scores.where(F.col("total") * common >= all_tokens).drop("total").toArrow()
+    places: list[dict[bytes, int]] = [{} for _ in range(prior.size)]
+    for i, (k, word) in enumerate(zip(often["language"].to_pylist(), often["word"].to_pylist())):
+        places[k][word] = i
+    table = spark.sparkContext.broadcast((places, *(
         np.append(often[n].to_numpy(), 0) for n in ("known", "base", "score"))))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, known, base, score = table.value
-        get = {w: i for i, w in enumerate(names)}.get
+        places, known, base, score = table.value
         rare_type = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
         for batch in text_slices(batches):
             rows = []
-            for text in batch.column("text").to_pylist():
+            for text, language in zip(batch.column("text").to_pylist(), batch.column("language").to_pylist()):
                 words = words_of(text) + [b""]
-                at = np.fromiter(map(get, words, repeat(-1)), np.int64, len(words))
+                at = np.fromiter(map(places[language].get, words, repeat(-1)), np.int64, len(words))
                 rare = Counter([words[i] for i in np.flatnonzero(at < 0).tolist()])
-                rows.append((len(words), int(known[at].sum()), float(base[at].sum()), float(score[at].sum()),
-                             [{"word": w, "n": n} for w, n in rare.items()]))
+                rows.append((len(words), int(known[at].sum()), float(base[at].sum()),
+                             float(score[at].sum() + prior[language]), [{"word": w, "n": n} for w, n in rare.items()]))
             n, k, b, s, rare = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column("held_out"), pa.array(n, pa.int64()), pa.array(k, pa.int64()),
-                 pa.array(b, pa.float64()), pa.array(s, pa.float64()), pa.array(rare, rare_type)],
-                names=schema.names)
+                [batch.column(0), batch.column("held_out"), batch.column("language"), pa.array(n, pa.int64()),
+                 pa.array(k, pa.int64()), pa.array(b, pa.float64()), pa.array(s, pa.float64()),
+                 pa.array(rare, rare_type)], names=schema.names)
 
     schema = T.StructType([source.schema[0], T.StructField("held_out", T.BooleanType()),
-                           *T.StructType.fromDDL("n_tokens long, known long, base double, score double, "
+                           *T.StructType.fromDDL("language int, n_tokens long, known long, base double, score double, "
                                                  "rare array<struct<word: binary, n: bigint>>").fields])
     texts = stored(source.mapInArrow(add_up, schema).withColumn("row", F.monotonically_increasing_id()), "texts")
-    rare = texts.select("row", F.inline("rare")).join(scores.select("word", "known", "base", "score"), "word")
+    rare = texts.select("row", "language", F.inline("rare")).join(scores.drop("total"), ["word", "language"])
     rare = rare.groupBy("row").agg(*(F.sum(F.col("n") * F.col(c)).alias(f"rare_{c}") for c in ("known", "base", "score")))
 
     def both(name: str):

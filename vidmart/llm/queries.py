@@ -78,4 +78,5 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 10 == 0
-    return likelihood.document_likelihoods(docs.withColumn("held_out", held_out), tokenizer_file("piece_bpe_32k.model"))
+    return likelihood.document_likelihoods(docs.withColumn("held_out", held_out), tokenizer_file("piece_bpe_32k.model"),
+                                           language_col="lang")
