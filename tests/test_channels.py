@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from vidmart.operators import channels as ch
 from vidmart.sources.tables import read_table
-from vidmart.plans.channels import publish_merge, run_channel_upsert, run_stale_prune
+from vidmart.plans.channels import (
+    channel_refresh_report, channel_snapshots, publish_merge, run_channel_upsert, run_stale_prune, run_weekly_refresh,
+)
 from vidmart.schemas import CHANNEL_BATCH, CHANNEL_PAGES, RAW_CHANNELS
 from vidmart.session import new_run_dir
 from vidmart.sinks.tables import SnapshotTable
@@ -133,3 +135,10 @@ def test_channel_stats_empty(spark):
     r = ch.channel_stats(spark.createDataFrame([], RAW_CHANNELS)).first()
     assert (r.total_channels, r.unique_countries, r.channels_without_name, r.last_updated, r.avg_subscribers) == (
         0, 0, 0, None, 0.0)
+
+
+def test_weekly_refresh_reports_its_runs(spark, sf001):
+    report = run_weekly_refresh(spark, read_table(spark, sf001, "channel_pages"), channel_snapshots(spark, sf001))
+    runs, expected = spark.read.parquet(report.runs), channel_refresh_report(spark, sf001)
+    assert sorted(runs.collect()) == sorted(expected.collect())
+    assert runs.agg(F.sum("processed")).first()[0] >= report.inserted + report.updated > 0

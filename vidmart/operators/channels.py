@@ -147,7 +147,8 @@ def refresh_report(channel_pages: DataFrame, valid_items: DataFrame, stored: Dat
                .withColumn("prev", F.greatest(F.col("stored_ts"), F.max("load_ts").over(seq)))
                .withColumn("hit", F.col("prev").isNull() | (F.col("load_ts") > F.col("prev"))))
     processed = applied.where("hit").groupBy("run_id").agg(F.count_distinct("channel_id").alias("processed"))
-    batches = latest_fetch(channel_pages, ["run_id", "batch_no"], non_null_body=False)
+    batches = latest_fetch(channel_pages.select("run_id", "batch_no", "fetched_at", "requested_ids"),
+                           ["run_id", "batch_no"], non_null_body=False)
     requested = batches.groupBy("run_id").agg(F.sum(requested_count(F.col("requested_ids"))).alias("requested"))
     out = requested.join(processed, "run_id", "left").select(
         "run_id", F.coalesce("requested", F.lit(0).cast("long")).alias("requested"),

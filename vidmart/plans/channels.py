@@ -45,6 +45,7 @@ class MergeReport:
     updated: int
     unchanged: int
     rejects: str | None = None  # folder with the rejected rows and their reasons
+    runs: str | None = None  # folder with requested, processed and success rate of each refresh run
 
 
 def publish_merge(table: SnapshotTable, winners: DataFrame, original: DataFrame | None = None) -> MergeReport:
@@ -81,12 +82,17 @@ def channel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_weekly_refresh(spark: SparkSession, channel_pages: DataFrame, table: SnapshotTable,
                        quarantine: str | None = None) -> MergeReport:
-    """The weekly refresh: items -> normalize -> validate -> newest per id -> merge -> publish."""
+    """The weekly refresh: items -> normalize -> validate -> newest per id -> merge -> publish.
+
+    The report names the folder with each run's requested and processed channels.
+    """
     items = ch.with_rejection_reason(ch.normalize_channels(read_channel_items(channel_pages)))
     if quarantine:
         items.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
     valid = items.where(F.col("reason").isNull())
-    return publish_merge(table, ch.item_winners(valid))
+    runs = new_run_dir(spark, "channel_refresh_runs")
+    ch.refresh_report(channel_pages, valid, table.read()).write.parquet(runs)
+    return replace(publish_merge(table, ch.item_winners(valid)), rejects=quarantine, runs=runs)
 
 
 def weekly_channel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

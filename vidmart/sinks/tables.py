@@ -77,7 +77,7 @@ class SnapshotTable:
 
     def _head(self):
         if self._latest is None:
-            rows = _read_manifest(self.spark, self.manifest, _manifest_schema())
+            rows = read_manifest(self.spark, self.manifest, _manifest_schema())
             best = max(rows, key=lambda r: r["version"]) if rows else None
             self._latest = (best["version"], best["path"]) if best else (0, self.base)
         return self._latest
@@ -97,7 +97,7 @@ class SnapshotTable:
     def version_at_start(self, run: str) -> DataFrame:
         """The version that was current when the run of this name first asked, also after a restart."""
         path = f"{self.root}/_starts/{run}"
-        begun = _read_manifest(self.spark, path, "path string")
+        begun = read_manifest(self.spark, path, "path string")
         if not begun:
             self.spark.createDataFrame([(self.current_path(),)], "path string").coalesce(1).write.json(
                 path, ignoreNullFields=False)
@@ -122,7 +122,7 @@ class SnapshotTable:
         return version
 
 
-def _read_manifest(spark: SparkSession, path: str, schema: str) -> list:
+def read_manifest(spark: SparkSession, path: str, schema: str) -> list:
     """All manifest rows (one per published version or part: a handful per load)."""
     try:
         return spark.read.schema(schema).json(path).collect()
@@ -151,7 +151,7 @@ class AppendOnlyStore:
     def _parts(self) -> list:
         if self._part_rows is None:
             self._part_rows = [(r["load_id"], r["path"], r["rows"])
-                               for r in _read_manifest(self.spark, self.manifest, _PART_SCHEMA)]
+                               for r in read_manifest(self.spark, self.manifest, _PART_SCHEMA)]
         return self._part_rows
 
     def paths(self) -> list[str]:
