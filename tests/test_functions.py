@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vidmart.functions import durations as d
-from vidmart.functions.metrics import engagement_rate, popularity_tier, safe_ratio
+from vidmart.functions.metrics import engagement_rate, popularity_tier, safe_ratio, subtitle_flag
 from vidmart.functions.text import is_valid_channel_id, matched_terms, strip_unicode, title_is_clean
 from vidmart.functions.topics import with_topic_columns
 
@@ -42,8 +42,9 @@ def test_duration_formats(spark):
 
 def test_unknown_mode_keeps_seconds(spark):
     df = spark.createDataFrame([(42,)], "s long")
-    assert d.with_formatted_duration(df, "s", "no_such_mode", "out").first().out == 42
-    assert d.with_parsed_duration(spark.createDataFrame([("PT1M",)], "r string"), "r", "human", "o").first().o == "1:00"
+    assert df.select(d.formatted_duration(F.col("s"), "no_such_mode").alias("out")).first().out == 42
+    parsed = spark.createDataFrame([("PT1M",)], "r string").select(d.duration_seconds(F.col("r")).alias("s"))
+    assert parsed.select(d.formatted_duration(F.col("s"), "human").alias("out")).first().out == "1:00"
 
 
 def test_popularity_tiers(spark):
@@ -97,34 +98,29 @@ def test_topic_columns(spark):
     assert got[4][0] == ["", "C.Example.org"]
 
 
-def test_column_wrappers(spark):
-    from vidmart.functions.categories import with_category_flags, with_group_priority, with_name_features, with_short_name
-    from vidmart.functions.json import with_json_columns
-    from vidmart.functions.metrics import with_engagement_rate, with_subtitle_flag
-    from vidmart.functions.topics import with_topic_array, with_topic_domains
+def test_category_attributes(spark):
+    from vidmart.operators.models import category_dim
     seed = spark.createDataFrame([(10, "Sci-Fi/Fantasy", "Entertainment", "TRUE", 1)],
                                  "category_id int, category_name string, category_group string, is_active string, priority int")
-    r = with_name_features(with_short_name(with_group_priority(with_category_flags(seed)))).first()
+    r = category_dim(seed).first()
     assert (r.is_active_flag, r.is_mainstream_flag, r.is_top_category_flag, r.group_priority, r.short_name,
             r.primary_topic, r.is_short_name) == (1, 1, 1, 1, "Music", "Sci-Fi", 1)
-    v = spark.createDataFrame([(None, 0, 5, '["https://a.example/x"]')],
-                              "has_caption boolean, total_views long, total_likes long, topic_categories string")
-    r = with_topic_domains(with_engagement_rate(with_subtitle_flag(v))).first()
-    assert (r.has_subtitles, r.engagement_rate_percent, r.topic_domains) == (0, None, ["a.example"])
-    assert with_topic_array(v).first().topic_categories_raw == ['"https://a.example/x"']
-    j = spark.createDataFrame([(["u1"], None)], "topic_categories array<string>, raw_payload struct<a:int>")
-    r = with_json_columns(j).first()
-    assert (r.topic_categories, r.raw_payload) == ('["u1"]', None)
-
-
-def test_split_and_sum_by_key(spark):
-    from vidmart.operators.channels import split_valid_channels
-    from vidmart.operators.rollups import sum_by_key
+
+
+def test_subtitle_flag_of_missing_caption(spark):
+    df = spark.createDataFrame([(None,), (True,), (False,)], "c boolean")
+    assert [r.f for r in df.select(subtitle_flag(F.col("c")).alias("f")).collect()] == [0, 1, 0]
+
+
+def test_rejection_reasons(spark):
+    from vidmart.operators.channels import with_rejection_reason
     rows = spark.createDataFrame([("UCa", "a", 1, 1, 1), ("bad", "b", 1, 1, 1), ("UCc", "", 1, 1, 1)],
                                  "channel_id string, channel_name string, view_count long, subscriber_count long, video_count long")
-    valid, rejected = split_valid_channels(rows)
-    assert [r.channel_id for r in valid.collect()] == ["UCa"]
-    assert sorted(r.reason for r in rejected.collect()) == ["bad_id", "empty_name"]
+    assert [r.reason for r in with_rejection_reason(rows).collect()] == [None, "bad_id", "empty_name"]
+
+
+def test_sum_by_key(spark):
+    from vidmart.operators.rollups import sum_by_key
     mart = spark.createDataFrame([("k", 1, 100, 10, 1, 60.0, 0), ("k", 1, 100, 10, 1, 120.0, 1)],
                                  "key string, n long, total_views long, total_likes long, total_comments long, "
                                  "avg_duration_seconds double, videos_with_subtitles long")

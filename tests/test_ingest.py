@@ -3,16 +3,18 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import detail_item, search_body, search_item
 from vidmart.operators import ingest as ing
 from vidmart.operators.loads import BROADCAST_ID_LIMIT, insert_if_new, unseen_rows
+from vidmart.plans import ingest as plans
 from vidmart.plans.ingest import run_daily_video_load
 from vidmart.schemas import DETAIL_PAGES, RAW_VIDEOS, SEARCH_PAGES, VIDEO_BATCH
 from vidmart.session import new_run_dir
 from vidmart.sinks.tables import AppendOnlyStore
-from vidmart.sources.pages import read_search_hits, search_page_bodies
+from vidmart.sources.pages import read_search_hits
 
 START = dt.datetime(2026, 5, 31, 3, 0)
 
@@ -41,7 +43,7 @@ def test_caps_and_stop_rules(spark):
     rows += [page("search_2026-05-31_d", 1, items, token=None), page("search_2026-05-31_d", 2, items)]
     rows += [("search_2026-05-31_e", 1, START, None), page("search_2026-05-31_e", 1, items, minutes=5),
              page("search_2026-05-31_e", 1, items, minutes=5)]                       # retried and duplicated page
-    capped = ing.cap_search_pages(search_page_bodies(spark.createDataFrame(rows, SEARCH_PAGES)))
+    capped = ing.cap_search_pages(ing.landed_page_sizes(spark.createDataFrame(rows, SEARCH_PAGES)))
     per_run = {r.run_id[-1]: r for r in capped.groupBy("run_id").agg(
         F.max("page_no").alias("last"), F.count(F.lit(1)).alias("n"), F.max("hits_before").alias("hb")).collect()}
     assert (per_run["a"].n, per_run["a"].hb) == (40, 1950)
@@ -110,6 +112,51 @@ def test_daily_load_first_write_wins_and_replay_adds_nothing(spark):
     assert again.added == 0 and store.read().count() == 2
 
 
+def test_bad_counter_fails_the_load_or_is_returned(spark):
+    # made-up responses: v1 has a bad counter in one of two copies, v2 in its only one
+    search, details = _pages(spark)
+    bad = spark.createDataFrame([("search_2026-05-31_a", 2, START, "v1", json.dumps({"items": [
+        detail_item("v1", views="1.2K")]})), ("search_2026-05-30_b", 1, START, "v2", json.dumps({"items": [
+            detail_item("v2", likes="many")]}))], DETAIL_PAGES)
+    details = details.unionByName(bad)
+    store = AppendOnlyStore(spark, new_run_dir(spark, "test_store"), RAW_VIDEOS)
+    with pytest.raises(Exception, match="non-integer"):
+        run_daily_video_load(search, details, store)
+    assert store.read().count() == 0
+    rejects = new_run_dir(spark, "test_rejects")
+    assert run_daily_video_load(search, details, store, rejects=rejects).added == 2
+    stored = {r.video_id: r for r in store.read().collect()}
+    assert stored["v1"].view_count == 99 and stored["v2"].title != "other"  # run b's copy waits
+    assert sorted(r.video_id for r in spark.read.parquet(rejects).collect()) == ["v1", "v2"]
+
+
+def test_details_and_their_history(spark, tmp_path):
+    _, details = _pages(spark)
+    later = [("search_2026-06-01_c", 1, START + dt.timedelta(days=1), "v1", json.dumps({"items": [detail_item("v1", views="150")]}))]
+    details.unionByName(spark.createDataFrame(later, DETAIL_PAGES)).write.parquet(f"{tmp_path}/detail_pages.parquet")
+    found = {r.video_id: r for r in plans.video_details(spark, str(tmp_path)).collect()}
+    assert (found["v1"].view_count, found["v1"].run_id, found["v2"].like_count) == (150, "search_2026-06-01_c", None)
+    history = [(r.video_id, r.view_count, r.views_gained) for r in plans.video_stat_history(spark, str(tmp_path)).collect()]
+    assert sorted(history, key=str) == [("v1", 150, 51), ("v1", 99, None), ("v2", 10, None)]
+
+
+def test_detail_requests_follow_hit_order(spark, tmp_path):
+    rows = [page("search_2026-05-31_a", n, [search_item(f"v{n}-{i:02d}") for i in range(30)]) for n in (1, 2)]
+    spark.createDataFrame(rows, SEARCH_PAGES).write.parquet(f"{tmp_path}/search_pages.parquet")
+    got = plans.detail_request_batches(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.seq, r.batch_no) for r in got] == [(i + 1, 1 + i // 50) for i in range(60)]
+    assert got[0].requested_ids.split(",") == [r.video_id for r in got[:50]]
+    assert got[50].requested_ids.split(",") == [f"v2-{i:02d}" for i in range(20, 30)]
+
+
+def test_replayed_load_is_not_computed(spark):
+    store = AppendOnlyStore(spark, new_run_dir(spark, "test_store"), RAW_VIDEOS)
+    search, details = _pages(spark)
+    assert run_daily_video_load(search, details, store, load_id="day").added == 2
+    broken = search.withColumn("body", F.raise_error(F.lit("read again")).cast("string"))
+    assert run_daily_video_load(broken, details, store, load_id="day").added == 0
+
+
 def test_insert_if_new_keeps_stored_rows(spark):
     store = AppendOnlyStore(spark, new_run_dir(spark, "test_store"), RAW_VIDEOS)
     base = spark.createDataFrame([(START, "v1", "c", START, "t", 1, 1, "{}", 0, 0, 0, "PT1S", False, "[]", "10")], RAW_VIDEOS)

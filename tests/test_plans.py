@@ -1,9 +1,11 @@
 """Physical plans have the intended shape: broadcast lookups, partition pruning,
 partial top-k before the shuffle, and no Python evaluation."""
 
+import re
+
 import pytest
 
-from vidmart.plans import models as pm, reports as pr
+from vidmart.plans import channels, checks, ingest, models as pm, reports as pr
 from vidmart.session import new_run_dir
 from vidmart.sinks.tables import write_monthly_partitions
 
@@ -44,3 +46,20 @@ def test_filters_reach_the_scan(spark, sf01):
 def test_no_python_evaluation(spark, sf01, name):
     text = plan(getattr(pm, name)(spark, sf01))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def shuffled(df) -> str:
+    """What the plan's exchanges read."""
+    return " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(df)))
+
+
+def test_page_bodies_are_not_shuffled_to_count_them(spark, sf01):
+    for job in (ingest.capped_search_pages, channels.channel_refresh_report):
+        moved = shuffled(job(spark, sf01))
+        assert "run_id" in moved and "body" not in moved and "item" not in moved
+
+
+def test_videos_are_scanned_once(spark, sf01):
+    # the scan is behind a checkpoint that every check reads
+    for job in (checks.model_tests, checks.not_null_checks, pr.top_channels_by_views):
+        assert "raw_videos" not in plan(job(spark, sf01))

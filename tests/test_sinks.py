@@ -7,7 +7,6 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from vidmart.functions.calendar import with_calendar_keys
 from vidmart.plans import models as pm
 from vidmart.schemas import RAW_CHANNELS
 from vidmart.session import new_run_dir
@@ -29,7 +28,6 @@ def test_raw_tables_with_counter_defaults(spark):
     assert (v.dislike_count, v.favorite_count, v.like_count) == (0, 0, None)
 
 
-
 def test_snapshot_versions(spark):
     t = SnapshotTable(spark, new_run_dir(spark, "test_snap"), RAW_CHANNELS)
     assert t.read().count() == 0 and t.current_version() == 0
@@ -51,5 +49,5 @@ def test_monthly_files_hold_one_sorted_month(spark, sf01):
         assert keys == sorted(keys)
     back = spark.read.parquet(path)
     assert back.count() == pm.clean(spark, sf01).count()
-    keyed = with_calendar_keys(back.withColumnRenamed("month_key", "stored_key"))
-    assert keyed.where(F.col("month_key") != F.col("stored_key")).count() == 0
+    month = F.date_format("published_at", "yyyyMM").cast("int")
+    assert back.where(F.col("month_key") != month).count() == 0

@@ -53,10 +53,6 @@ def duration_seconds(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(0).cast("long")).otherwise(total)
 
 
-def with_duration_seconds(df: DataFrame, col: str = "duration_raw",
-                          out: str = "duration_seconds") -> DataFrame:
-    return df.withColumn(out, duration_seconds(F.col(col)))
-
 
 def _round_half_even(x: Column, digits: int) -> Column:
     scale = float(10 ** digits)
@@ -112,15 +108,6 @@ def formatted_duration(s: Column, mode: str = "seconds") -> Column:
     }.get(mode, lambda x: x)(s)
 
 
-def with_formatted_duration(df: DataFrame, col: str, mode: str = "seconds",
-                            out: str | None = None) -> DataFrame:
-    return df.withColumn(out or f"{col}_{mode}", formatted_duration(F.col(col), mode))
-
-
-def with_parsed_duration(df: DataFrame, col: str, mode: str = "seconds",
-                         out: str | None = None) -> DataFrame:
-    """Parse a duration text and render it in one mode."""
-    return df.withColumn(out or f"{col}_{mode}", formatted_duration(duration_seconds(F.col(col)), mode))
 
 
 def with_all_formats(df: DataFrame, col: str = "duration_seconds") -> DataFrame:

@@ -42,13 +42,3 @@ def with_topic_columns(df: DataFrame, topic_source: str = "topic_categories") ->
     return (out.withColumn("topic_categories_raw", raw_elements(F.col(tmp)))
                .withColumn("topic_domains", element_hosts(F.col(tmp)))
                .drop(tmp))
-
-
-def with_topic_array(df: DataFrame, topic_source: str = "topic_categories") -> DataFrame:
-    """Only topic_categories_raw: the array's elements as JSON text, [] when absent."""
-    return with_topic_columns(df, topic_source).drop("topic_domains")
-
-
-def with_topic_domains(df: DataFrame, topic_source: str = "topic_categories") -> DataFrame:
-    """Only topic_domains: distinct URL hosts in first-seen order, '' for an unparsable URL."""
-    return with_topic_columns(df, topic_source).drop("topic_categories_raw")

@@ -226,10 +226,3 @@ def constraint_violations(batch: DataFrame) -> DataFrame:
         F.when(F.col("load_ts").isNull(), F.lit("null_load_ts")),
     )
     return batch.select(F.explode(F.filter(rules, lambda x: x.isNotNull())).alias("rule"), "channel_id", "load_ts")
-
-
-def split_valid_channels(normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that go on to the upsert, and the rejected rows with their reason."""
-    checked = with_rejection_reason(normalized)
-    return (checked.where(F.col("reason").isNull()).drop("reason"),
-            checked.where(F.col("reason").isNotNull()))

@@ -1,12 +1,12 @@
 """Insert-if-new into the stored video table.
 
-Stored rows never change. A load first reduces its candidates to one row per
-video id (the first copy wins), materializes them once, and then finds the ids
-that are already stored by probing the stored table with the candidates' ids:
-only the ``video_id`` column of the stored table is scanned, and it is never
-shuffled while the candidate ids fit a broadcast. The size of that broadcast is
-the counted number of candidates, checked against ``BROADCAST_ID_LIMIT``;
-beyond it both sides are shuffled on the id instead.
+Stored rows never change. A load writes its rows once, finds which of their ids
+are already stored, and drops those rows before it shuffles what is left to keep
+the first copy of each new video. The stored table is probed with the load's
+distinct ids: only its ``video_id`` column is scanned, and it is never shuffled
+while these ids fit a broadcast. The size of that broadcast is their counted
+number, checked against ``BROADCAST_ID_LIMIT``; beyond it both sides are shuffled
+on the id instead.
 """
 
 from __future__ import annotations
@@ -33,22 +33,27 @@ class LoadReport:
     added: int
 
 
-def unseen_rows(candidates: DataFrame, stored: DataFrame, n_candidates: int) -> DataFrame:
-    """Candidates whose video id is not stored yet (semi-join reduction, then anti-join)."""
-    ids = candidates.select("video_id")
-    small = n_candidates <= BROADCAST_ID_LIMIT
+def unseen_rows(candidates: DataFrame, stored: DataFrame, n_ids: int) -> DataFrame:
+    """Candidates whose video id is not stored yet; they have ``n_ids`` distinct ids."""
+    ids = candidates.select("video_id").distinct()
+    small = n_ids <= BROADCAST_ID_LIMIT
     already = (stored.select("video_id").join(F.broadcast(ids) if small else ids, "video_id", "left_semi")
                .distinct())
-    # distinct ids drawn from the candidates: at most n_candidates rows
+    # distinct ids drawn from the candidates: at most n_ids rows
     return candidates.join(F.broadcast(already) if small else already, "video_id", "left_anti")
 
 
 def insert_if_new(store: AppendOnlyStore, rows: DataFrame, order: list[str] | None = None,
                   load_id: str | None = None) -> LoadReport:
-    """Append the first copy of every video id in ``rows`` that the store lacks."""
-    firsts = checkpointed(first_copy_per_video(rows, order or LOAD_ORDER))
-    n = firsts.count()
+    """Append the first copy of every video id in ``rows`` that the store lacks.
+
+    A load id that the store already has adds nothing, and ``rows`` are not computed.
+    """
+    if load_id and store.has_load(load_id):
+        return LoadReport(0, 0)
+    rows = checkpointed(rows)
+    n = rows.select("video_id").distinct().count()
     if n == 0:
         return LoadReport(0, 0)
-    added = store.append(unseen_rows(firsts, store.read(), n), load_id)
-    return LoadReport(n, added)
+    new = unseen_rows(rows, store.read(), n)
+    return LoadReport(n, store.append(first_copy_per_video(new, order or LOAD_ORDER), load_id))

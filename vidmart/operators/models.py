@@ -56,18 +56,22 @@ def clean_rules(staged: DataFrame) -> DataFrame:
     return staged.withColumn("clean_title", trimmed).withColumn("reject_reason", reason)
 
 
-def clean_filter(staged: DataFrame):
-    """The clean model's row filter as one predicate (pushed to the scan where it can be)."""
-    trimmed = F.trim(F.col("title"))
-    return (F.col("video_id").isNotNull() & F.col("channel_id").isNotNull()
-            & F.col("published_at").isNotNull() & (F.col("view_count") >= 0)
-            & title_is_clean(trimmed))
+
+def filter_valid_videos(staged: DataFrame) -> DataFrame:
+    """Rows with a video id, channel id and publish time and a view count of at least 0."""
+    return staged.where(F.col("video_id").isNotNull() & F.col("channel_id").isNotNull()
+                        & F.col("published_at").isNotNull() & (F.col("view_count") >= 0))
+
+
+def filter_title_charset(staged: DataFrame) -> DataFrame:
+    """Rows whose space-trimmed title is non-empty and uses only the permitted characters."""
+    return staged.where(title_is_clean(F.trim(F.col("title"))))
 
 
 def clean_videos(staged: DataFrame, topic_source: str = "topic_categories") -> DataFrame:
     """Valid rows with a permitted title charset, parsed durations, ratios,
     subtitle flag and topic arrays. One row per clean stored video."""
-    kept = staged.where(clean_filter(staged))
+    kept = filter_title_charset(filter_valid_videos(staged))
     enriched = with_topic_columns(kept, topic_source)
     return enriched.select(
         "video_id", "channel_id", "published_at",
@@ -188,14 +192,3 @@ def viral_videos(with_category: DataFrame, as_of: dt.datetime | str = DEFAULT_AS
         F.col("dislike_ratio").alias("dislike_ratio_day_1"),
         popularity_tier(F.col("like_count")).alias("popularity_tier_day_1"),
     )
-
-
-def filter_valid_videos(staged: DataFrame) -> DataFrame:
-    """Rows with a video id, channel id and publish time and a view count of at least 0."""
-    return staged.where(F.col("video_id").isNotNull() & F.col("channel_id").isNotNull()
-                        & F.col("published_at").isNotNull() & (F.col("view_count") >= 0))
-
-
-def filter_title_charset(staged: DataFrame) -> DataFrame:
-    """Rows whose space-trimmed title is non-empty and uses only the permitted characters."""
-    return staged.where(title_is_clean(F.trim(F.col("title"))))

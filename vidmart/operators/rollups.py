@@ -25,7 +25,9 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
-def _rollup(mart: DataFrame, keys: list[str], count_col: str, rate_col: str) -> DataFrame:
+def sum_by_key(mart: DataFrame, keys: list[str], count_col: str, rate_col: str) -> DataFrame:
+    """Collapse rows sharing ``keys``: sums added, the mean duration weighted by
+    ``count_col`` and the engagement rate recomputed (totals are preserved)."""
     n = F.col(count_col)
     out = mart.groupBy(*keys).agg(
         F.sum(n).alias(count_col),
@@ -40,15 +42,9 @@ def _rollup(mart: DataFrame, keys: list[str], count_col: str, rate_col: str) ->
 
 def channel_daily_rollup(channel_daily: DataFrame) -> DataFrame:
     """One row per (channel_id, published_date), titles merged."""
-    return _rollup(channel_daily, ["channel_id", "published_date"], "videos_count", "engagement_rate_percentage")
+    return sum_by_key(channel_daily, ["channel_id", "published_date"], "videos_count", "engagement_rate_percentage")
 
 
 def category_daily_rollup(category_daily: DataFrame) -> DataFrame:
     """One row per (category_name, published_date), groups merged."""
-    return _rollup(category_daily, ["category_name", "published_date"], "video_count", "engagement_rate_percent")
-
-
-def sum_by_key(mart: DataFrame, keys: list[str], count_col: str, rate_col: str) -> DataFrame:
-    """Collapse rows sharing ``keys``: sums added, the mean duration weighted by
-    ``count_col`` and the engagement rate recomputed (totals are preserved)."""
-    return _rollup(mart, keys, count_col, rate_col)
+    return sum_by_key(category_daily, ["category_name", "published_date"], "video_count", "engagement_rate_percent")

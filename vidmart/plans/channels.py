@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vidmart.operators import channels as ch
@@ -54,10 +54,10 @@ def publish_merge(table: SnapshotTable, winners: DataFrame, original: DataFrame
     ``original`` is the table that a run of several merges began with (default:
     the current version); only its channels keep their ``published_at``.
     """
-    merged = checkpointed(ch.merge_newer(table.read(), winners, original))
-    counts = {r["action"]: r["n"] for r in merged.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
-    version = table.publish(merged.select(*RAW_CHANNEL_COLUMNS), sort_by=["channel_id"])
-    return MergeReport(version, counts.get("inserted", 0), counts.get("updated", 0), counts.get("unchanged", 0))
+    merged, actions = ch.merge_newer(table.read(), winners, original), Observation()
+    version = table.publish(merged, sort_by=["channel_id"], counts=(actions, [
+        F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "updated", "unchanged")]))
+    return MergeReport(version, **actions.get)
 
 
 # ---------------------------------------------------------------- refresh responses
@@ -106,7 +106,8 @@ def weekly_channel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per refresh run: requested, processed, success rate, low-rate and nothing-processed flags."""
     pages = _read(spark, data_dir, "channel_pages")
-    valid = validated_items(spark, data_dir).where(F.col("reason").isNull())
+    items = ch.with_rejection_reason(ch.normalize_channels(read_channel_items(pages, repeats=True)))
+    valid = items.where(F.col("reason").isNull())
     return ch.refresh_report(pages, valid, _read(spark, data_dir, "raw_channels"))
 
 

@@ -8,10 +8,17 @@ from vidmart.operators import models as m
 from vidmart.operators import quality as q
 from vidmart.plans import models as pm
 from vidmart.plans.models import CHANNEL_DAILY_SQL, CATEGORY_DAILY_SQL, CLEAN_VIDEOS_SQL
+from vidmart.session import checkpointed
+
+
+# what the checks and the two marts read of a clean video
+_CHECKED = ["video_id", "channel_id", "title", "published_at", "view_count", "like_count", "comment_count",
+            "duration_seconds", "has_subtitles", "category_id"]
 
 
 def _models(spark: SparkSession, data_dir: str):
-    clean = pm.clean(spark, data_dir)
+    """The clean videos and both marts; stored videos are scanned and cleaned once."""
+    clean = checkpointed(pm.clean(spark, data_dir).select(*_CHECKED))
     dim = m.category_dim(pm.categories(spark, data_dir))
     return clean, m.channel_daily(clean), m.category_daily(m.attach_category(clean, dim))
 

@@ -19,7 +19,7 @@ from vidmart.schemas import RAW_VIDEOS
 from vidmart.session import checkpointed, new_run_dir, use_utc
 from vidmart.sinks.tables import AppendOnlyStore
 from vidmart.sources.pages import (
-    detail_items, hits_of_pages, read_search_hits, read_video_details, search_page_bodies,
+    bad_counter_items, detail_items, hits_of_pages, read_search_hits, read_video_details, search_page_bodies,
 )
 from vidmart.sources.tables import read_table, table_path
 
@@ -48,7 +48,7 @@ def enrich_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ing.cap_search_pages(search_page_bodies(_pages(spark, data_dir, "search_pages")))
+    return ing.cap_search_pages(ing.landed_page_sizes(_pages(spark, data_dir, "search_pages")))
 
 
 def hits_published_since(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -74,10 +74,21 @@ def detail_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_video_load(search_pages: DataFrame, detail_pages: DataFrame, store: AppendOnlyStore,
-                         load_id: str | None = None) -> LoadReport:
-    """The daily load: capped pages -> hits -> details -> insert-if-new into ``store``."""
+                         load_id: str | None = None, rejects: str | None = None) -> LoadReport:
+    """The daily load: capped pages -> hits -> details -> insert-if-new into ``store``.
+
+    A counter that is no integer fails the load. With a ``rejects`` folder, the
+    items with such counters are added to it, and their videos wait for a later
+    load unless the run has another copy of their details.
+    """
     hits = ing.taken_hits(search_pages)
-    enriched = ing.enrich_hits(hits, detail_pages)
+    if rejects:
+        bad = bad_counter_items(detail_pages)
+        bad.write.mode("append").parquet(rejects)
+        good = detail_items(detail_pages, skip_bad_counters=True).select("run_id", "video_id")
+        held = bad.select("run_id", "video_id").join(good, ["run_id", "video_id"], "left_anti")
+        hits = hits.join(held, ["run_id", "video_id"], "left_anti")
+    enriched = ing.enrich_hits(hits, detail_pages, skip_bad_counters=bool(rejects))
     return insert_if_new(store, enriched, LOAD_ORDER, load_id)
 
 
@@ -150,7 +161,7 @@ def search_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     per_run = (run_videos.join(stored, "video_id", "left").groupBy("run_id")
                .agg(F.sum("_n").alias("hits"), F.count(F.lit(1)).alias("distinct_videos"),
                     F.count("_stored").alias("already_stored")))
-    taken = ing.cap_search_pages(bodies).groupBy("run_id").agg(F.count(F.lit(1)).alias("taken_pages"))
+    taken = ing.cap_search_pages(ing.page_sizes(bodies)).groupBy("run_id").agg(F.count(F.lit(1)).alias("taken_pages"))
     zero = F.lit(0).cast("long")
     out = fetches.join(per_run, "run_id", "left").join(taken, "run_id", "left")
     return out.select("run_id", "pages", "failed_fetches",
@@ -170,8 +181,6 @@ def video_stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_run.withColumn("views_gained", F.col("view_count") - prev)
 
 
-
-
 # ---------------------------------------------------------------- the results in DuckDB SQL
 
 DUPLICATE_VIDEO_IDS_SQL = """SELECT video_id, count(*) AS row_count, count(DISTINCT run_id) AS run_count

@@ -11,6 +11,7 @@ from vidmart.operators.ranking import maybe_broadcast, top_k_rank
 from vidmart.operators.rollups import category_daily_rollup
 from vidmart.plans import models as pm
 from vidmart.plans.models import CATEGORY_DAILY_ROLLUP_SQL, CLEAN_VIDEOS_SQL, VIDEOS_WITH_CATEGORY_SQL
+from vidmart.session import checkpointed
 from vidmart.sources.tables import read_table
 
 HOT_SHARE = 0.01
@@ -79,7 +80,8 @@ def top_channels_by_views(spark: SparkSession, data_dir: str, k: int = 100) -> D
     """The ``k`` channels with the most views over clean videos, with their stored name."""
     per_channel = pm.clean(spark, data_dir).groupBy("channel_id").agg(
         F.sum("view_count").alias("total_views"), F.count(F.lit(1)).alias("videos"))
-    top = top_k_rank(per_channel, [F.desc("total_views"), F.asc("channel_id")], k)
+    # written, as it is read twice below
+    top = checkpointed(top_k_rank(per_channel, [F.desc("total_views"), F.asc("channel_id")], k))
     # the top list has at most k rows: broadcast it (k permitting) to pick names from the channel table
     names = (read_table(spark, data_dir, "raw_channels").select("channel_id", "channel_name")
              .join(maybe_broadcast(top.select("channel_id"), k), "channel_id", "left_semi"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -106,14 +106,19 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return conform(self.spark.read.parquet(start), self.schema)
 
-    def publish(self, df: DataFrame, sort_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and publish it; returns the new version."""
+    def publish(self, df: DataFrame, sort_by: list[str] | None = None,
+                counts: tuple[Observation, list[Column]] | None = None) -> int:
+        """Write ``df`` as the next version and publish it; returns the new version.
+
+        ``counts`` names aggregates over ``df``, also over columns that the table
+        lacks, which the observation takes while the rows are written.
+        """
         version = self.current_version() + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        out = conform(df, self.schema)
-        if sort_by:
-            out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        out.write.mode("errorifexists").parquet(path)
+        out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else df
+        if counts:  # behind the range partitioning, whose sampling reads its input once more
+            out = out.observe(counts[0], *counts[1])
+        conform(out, self.schema).write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame(
             [(version, path, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             _manifest_schema())

@@ -49,20 +49,28 @@ def explode_items(pages: DataFrame, keep: list[str]) -> DataFrame:
     return parsed.select(*keep, F.posexplode(F.col("_b.items")).alias("item_pos", "item_json"))
 
 
-def search_page_bodies(search_pages: DataFrame) -> DataFrame:
-    """Latest non-null fetch per (run_id, page_no), with the page's token and item texts."""
-    pages = latest_fetch(search_pages, ["run_id", "page_no"])
-    return pages.select("run_id", "page_no", "fetched_at",
+def parsed_search_pages(search_pages: DataFrame) -> DataFrame:
+    """Each fetch with the page's token and item texts."""
+    return search_pages.select("run_id", "page_no", "fetched_at",
                         F.from_json("body", SEARCH_BODY).alias("_b")).select(
         "run_id", "page_no", "fetched_at",
         F.col("_b.nextPageToken").alias("next_page_token"),
         F.coalesce(F.col("_b.items"), F.array().cast("array<string>")).alias("items"))
 
 
+def search_page_bodies(search_pages: DataFrame) -> DataFrame:
+    """Latest non-null fetch per (run_id, page_no), with the page's token and item texts."""
+    return parsed_search_pages(latest_fetch(search_pages, ["run_id", "page_no"]))
+
+
 def video_id_of(item_json: Column) -> Column:
     return F.get_json_object(item_json, "$.id.videoId")
 
 
+def drop_hits_without_id(hits: DataFrame) -> DataFrame:
+    return hits.where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
+
+
 def hits_of_pages(pages: DataFrame) -> DataFrame:
     """One row per item of the given page bodies that carries a non-empty video id.
 
@@ -72,14 +80,13 @@ def hits_of_pages(pages: DataFrame) -> DataFrame:
     items = pages.select("run_id", "page_no", "fetched_at",
                          F.posexplode("items").alias("item_pos", "item_json"))
     item = F.from_json("item_json", SEARCH_ITEM)
-    return items.select(
+    return drop_hits_without_id(items.select(
         "run_id", "page_no", "item_pos", F.col("fetched_at").alias("load_ts"),
         item.id.videoId.alias("video_id"),
         item.snippet.channelId.alias("channel_id"),
         utc_timestamp(item.snippet.publishedAt).alias("published_at"),
         item.snippet.title.alias("title"),
-        F.col("item_json").alias("raw_payload"),
-    ).where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
+        F.col("item_json").alias("raw_payload")))
 
 
 def read_search_hits(search_pages: DataFrame) -> DataFrame:
@@ -88,12 +95,33 @@ def read_search_hits(search_pages: DataFrame) -> DataFrame:
     return hits_of_pages(search_page_bodies(search_pages))
 
 
-def detail_items(detail_pages: DataFrame) -> DataFrame:
-    """Every item of every non-null detail body, parsed, with page keys and position."""
+def _parsed_details(detail_pages: DataFrame) -> DataFrame:
     items = explode_items(detail_pages.where(F.col("body").isNotNull()),
                           ["run_id", "batch_no", "fetched_at"])
-    i = F.from_json("item_json", DETAIL_ITEM).alias("_i")
-    parsed = items.select("run_id", "batch_no", "fetched_at", "item_pos", i)
+    return items.select("*", F.from_json("item_json", DETAIL_ITEM).alias("_i"))
+
+
+def _has_bad_counter() -> Column:
+    """A counter of the parsed item is there but is no integer."""
+    counters = F.array(*[F.col(f"_i.statistics.{c}") for c in (
+        "viewCount", "likeCount", "commentCount", "dislikeCount", "favoriteCount")])
+    return F.exists(counters, lambda c: c.isNotNull() & c.try_cast("long").isNull())
+
+
+def bad_counter_items(detail_pages: DataFrame) -> DataFrame:
+    """Detail items with a counter that is no integer, as sent."""
+    return _parsed_details(detail_pages).where(_has_bad_counter()).select(
+        "run_id", "batch_no", "fetched_at", "item_pos", F.col("_i.id").alias("video_id"), "item_json")
+
+
+def detail_items(detail_pages: DataFrame, skip_bad_counters: bool = False) -> DataFrame:
+    """Every item of every non-null detail body, parsed, with page keys and position.
+
+    A counter that is no integer fails the job, unless such items are to be skipped.
+    """
+    parsed = _parsed_details(detail_pages)
+    if skip_bad_counters:
+        parsed = parsed.where(~_has_bad_counter())
     return parsed.select(
         "run_id", "batch_no", "fetched_at", "item_pos",
         F.col("_i.id").alias("video_id"),
@@ -123,9 +151,14 @@ def read_video_details(detail_pages: DataFrame) -> DataFrame:
                  .select("video_id", *[F.col(f"_w.{c}").alias(c) for c in ["run_id", "fetched_at"] + DETAIL_VALUES]))
 
 
-def read_channel_items(channel_pages: DataFrame) -> DataFrame:
-    """One row per channel item of every non-null body, values as sent (strings)."""
-    pages = channel_pages.where(F.col("body").isNotNull()).dropDuplicates(["run_id", "batch_no", "fetched_at"])
+def read_channel_items(channel_pages: DataFrame, repeats: bool = False) -> DataFrame:
+    """One row per channel item of every non-null body, values as sent (strings).
+
+    With ``repeats``, pages that landed twice give their items twice; that saves a shuffle of the bodies.
+    """
+    pages = channel_pages.where(F.col("body").isNotNull())
+    if not repeats:
+        pages = pages.dropDuplicates(["run_id", "batch_no", "fetched_at"])
     items = explode_items(pages, ["run_id", "batch_no", "fetched_at"])
     i = F.from_json("item_json", CHANNEL_ITEM).alias("_i")
     return items.select("run_id", "batch_no", "item_pos", "fetched_at", i).select(

@@ -27,23 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
 
 
-def scan_table(spark: SparkSession, source: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a table by catalog name or Parquet path, optionally with a column list."""
-    df = spark.read.parquet(source) if "/" in source else spark.table(source)
-    return df.select(*columns) if columns else df
-
 
-def read_jdbc_table(spark: SparkSession, url: str, table: str, schema, partition_column: str,
-                    lower_bound: int, upper_bound: int, num_partitions: int,
-                    properties: dict | None = None) -> DataFrame:
+def read_jdbc_table(spark: SparkSession, url: str, table: str, schema, predicates: list[str],
+                    columns: list[str] | None = None, properties: dict | None = None) -> DataFrame:
     """Parallel scan of a table held in a relational database.
 
-    The read is split into ``num_partitions`` ranges of ``partition_column`` (the
-    name of a numeric, date or timestamp column); rows outside the bounds fall into the first and last
-    ranges, so no row is lost or read twice whatever the bounds. The result is
-    conformed to the declared ``schema``.
+    One task reads the rows of each predicate, so together they must cover every
+    row once, e.g. a range of load times each and ``load_ts IS NULL``. The
+    result has the declared ``schema``, or only its ``columns``.
     """
-    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
-                         upperBound=upper_bound, numPartitions=num_partitions,
-                         properties=properties or {})
-    return conform(df, schema)
+    df = conform(spark.read.jdbc(url, table, predicates=predicates, properties=properties or {}), schema)
+    return df.select(*columns) if columns else df

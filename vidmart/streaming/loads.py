@@ -51,17 +51,19 @@ def run_video_load_stream(spark: SparkSession, search_landing: str, detail_landi
     stream_key = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def load_runs(batch: DataFrame, epoch_id: int) -> None:
-        # one row: the batch's newest fetch time and the runs it touched (a handful per batch)
-        head = batch.agg(F.max("fetched_at").alias("horizon"), F.collect_set("run_id").alias("runs")).first()
-        if head["horizon"] is None:
+        span = batch.agg(F.max("fetched_at").alias("horizon"), F.min("run_id").alias("low"),
+                         F.max("run_id").alias("high")).first()
+        if span["horizon"] is None:
             return
-        # The run filter and the fetch-time horizon reach the Parquet scans, whose
-        # min/max statistics skip files of other runs; pages fetched after the
-        # batch's newest page belong to later batches.
-        touched = F.col("run_id").isin(list(head["runs"]))
+        # The range of run ids and the fetch-time horizon reach the Parquet scans,
+        # whose min/max statistics skip files of other runs; pages fetched after
+        # the batch's newest page belong to later batches.
+        runs = checkpointed(batch.select("run_id").distinct())
+        near = F.col("run_id").between(span["low"], span["high"])
         pages = (spark.read.schema(SEARCH_PAGES).parquet(search_landing)
-                 .where(touched & (F.col("fetched_at") <= F.lit(head["horizon"]))))
-        details = spark.read.schema(DETAIL_PAGES).parquet(detail_landing).where(touched)
+                 .where(near & (F.col("fetched_at") <= F.lit(span["horizon"]))).join(runs, "run_id", "left_semi"))
+        details = (spark.read.schema(DETAIL_PAGES).parquet(detail_landing).where(near)
+                   .join(runs, "run_id", "left_semi"))
         run_daily_video_load(pages, details, store, load_id=f"{stream_key}-epoch-{epoch_id:08d}")
 
     _run(stream.writeStream.foreachBatch(load_runs), checkpoint)

@@ -1,164 +1,126 @@
 """Daily channel and category marts maintained incrementally from appended videos.
 
-Stored videos are read as a stream of appended files and cleaned row by row;
-a streaming aggregation keeps running counts and sums per mart key in its
-checkpointed state and, in update mode, emits only the keys a micro-batch
-changed. Each micro-batch writes those rows into its own epoch folder
-(overwritten if the epoch is replayed), and the mart is the newest emitted row
-per key, with the mean and the engagement rate recomputed from the sums.
-
-``compact_changes`` collapses the emitted rows into a compacted base that
-records the last epoch it covers; readers combine that base with the newer
-epoch folders only, so reading cost stays bounded as epochs accumulate.
+Stored videos are read as a stream of appended files. Each micro-batch is
+cleaned, summed per mart key and written as one part; no state is kept between
+batches. Counts and sums add up, so the mart is the sum of all parts, with the
+mean and the engagement rate computed from the totals.
+
+A manifest lists each part with the epochs it covers, once its write committed.
+A replayed epoch that is already listed adds nothing. ``compact_changes`` adds
+the parts up into one that covers all their epochs, and readers then take it in
+their place, so reading cost stays bounded as epochs accumulate.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
 from vidmart.functions.metrics import engagement_rate
 from vidmart.operators import models as m
-from vidmart.operators.rollups import latest_by_key
 from vidmart.schemas import RAW_VIDEOS
+from vidmart.sinks.tables import read_manifest
 
 CHANNEL_KEYS = ["channel_id", "title", "published_date"]
 CATEGORY_KEYS = ["category_name", "category_group", "published_date"]
+SUMS = ["videos", "total_views", "total_likes", "total_comments", "sum_duration_seconds", "videos_with_subtitles"]
 
+_MANIFEST = "checkpoint string, first long, last long, path string"
 
-def _trigger_limit(max_files: int | None) -> dict:
-    """Stream option capping the files per micro-batch (none: all available files)."""
-    return {"maxFilesPerTrigger": str(max_files)} if max_files else {}
 
-
-def _running_sums(clean: DataFrame, keys: list[str], count_col: str) -> DataFrame:
-    return (clean.withColumn("published_date", F.to_date("published_at")).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(count_col),
+def partial_sums(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts and sums per mart key; they can be added to those of other videos."""
+    return clean.withColumn("published_date", F.to_date("published_at")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("videos"),
         F.sum("view_count").alias("total_views"),
         F.sum("like_count").alias("total_likes"),
         F.sum("comment_count").alias("total_comments"),
         F.sum("duration_seconds").alias("sum_duration_seconds"),
-        F.sum("has_subtitles").cast("long").alias("videos_with_subtitles")))
+        F.sum("has_subtitles").alias("videos_with_subtitles"))
 
 
-SHUFFLE_CONF = "spark.sql.shuffle.partitions"
-_OWNER_SCHEMA = "checkpoint string"
+def _parts(spark: SparkSession, changes: str) -> list:
+    """Manifest rows that cover every listed epoch once, the widest part first."""
+    kept = []
+    for part in sorted(read_manifest(spark, f"{changes}/_manifest", _MANIFEST), key=lambda p: (p["first"], -p["last"])):
+        if not kept or part["first"] > kept[-1]["last"]:
+            kept.append(part)
+    return kept
 
 
-def _claim(spark: SparkSession, changes: str, checkpoint: str) -> None:
-    """Record which checkpoint writes ``changes``; refuse a different one.
+def _publish(sums: DataFrame, changes: str, checkpoint: str, first: int, last: int) -> None:
+    """Write ``sums`` to a new folder and list it as the part of these epochs."""
+    path = f"{changes}/part-{last:08d}-{uuid.uuid4().hex[:8]}"
+    sums.write.parquet(path)
+    entry = sums.sparkSession.createDataFrame([(checkpoint, first, last, path)], _MANIFEST)
+    entry.coalesce(1).write.mode("append").json(f"{changes}/_manifest")
 
-    Epoch numbers restart with a new checkpoint, so a second stream writing the
-    same change folders would overwrite the first one's epochs.
-    """
-    owner = f"{changes}_owner"
-    try:
-        rows = spark.read.schema(_OWNER_SCHEMA).json(owner).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        rows = []
-    if not rows:
-        spark.createDataFrame([(checkpoint,)], _OWNER_SCHEMA).coalesce(1).write.mode("errorifexists").json(owner)
-    elif rows[0]["checkpoint"] != checkpoint:
-        raise ValueError(f"{changes} is maintained from checkpoint {rows[0]['checkpoint']}, not {checkpoint}")
-
-
-def _start(spark: SparkSession, sums: DataFrame, changes: str, checkpoint: str,
-           state_partitions: int | None = None) -> None:
-    """Run the aggregation until all landed files are processed.
-
-    The state store is split into as many partitions as the shuffle has when the
-    checkpoint is first created, and later runs keep that number; adaptive
-    execution does not resize it. ``state_partitions`` sets it for this query
-    only (the session setting is restored afterwards).
+
+def _run(videos: DataFrame, summed, changes: str, checkpoint: str) -> None:
+    """Sum up all landed files that ``checkpoint`` has not seen, then stop.
+
+    Epoch numbers restart with a new checkpoint, so parts written from another
+    one are refused: their videos would count twice.
     """
-    def write_changes(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(
-            f"{changes}/epoch={epoch_id:08d}")
-
-    _claim(spark, changes, checkpoint)
-    previous = spark.conf.get(SHUFFLE_CONF)
-    if state_partitions:
-        spark.conf.set(SHUFFLE_CONF, str(state_partitions))
-    try:
-        q = (sums.writeStream.outputMode("update").foreachBatch(write_changes)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        q.awaitTermination()
-    finally:
-        spark.conf.set(SHUFFLE_CONF, previous)
+    spark = videos.sparkSession
+    parts = _parts(spark, changes)
+    if parts and parts[0]["checkpoint"] != checkpoint:
+        raise ValueError(f"{changes} is maintained from checkpoint {parts[0]['checkpoint']}, not {checkpoint}")
+    done = max((p["last"] for p in parts), default=-1)
+
+    def add_part(batch: DataFrame, epoch: int) -> None:
+        if epoch > done:
+            _publish(summed(m.clean_videos(m.stage_videos(batch))), changes, checkpoint, epoch, epoch)
+
+    (videos.writeStream.foreachBatch(add_part).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def video_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return spark.readStream.schema(RAW_VIDEOS).options(**_trigger_limit(max_files_per_trigger)).parquet(landing)
+    limit = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    return spark.readStream.schema(RAW_VIDEOS).options(**limit).parquet(landing)
 
 
 def run_channel_daily_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
-    clean = m.clean_videos(m.stage_videos(video_stream(spark, landing, max_files_per_trigger)))
-    _start(spark, _running_sums(clean, CHANNEL_KEYS, "videos_count"), changes, checkpoint, state_partitions)
+                             max_files_per_trigger: int | None = None) -> None:
+    _run(video_stream(spark, landing, max_files_per_trigger), lambda clean: partial_sums(clean, CHANNEL_KEYS),
+         changes, checkpoint)
 
 
 def run_category_daily_stream(spark: SparkSession, landing: str, category_dim: DataFrame, changes: str,
-                              checkpoint: str, max_files_per_trigger: int | None = None,
-                              state_partitions: int | None = None) -> None:
-    clean = m.clean_videos(m.stage_videos(video_stream(spark, landing, max_files_per_trigger)))
-    with_cat = m.attach_category(clean, category_dim).where(F.col("category_id").isNotNull())
-    _start(spark, _running_sums(with_cat, CATEGORY_KEYS, "video_count"), changes, checkpoint, state_partitions)
-
-
-_BASE_MANIFEST = "upto_epoch long, path string"
-
+                              checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    def summed(clean: DataFrame) -> DataFrame:
+        return partial_sums(m.attach_category(clean.where(F.col("category_id").isNotNull()), category_dim),
+                            CATEGORY_KEYS)
 
-def _base(spark: SparkSession, changes: str):
-    """The newest compacted base of ``changes`` as (upto_epoch, path), or None."""
-    try:
-        rows = spark.read.schema(_BASE_MANIFEST).json(f"{changes}_compacted/_manifest").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return max(((r["upto_epoch"], r["path"]) for r in rows), default=None)
+    _run(video_stream(spark, landing, max_files_per_trigger), summed, changes, checkpoint)
 
 
-def _emitted(spark: SparkSession, changes: str, keys: list[str], upto: int | None = None) -> DataFrame:
-    """Newest emitted row per key (with its ``_epoch``), from the base plus newer epochs
-    (only those up to ``upto`` when given)."""
-    log = spark.read.parquet(changes)
-    if upto is not None:
-        log = log.where(F.col("epoch") <= upto)
-    base = _base(spark, changes)
-    if base is None:
-        rows = log.drop("epoch")
-    else:
-        rows = spark.read.parquet(base[1]).unionByName(log.where(F.col("epoch") > base[0]).drop("epoch"))
-    return latest_by_key(rows, keys, ["_epoch"])
+def _totals(spark: SparkSession, parts: list, keys: list[str]) -> DataFrame:
+    types = {"published_date": "date"}
+    schema = ", ".join([f"{k} {types.get(k, 'string')}" for k in keys] + [f"{c} long" for c in SUMS])
+    found = (spark.read.schema(schema).parquet(*[p["path"] for p in parts]) if parts
+             else spark.createDataFrame([], schema))
+    return found.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
 def compact_changes(spark: SparkSession, changes: str, keys: list[str]) -> int:
-    """Write the newest row per key as a new compacted base; returns the last epoch it covers.
+    """Add all parts up into one; returns the last epoch it covers (-1: there are none).
 
-    The base is listed in its manifest only after its write committed, so a reader
-    sees either the previous base or the new one, never a partial one.
+    Readers see either the single parts or the new one, never both.
     """
-    upto = spark.read.parquet(changes).agg(F.max("epoch")).first()[0]
-    if upto is None:
-        return -1
-    current = _emitted(spark, changes, keys, upto)
-    path = f"{changes}_compacted/upto-{upto:08d}-{uuid.uuid4().hex[:8]}"
-    current.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(int(upto), path)], _BASE_MANIFEST).coalesce(1).write.mode("append").json(
-        f"{changes}_compacted/_manifest")
-    return int(upto)
+    parts = _parts(spark, changes)
+    if len(parts) > 1:
+        _publish(_totals(spark, parts, keys), changes, parts[0]["checkpoint"], parts[0]["first"], parts[-1]["last"])
+    return parts[-1]["last"] if parts else -1
 
 
 def _read_mart(spark: SparkSession, changes: str, keys: list[str], count_col: str, rate_col: str) -> DataFrame:
-    latest = _emitted(spark, changes, keys).drop("_epoch")
-    return latest.select(
-        *keys, count_col, "total_views", "total_likes", "total_comments",
-        (F.col("sum_duration_seconds") / F.col(count_col)).alias("avg_duration_seconds"),
+    return _totals(spark, _parts(spark, changes), keys).select(
+        *keys, F.col("videos").alias(count_col), "total_views", "total_likes", "total_comments",
+        (F.col("sum_duration_seconds") / F.col("videos")).alias("avg_duration_seconds"),
         "videos_with_subtitles",
         engagement_rate(F.col("total_likes"), F.col("total_views")).alias(rate_col))
 
