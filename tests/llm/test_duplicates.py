@@ -80,10 +80,18 @@ def test_line_runs_equal_brute_force(spark):
     lines = ["a b", "c", "d e f", "", "g h i j k", " ", "l", "m n o p q r s t"]
     texts = [None, "", "\n", *("\n".join(rng.choices(lines, k=rng.randint(1, 12))) for _ in range(60))]
     texts += texts[-3:]
-    for min_words in (5, 8):
+    for min_words in (3, 5, 8):
         source = docs(spark, texts)
         result = dedup_lines(source, min_words=min_words)
         assert result.columns == [*source.columns, "lines_removed"]
         got = {r["doc_id"]: r["text"] for r in result.collect()}
         assert [got[i] for i in range(len(texts))] == without_repeats(texts, min_words)
     assert dedup_lines(docs(spark, texts).limit(0)).count() == 0
+
+
+def test_short_repeated_sentences_go_but_chance_repeats_stay(spark):
+    notice, chance = "All rights reserved.", "And then."
+    texts = [f"{name} tells a story of its own.\n{notice}\n{name} ends here.\n{chance}"
+             for name in ("Ada", "Bob", "Cy")]
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in dedup_lines(docs(spark, texts)).collect()}
+    assert got == {0: (texts[0], 0), **{i: (texts[i].replace(notice + "\n", ""), 1) for i in (1, 2)}}

@@ -29,7 +29,8 @@ from xxhash import xxh3_128_digest
 
 from vidmart.llm.common import stored, text_slices
 
-MIN_WORDS = 10
+#: Lines of fewer words also recur by chance in good texts ("And then.").
+MIN_WORDS = 3
 _DOC = ["id", "text_hash"]
 
 
