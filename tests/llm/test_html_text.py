@@ -30,5 +30,17 @@ def test_subtrees_on_many_pages_of_a_host_are_removed(spark):
     assert got[23] == "3\n\nquote"
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"https://a.example/{i}", html) for i, html in enumerate(pages)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_quotes_stay_on_large_hosts(spark):
+    quote = "<p>quote</p>"
+    pages = [f"<div><p>story {i}</p>{quote * (i < 12)}</div><div>all rights</div>" for i in range(60)]
+    assert texts_of(spark, pages) == [f"story {i}" + "\n\nquote" * (i < 12) for i in range(60)]
+
+
 def test_deep_nesting_is_read_to_the_end():
     assert Page("<div>" * 3000 + "x").blocks[0][0] == "x"

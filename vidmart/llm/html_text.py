@@ -24,7 +24,8 @@ from xxhash import xxh64_intdigest
 
 from vidmart.llm.common import stored, text_slices
 
-#: Different pages of a host that share a subtree before it counts as template.
+#: Share of a host's different pages that have a subtree before it counts as template, and how many at least.
+MIN_SHARE = 0.3
 MIN_PAGES = 5
 
 #: Elements whose content is never shown as text.
@@ -149,7 +150,7 @@ def _parsed(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataF
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-               min_pages: int = MIN_PAGES) -> DataFrame:
+               min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Per page its id, ``url`` and main ``text``: blocks in page order with an empty line between.
 
     Pages of a host with the same remaining text count once, so copies of a page
@@ -159,9 +160,11 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     parsed = stored(_parsed(pages, id_col, url_col, html_col), "pages")
     text = F.array_join("blocks.text", "\n\n")
+    sizes = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     template = (
         parsed.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
-        .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).select("host", "subtree")
+        .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+        .join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
     )
     open_ = parsed.where("not settled")
     found = (
