@@ -36,11 +36,20 @@ def texts_of(spark, pages):
     return [r["text"] for r in found.orderBy("page_id").collect()]
 
 
-def test_quotes_stay_on_large_hosts(spark):
+def test_template_inside_articles_goes_but_quotes_stay_on_large_hosts(spark):
     quote = "<p>quote</p>"
+    pages = [f"<article><p>story {i}</p>{quote * (i < 12)}<div class=x1>read our terms</div></article>" for i in range(60)]
+    assert texts_of(spark, pages) == [f"story {i}" + "\n\nquote" * (i < 12) for i in range(60)]
     pages = [f"<div><p>story {i}</p>{quote * (i < 12)}</div><div>all rights</div>" for i in range(60)]
     assert texts_of(spark, pages) == [f"story {i}" + "\n\nquote" * (i < 12) for i in range(60)]
 
 
+def test_a_story_beside_a_teaser_article_stays(spark):
+    story = "a long story " * 20
+    got = texts_of(spark, [f"<div><p>{story}</p></div><article class=teaser><p>next</p></article>",
+                           f"<article><p>{story}</p></article><div>3 minutes</div>"])
+    assert got == [f"{story.strip()}\n\nnext", story.strip()]
+
+
 def test_deep_nesting_is_read_to_the_end():
     assert Page("<div>" * 3000 + "x").blocks[0][0] == "x"

@@ -4,10 +4,12 @@ Each page is parsed once into blocks of text. Every element is hashed with all
 that it holds, and Spark counts on how many different pages of a host each hash
 occurs. A subtree found on many of them is part of the site's template and goes.
 
-What the markup itself says comes first: elements that are navigation, adverts,
-forms, comments and the like by tag, class or id go, and a page that marks its
-article needs no guess. Text inside an article is never taken for template, so a
-passage that many articles quote stays in all of them.
+"Many" is a share of the host's pages, so a passage that some articles quote stays
+in all of them, however many pages the host has.
+
+Elements that are navigation, adverts, forms, comments and the like by tag, class
+or id go first. An article mark ranks what is left: text outside articles stays
+only if there is enough of it to be a story of its own, as beside a teaser.
 """
 
 from __future__ import annotations
@@ -17,16 +19,20 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from vidmart.llm.common import stored, text_slices
 
-#: Share of a host's different pages that have a subtree before it counts as template, and how many at least.
+#: Share of a host's different pages that have a subtree before it counts as template.
 MIN_SHARE = 0.3
+#: And how many pages at least. Inside an article it takes twice as many, as the markup speaks for the text.
 MIN_PAGES = 5
+#: Characters outside articles that can be a story, and their least ratio to those inside.
+MIN_STORY = 80
+MIN_STORY_RATIO = 0.1
 
 #: Elements whose content is never shown as text.
 HIDDEN = set("head script style template noscript iframe object svg canvas select textarea button".split())
@@ -49,12 +55,12 @@ _NAME_PARTS = re.compile("[a-z]+")
 
 
 class Page(HTMLParser):
-    """Blocks of a page in order: text, whether in an article or in chrome, and the elements around it."""
+    """Blocks of a page in order, without chrome: text, whether in an article, and the elements around it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
-        self.subtrees: dict[int, int] = {}  # element number -> hash of all it holds
+        self.subtrees: dict[int, int] = {}  # element number -> hash of all it holds; odd inside articles
         self._text: list[str] = []
         # tag, hidden, chrome, article, number, first block
         self._open: list[tuple[str, bool, bool, bool, int, int]] = [("", False, False, False, 0, 0)]
@@ -68,19 +74,20 @@ class Page(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text.clear()
         _, hidden, chrome, article, *_ = self._open[-1]
-        if text and not hidden:
+        if text and not hidden and not chrome:
             around = tuple(e[4] for e in self._open[1:] if e[0] not in ("html", "body"))
-            self.blocks.append((text, article and not chrome, () if article else around, chrome))
+            self.blocks.append((text, article, around))
 
     def _close_to(self, depth: int) -> None:
         """Close open elements until ``depth`` are left."""
         while len(self._open) > depth:
             if self._open[-1][0] not in INLINE:
                 self._flush()
-            tag, *_, number, first = self._open.pop()
+            tag, *_, article, number, first = self._open.pop()
             held = self.blocks[first:]
-            if held and not self._open[-1][3] and tag not in INLINE:
-                self.subtrees[number] = xxh64_intdigest("\n".join([tag, *(b[0] for b in held)]).encode("utf-8", "replace"))
+            if held and tag not in INLINE:
+                digest = xxh64_intdigest("\n".join([tag, *(b[0] for b in held)]).encode("utf-8", "replace"))
+                self.subtrees[number] = digest & ~1 | article
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -120,16 +127,15 @@ class Page(HTMLParser):
 
 
 def _parsed(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """Pages as blocks. ``settled``: the page marks its article, so ``blocks`` needs no template."""
+    """Pages as blocks, each with the hashes of the subtrees around it; ``content`` is the hash of all blocks."""
     source = pages.select(F.col(id_col), F.col(url_col).alias("url"), F.col(html_col).alias("text"))
-    subtrees = T.ArrayType(T.LongType())
     schema = T.StructType([
-        *source.schema.fields[:2], T.StructField("host", T.StringType()), T.StructField("settled", T.BooleanType()),
-        T.StructField("content", T.LongType()), T.StructField("subtrees", subtrees),
+        *source.schema.fields[:2], T.StructField("host", T.StringType()), T.StructField("content", T.LongType()),
         T.StructField("blocks", T.ArrayType(T.StructType([
-            T.StructField("text", T.StringType()), T.StructField("around", subtrees)])))])
-    kinds = [pa.string(), pa.bool_(), pa.int64(), pa.list_(pa.int64()),
-             pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))]
+            T.StructField("text", T.StringType()), T.StructField("article", T.BooleanType()),
+            T.StructField("around", T.ArrayType(T.LongType()))])))])
+    kinds = [pa.string(), pa.int64(),
+             pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_()), ("around", pa.list_(pa.int64()))]))]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -137,41 +143,52 @@ def _parsed(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataF
             for url, html in zip(batch.column("url").to_pylist(), batch.column("text").to_pylist()):
                 page = Page(html or "")
                 signed = {k: h - (1 << 64) if h >> 63 else h for k, h in page.subtrees.items()}
-                settled = any(article for _, article, *_ in page.blocks)
-                blocks = [{"text": text, "around": [] if settled else [signed[e] for e in around if e in signed]}
-                          for text, article, around, chrome in page.blocks if not chrome and article >= settled]
+                blocks = [{"text": text, "article": article, "around": [signed[e] for e in around if e in signed]}
+                          for text, article, around in page.blocks]
                 content = xxh64_intdigest("\n".join(b["text"] for b in blocks).encode("utf-8", "replace")) >> 1
                 host = re.match(r"(?:[^/?#]*//)?([^/?#]*)", url or "")[1].lower()
-                rows.append((host, settled, content, sorted(set(signed.values())), blocks))
+                rows.append((host, content, blocks))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=schema.names)
 
     return source.mapInArrow(parse, schema)
 
 
+def _templates(parsed: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Per ``host`` that has any, the hashes of its ``template`` subtrees."""
+    sizes = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    least = F.when(F.col("subtree").bitwiseAND(F.lit(1)) == 1, 2 * min_pages).otherwise(min_pages)
+    return (
+        parsed.select("host", "content", F.explode(F.flatten("blocks.around")).alias("subtree")).distinct()
+        .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+        .join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
+        .groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    )
+
+
+def _length(blocks: Column) -> Column:
+    return F.aggregate(blocks, F.lit(0), lambda n, b: n + F.length(b["text"]))
+
+
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Per page its id, ``url`` and main ``text``: blocks in page order with an empty line between.
 
-    Pages of a host with the same remaining text count once, so copies of a page
-    do not turn it into template. Null and empty pages have an empty text; pages
-    without a URL share one host. Repeated rows come back repeated; other columns
-    are not read.
+    Pages of a host with the same text count once, so copies of a page do not
+    turn it into template. Null and empty pages have an empty text; pages without
+    a URL share one host. Repeated rows come back repeated; other columns are not
+    read.
     """
     parsed = stored(_parsed(pages, id_col, url_col, html_col), "pages")
-    text = F.array_join("blocks.text", "\n\n")
-    sizes = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    template = (
-        parsed.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
-        .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-        .join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
-    )
-    open_ = parsed.where("not settled")
-    found = (
-        open_.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
-        .join(template, ["host", "subtree"]).groupBy("host", "content").agg(F.collect_set("subtree").alias("template"))
+    # written, so that its size is known and the pages stay in place if it is small
+    template = stored(_templates(parsed, min_pages, min_share), "templates")
+    own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "template"), F.lit(False)))
+    inside = _length(F.filter("blocks", lambda b: b["article"]))
+    outside = _length(F.filter("blocks", lambda b: ~b["article"]))
+    story = (inside == 0) | (outside >= F.greatest(F.lit(MIN_STORY), MIN_STORY_RATIO * inside))
+    return (
+        parsed.join(template, "host", "left").select(id_col, "url", own.alias("blocks"))
+        .select(id_col, "url", "blocks", story.alias("story"))
+        .select(id_col, "url", F.array_join(F.filter("blocks", lambda b: b["article"] | F.col("story"))["text"], "\n\n")
+                .alias("text"))
     )
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "template"), F.lit(False)))
-    cleaned = open_.join(found, ["host", "content"], "left").withColumn("blocks", kept)
-    return parsed.where("settled").select(id_col, "url", text.alias("text")).union(
-        cleaned.select(id_col, "url", text.alias("text")))
