@@ -77,9 +77,14 @@ def exact_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _may_hold_any(text: str) -> bool:
+    """Whether a text has what every format needs: a digit, an @ or its spelling, or the colons of an IPv6 address."""
+    return bool(_HINT.search(text)) or "(at)" in text or "[at]" in text or text.count(":") > 2
+
+
 def _found(text: str | None) -> list[dict]:
     """Seeds and looser candidates of a text, each with the words before it."""
-    if not text or not _HINT.search(text):
+    if not text or not _may_hold_any(text):
         return []
     spans = [(*s, True) for s in exact_spans(text)]
     taken = sorted(s[1:3] for s in spans)
