@@ -26,7 +26,7 @@ def test_counts_equal_the_tokenizers_library(spark):
 
 def test_packed_pieces_hold_the_documents_and_fill_sequences_without_gaps(spark):
     path, capacity = tokenizer_file("word_bpe_49k.json"), 64
-    texts, tokenizer = odd_texts(), Tokenizer.from_file(path)
+    texts, tokenizer = odd_texts() + ["A <|ENDOFTEXT|> b<|EndOfText|>C <|endoftext|>"], Tokenizer.from_file(path)
     rows = pack_documents(docs(spark, texts).repartition(3), path, capacity, keep_ids=True).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -69,3 +69,8 @@ def test_plan_needs_no_more_sequences_than_piece_by_piece_best_fit():
         more += len(used) - best_fit_decreasing(lengths, capacity)
         assert len(used) <= best_fit_decreasing(lengths, capacity) + 1
     assert more <= 5
+
+
+def test_single_pieces_of_many_large_lengths_are_paired():
+    plan = plan_sequences({length: 1 for length in range(1400, 2048)})
+    assert len({first for _, _, _, first, _, _ in plan}) == 324

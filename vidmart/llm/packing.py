@@ -73,11 +73,13 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
             large.pop()
             continue
         fits = bisect.bisect_right(large, capacity - length)
+        if fits == len(large) and left[length] == 1:
+            fits -= 1  # the last piece of a length has no partner among its own
         while fits and not left[large[fits - 1]]:
             large.pop(fits - 1)
             fits -= 1
         partner = large[fits - 1] if fits else None
-        if partner is None or (partner == length and left[length] == 1):
+        if partner is None:
             n = left[length]
             put(length, n, sequences, 1, 0)
             leave(capacity - length, sequences, n)
@@ -151,10 +153,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
         for batch in text_slices(batches):
             rows: list[tuple] = []
             for k, text in enumerate(batch.column("text").to_pylist()):
-                raw = (text or "").encode("utf-8", "replace")
+                words = (raw := (text or "").encode("utf-8", "replace")).split()
                 if b"\xcc" not in raw and b"\xcd" not in raw:  # no accent that a capital letter may take up differently
-                    raw = raw.lower()
-                ids = b"".join(map(ids_of, raw.split())) + end
+                    # lower-casing could turn a word with "<" into a special token
+                    words = raw.lower().split() if b"<" not in raw else [w if b"<" in w else w.lower() for w in words]
+                ids = b"".join(map(ids_of, words)) + end
                 for start in range(0, len(ids), 4 * capacity):
                     own = ids[start:start + 4 * capacity]
                     length = len(own) // 4

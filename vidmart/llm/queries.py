@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmart.llm import decontaminate, html_text, likelihood, line_dedup, packing, quality, simhash, token_counts
+from vidmart.llm import (
+    decontaminate, html_text, likelihood, line_dedup, packing, quality, resampling, sharding, simhash, token_counts,
+)
 from vidmart.llm import personal_data as personal
 from vidmart.llm.common import read_table, tokenizer_file
+from vidmart.session import new_run_dir
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +83,31 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 10 == 0
     return likelihood.document_likelihoods(docs.withColumn("held_out", held_out), tokenizer_file("piece_bpe_32k.model"),
                                            language_col="lang")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much it looks like the benchmark, its score, and its rank if it is among those drawn."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def run_digests(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Per row: number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    text = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in (
+        "start", "length", "period"))), F.lit("\n")))
+    words = F.trim(F.regexp_replace(F.coalesce("collapsed", F.lit("")), "[\t-\r ]+", " "))
+    return found.select("*", longest.alias("longest")).select(
+        id_col, F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(text, ""), 256).alias("runs_sha256"), F.sha2(words, 256).alias("collapsed_sha256"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its place in eight written shards of nearly equal bytes."""
+    docs, path = read_table(spark, data_dir, "documents"), new_run_dir(spark, "shards")
+    sharding.write_shards(docs, path)
+    return sharding.read_shards(spark, path, docs.schema).select(
+        "doc_id", sharding.text_bytes().alias("size"), F.crc32(F.encode(F.coalesce("text", F.lit("")), "utf-8"))
+        .alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
