@@ -44,7 +44,7 @@ class BuildOutput:
         return f"{self.root}/{model}"
 
 
-def _in_parallel(*jobs) -> None:
+def in_parallel(*jobs) -> None:
     """Run independent write jobs concurrently; Spark schedules their tasks side by side."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         for f in [pool.submit(job) for job in jobs]:
@@ -62,7 +62,7 @@ def build_models(spark: SparkSession, raw_videos: DataFrame, category_list: Data
     staged = m.stage_videos(raw_videos)
     clean = m.clean_videos(staged)
     dim = m.category_dim(category_list, as_of)
-    _in_parallel(
+    in_parallel(
         lambda: staged.write.mode("overwrite").parquet(out.path("staged_videos")),
         lambda: write_monthly_partitions(clean, out.path("clean_videos")),
         lambda: materialize_table(dim, out.path("category_dim"), ["category_id"]),
@@ -74,7 +74,7 @@ def build_models(spark: SparkSession, raw_videos: DataFrame, category_list: Data
     with_cat = m.attach_category(clean_t, dim_t)
     cat = m.category_daily(with_cat)
     viral = m.viral_videos(with_cat, as_of)
-    _in_parallel(
+    in_parallel(
         lambda: materialize_table(chan, out.path("channel_daily"), ["channel_id", "published_date"]),
         lambda: materialize_table(cat, out.path("category_daily"), ["category_name", "published_date"]),
         lambda: materialize_table(viral, out.path("viral_videos"), ["published_date", "video_id"]),

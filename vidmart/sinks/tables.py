@@ -159,15 +159,20 @@ class AppendOnlyStore:
                                for r in read_manifest(self.spark, self.manifest, _PART_SCHEMA)]
         return self._part_rows
 
+    def loads(self) -> dict[str, str | None]:
+        """Every load's id and folder in the order of loading, the base as ``base``; None if it added nothing."""
+        found = {"base": self.base} if self.base else {}
+        return found | {load_id: path if rows else None for load_id, path, rows in self._parts()}
+
     def paths(self) -> list[str]:
-        parts = [path for _, path, rows in self._parts() if rows > 0]
-        return ([self.base] if self.base else []) + parts
+        return [path for path in self.loads().values() if path]
 
     def has_load(self, load_id: str) -> bool:
         return any(lid == load_id for lid, _, _ in self._parts())
 
-    def read(self) -> DataFrame:
-        paths = self.paths()
+    def read(self, loads: list[str] | None = None) -> DataFrame:
+        """All stored rows, or those of the given loads."""
+        paths = self.paths() if loads is None else [path for k, path in self.loads().items() if k in loads and path]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return conform(self.spark.read.schema(self.schema).parquet(*paths), self.schema)
@@ -184,3 +189,63 @@ class AppendOnlyStore:
         entry.coalesce(1).write.mode("append").json(self.manifest)
         self._parts().append((load_id, path, rows))
         return rows
+
+
+_MONTH_PARTS = "version long, name string, month int, path string, replaces boolean, source string"
+
+
+class MonthlyTables:
+    """Tables kept in monthly parts that change together.
+
+    A change writes new parts to folders of their own and then publishes them all
+    in one manifest entry, so readers see every table before the change or every
+    table after it. Months without a new part keep their folders.
+
+    ``source`` tells what a part was made from. Entries without a folder only note
+    that a source was used.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.manifest = f"{self.root}/_manifest"
+        self._entries = None
+
+    def entries(self) -> list[tuple]:
+        """Version, name, month, path, replaces and source of every published part, in order."""
+        if self._entries is None:
+            self._entries = sorted(map(tuple, read_manifest(self.spark, self.manifest, _MONTH_PARTS)),
+                                   key=lambda e: e[0])
+        return self._entries
+
+    def sources(self, name: str) -> list[str]:
+        return [source for _, own, _, _, _, source in self.entries() if own == name]
+
+    def parts(self, name: str) -> dict[int, list[str]]:
+        """The folders of each month."""
+        found: dict[int, list[str]] = {}
+        for _, own, month, path, replaces, _ in self.entries():
+            if own == name and path:
+                found[month] = [path] if replaces else [*found.get(month, []), path]
+        return found
+
+    def read(self, name: str, schema: StructType, months: list[int] | None = None) -> DataFrame:
+        """A table, or those of its months that are given."""
+        found = self.parts(name)
+        return self.read_parts([p for m in sorted(found) if months is None or m in months for p in found[m]], schema)
+
+    def read_parts(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write(self, name: str, df: DataFrame, ts_col: str, sort_cols: list[str]) -> dict[int, str]:
+        """Write ``df`` by month of ``ts_col``, unpublished; returns the folder of each month that has rows."""
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
+        write_monthly_partitions(df, path, ts_col, tuple(sort_cols))
+        months = read_monthly_partitions(self.spark, path, StructType()).distinct().collect()
+        return {r[MONTH_KEY]: f"{path}/{MONTH_KEY}={r[MONTH_KEY]}" for r in months}
+
+    def publish(self, parts: list[tuple[str, int | None, str | None, bool, str | None]]) -> None:
+        """Publish parts (name, month, path, replaces, source) together."""
+        version = max((e[0] for e in self.entries()), default=0) + 1
+        rows = [(version, *part) for part in parts]
+        self.spark.createDataFrame(rows, _MONTH_PARTS).coalesce(1).write.mode("append").json(self.manifest)
+        self.entries().extend(rows)
