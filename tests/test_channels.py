@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from vidmart.operators import channels as ch
 from vidmart.sources.tables import read_table
+from tests.oracle import assert_same_rows, duck
 from vidmart.plans.channels import (
-    channel_refresh_report, channel_snapshots, publish_merge, run_channel_upsert, run_stale_prune, run_weekly_refresh,
+    CHANNEL_HISTORY_SQL, channel_history, channel_quarantine, channel_refresh_report, channel_snapshots, publish_merge,
+    quarantine_rejects, run_channel_upsert, run_stale_prune, run_weekly_refresh, upsert_channels,
 )
 from vidmart.schemas import CHANNEL_BATCH, CHANNEL_PAGES, RAW_CHANNELS
 from vidmart.session import new_run_dir
@@ -142,3 +144,41 @@ def test_weekly_refresh_reports_its_runs(spark, sf001):
     runs, expected = spark.read.parquet(report.runs), channel_refresh_report(spark, sf001)
     assert sorted(runs.collect()) == sorted(expected.collect())
     assert runs.agg(F.sum("processed")).first()[0] >= report.inserted + report.updated > 0
+
+
+def test_versions_join_equal_neighbours_and_leave_no_gaps(spark):
+    def staged(cid, name, at, views=1, text="d"):
+        return (cid, name, text, None, "US", views, 1, 1, at)
+    # made-up stagings: an older version, an equal load time, two equal refreshes, then a change and back
+    batch = spark.createDataFrame([
+        staged("UCold", "Before", T - DAY), staged("UCold", "Ignored", T), staged("UCold", "Old", T + DAY),
+        staged("UCold", "Next", T + 2 * DAY), staged("UCold", "Next", T + 3 * DAY), staged("UCold", "Old", T + 4 * DAY),
+        staged("UCold", "Old", T + 4 * DAY), staged("UCins", "B", T, None, None), staged("UCins", "A", T),
+        staged("bad", "x", T)], CHANNEL_BATCH)
+    rows = ch.channel_versions(stored(spark), batch).orderBy("channel_id", "valid_from").collect()
+    found = [(r.channel_name, r.valid_from, r.valid_to, r.is_current) for r in rows if r.channel_id == "UCold"]
+    assert found == [("Before", T - DAY, T, False), ("Old", T, T + 2 * DAY, False),
+                     ("Next", T + 2 * DAY, T + 4 * DAY, False), ("Old", T + 4 * DAY, None, True)]
+    assert [(r.channel_name, r.description, r.view_count) for r in rows if r.channel_id == "UCins"] == [("B", "", 0)]
+
+
+def test_history_matches_sql_and_its_current_versions_the_upsert(spark, sf01):
+    history = channel_history(spark, sf01)
+    assert_same_rows(history, duck(sf01), CHANNEL_HISTORY_SQL)
+    values = ["channel_id", *ch.VERSION_VALUES]
+    current, stored_after = history.where("is_current").select(*values), upsert_channels(spark, sf01).select(*values)
+    assert current.exceptAll(stored_after).count() == 0 and stored_after.exceptAll(current).count() == 0
+
+
+def test_quarantine_is_the_same_in_any_order_and_after_replays(spark):
+    pages = _channel_pages(spark)
+    runs = [pages.where(F.col("run_id") == r) for r in ("channels_a", "channels_b")]
+    tables = []
+    for order in (runs, [*reversed(runs), *runs, pages.union(pages)]):
+        table = channel_quarantine(spark)
+        added = [quarantine_rejects(table, run) for run in order]
+        assert sum(added) == 2 and not any(added[2:])
+        tables.append(sorted(map(tuple, table.read().collect())))
+    assert tables[0] == tables[1] == [
+        ("channels_a", 1, 1, T, "bad_counter", "UCnew", "  Name\u3000", "1.2K", "3", None),
+        ("channels_b", 1, 1, T + DAY, "empty_name", "UCfresh", " ", "10", "3", None)]

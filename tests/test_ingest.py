@@ -113,21 +113,25 @@ def test_daily_load_first_write_wins_and_replay_adds_nothing(spark):
 
 
 def test_bad_counter_fails_the_load_or_is_returned(spark):
-    # made-up responses: v1 has a bad counter in one of two copies, v2 in its only one
+    # made-up responses: v1 has a bad counter in the older of two copies, v2 two in one run's only copy
     search, details = _pages(spark)
-    bad = spark.createDataFrame([("search_2026-05-31_a", 2, START, "v1", json.dumps({"items": [
-        detail_item("v1", views="1.2K")]})), ("search_2026-05-30_b", 1, START, "v2", json.dumps({"items": [
-            detail_item("v2", likes="many")]}))], DETAIL_PAGES)
+    bad = spark.createDataFrame([
+        ("search_2026-05-31_a", 0, START - dt.timedelta(hours=1), "v1", json.dumps({"items": [
+            detail_item("v1", views="1.2K")]})),
+        ("search_2026-05-30_b", 1, START, "v2", json.dumps({"items": [detail_item("v2", likes="many", views="")]})),
+    ], DETAIL_PAGES)
     details = details.unionByName(bad)
     store = AppendOnlyStore(spark, new_run_dir(spark, "test_store"), RAW_VIDEOS)
     with pytest.raises(Exception, match="non-integer"):
         run_daily_video_load(search, details, store)
     assert store.read().count() == 0
     rejects = new_run_dir(spark, "test_rejects")
-    assert run_daily_video_load(search, details, store, rejects=rejects).added == 2
+    for added in (2, 0):  # the same load again adds neither videos nor rejects
+        assert run_daily_video_load(search, details, store, load_id="day", rejects=rejects).added == added
     stored = {r.video_id: r for r in store.read().collect()}
     assert stored["v1"].view_count == 99 and stored["v2"].title != "other"  # run b's copy waits
-    assert sorted(r.video_id for r in spark.read.parquet(rejects).collect()) == ["v1", "v2"]
+    found = sorted((r.run_id, r.video_id, r.counter, r.value) for r in plans.read_load_rejects(spark, rejects).collect())
+    assert found == [("search_2026-05-30_b", "v2", "like_count", "many"), ("search_2026-05-30_b", "v2", "view_count", "")]
 
 
 def test_details_and_their_history(spark, tmp_path):

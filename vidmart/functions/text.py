@@ -51,3 +51,8 @@ def matched_terms(title: Column, terms: list[str] | None = None) -> Column:
     terms = terms or SEARCH_TERMS
     hits = [F.when(F.coalesce(title.rlike(term_pattern(t)), F.lit(False)), F.lit(t)) for t in terms]
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
+
+
+def title_words(title: Column) -> Column:
+    """The different words of a title in lower case: its longest runs of letters and digits."""
+    return F.array_distinct(F.array_remove(F.split(F.lower(title), r"[^\p{L}\p{N}]+"), ""))

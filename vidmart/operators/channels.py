@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vidmart.functions.text import is_valid_channel_id, strip_unicode
 from vidmart.operators.models import ts_literal
-from vidmart.schemas import CHANNEL_COUNTERS, RAW_CHANNEL_COLUMNS
+from vidmart.schemas import CHANNEL_COUNTERS, CHANNEL_REJECTS, RAW_CHANNEL_COLUMNS
 from vidmart.sources.pages import ITEM_TEXTS, latest_fetch, utc_timestamp
 
 DESCRIPTION_CHARS = 1000
@@ -29,8 +29,8 @@ def lenient_long(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(0).cast("long")).otherwise(text.try_cast("long"))
 
 
-def normalize_channels(items: DataFrame) -> DataFrame:
-    """The nine stored columns from raw channel items (plus the item's keys)."""
+def normalize_channels(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The nine stored columns from raw channel items (plus the item's keys and the columns to ``keep``)."""
     return items.select(
         "run_id", "batch_no", "item_pos", "channel_id",
         F.coalesce(strip_unicode(F.col("title")), F.lit("")).alias("channel_name"),
@@ -38,7 +38,7 @@ def normalize_channels(items: DataFrame) -> DataFrame:
         utc_timestamp(F.col("published_at")).alias("published_at"),
         "country",
         *[lenient_long(F.col(c)).alias(c) for c in CHANNEL_COUNTERS],
-        F.col("fetched_at").alias("load_ts"),
+        F.col("fetched_at").alias("load_ts"), *(keep or []),
     )
 
 
@@ -58,6 +58,14 @@ def with_rejection_reason(normalized: DataFrame) -> DataFrame:
     return normalized.withColumn("reason", rejection_reason())
 
 
+def rejected_items(items: DataFrame) -> DataFrame:
+    """Raw channel items that the refresh doesn't save, with the reason and their values as sent."""
+    sent = F.struct("title", *CHANNEL_COUNTERS).alias("sent")
+    checked = with_rejection_reason(normalize_channels(items.select("*", sent), ["sent"]))
+    return checked.where(F.col("reason").isNotNull()).select(
+        "run_id", "batch_no", "item_pos", "load_ts", "reason", "channel_id", "sent.*").select(*CHANNEL_REJECTS.names)
+
+
 def merge_newer(stored: DataFrame, winners: DataFrame, original: DataFrame | None = None) -> DataFrame:
     """Insert new ids; update a stored id (except published_at) only when the
     incoming load_ts is strictly newer. Adds ``action``: inserted, updated or unchanged.
@@ -110,15 +118,37 @@ def batch_in_stored_form(valid: DataFrame) -> DataFrame:
         "country", *[F.coalesce(F.col(c), zero).alias(c) for c in CHANNEL_COUNTERS], "load_ts")
 
 
-def batch_winners(batch: DataFrame) -> DataFrame:
-    """Per valid staged id, the newest row (ties: greatest by the value columns, nulls lowest)."""
+def batch_winners(batch: DataFrame, keys: tuple[str, ...] = ("channel_id",)) -> DataFrame:
+    """Per valid staged id (or other ``keys``), the newest row (ties: greatest by the value columns, nulls lowest)."""
     valid = batch_rejects(batch).where(F.col("reason").isNull()).drop("reason")
-    winner = F.max_by(F.struct(*[c for c in RAW_CHANNEL_COLUMNS if c != "channel_id"]),
+    winner = F.max_by(F.struct(*[c for c in RAW_CHANNEL_COLUMNS if c not in keys]),
                       F.struct("load_ts", *BATCH_TIE_ORDER))
-    raw = valid.groupBy("channel_id").agg(winner.alias("_w")).select("channel_id", "_w.*")
+    raw = valid.groupBy(*keys).agg(winner.alias("_w")).select(*keys, "_w.*")
     return batch_in_stored_form(raw)
 
 
+VERSION_VALUES = ["channel_name", "description", "country", *CHANNEL_COUNTERS]
+
+
+def channel_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every version of a channel among the stored and the valid staged rows, with the period in which it held.
+
+    Of rows with one load time the stored one counts, else the upsert's winner.
+    Neighbouring rows with equal values are one version. A period ends where the
+    next one begins, so a channel's periods leave no gap, and the last is current.
+    The windows run over one channel's refreshes.
+    """
+    key = ("channel_id", "load_ts")
+    rows = (stored.select(*RAW_CHANNEL_COLUMNS, F.lit(True).alias("_stored"))
+            .unionByName(batch_winners(batch, key).withColumn("_stored", F.lit(False)))
+            .groupBy(*key).agg(F.max_by(F.struct(*VERSION_VALUES), "_stored").alias("_v")))
+    in_time = Window.partitionBy("channel_id").orderBy("load_ts")
+    begins = rows.withColumn("_same", F.lag("_v").over(in_time).eqNullSafe(F.col("_v"))).where(~F.col("_same"))
+    ends = F.lead("load_ts").over(in_time)
+    return begins.select("channel_id", F.col("load_ts").alias("valid_from"), ends.alias("valid_to"),
+                         ends.isNull().alias("is_current"), "_v.*")
+
+
 def item_winners(valid_items: DataFrame) -> DataFrame:
     """Per valid refreshed id, the newest item; ties go to the latest (run_id, batch_no, position)."""
     winner = F.max_by(F.struct(*[c for c in RAW_CHANNEL_COLUMNS if c != "channel_id"]),

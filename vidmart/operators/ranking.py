@@ -37,6 +37,22 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     return ranked.withColumn(rank_col, F.col("_offset") + local + 1).drop("_pid", "_mono", "_offset")
 
 
+def exact_medians(df: DataFrame, key: str, value: str, tie: str, median_col: str = "median") -> DataFrame:
+    """The exact median of ``value`` for each ``key`` (not null), the mean of the middle two for an even number.
+
+    All rows are numbered by key and value over range partitions, so that a key with
+    a large share of them is spread over many tasks. The middle rows are then looked
+    up by number. ``tie`` tells rows with equal values apart; null values don't count.
+    """
+    rows = df.select(key, value, tie).where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    ranked = global_rank(rows, [F.col(c).asc() for c in (key, value, tie)], "_rank")
+    spans = ranked.groupBy(key).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    first, n = F.col("_first"), F.col("_n")
+    middle = spans.select(key, F.explode(F.array(first + F.floor((n - 1) / 2), first + F.floor(n / 2))).alias("_rank"))
+    return (middle.join(ranked.select("_rank", value), "_rank")
+            .groupBy(key).agg(F.avg(F.col(value).cast("double")).alias(median_col)))
+
+
 # Largest k whose top-k list is broadcast to look up attributes for it.
 TOP_K_BROADCAST_LIMIT = 100_000
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from vidmart.operators import channels as ch
 from vidmart.operators.models import DEFAULT_AS_OF
 from vidmart.operators.ranking import global_rank, top_k_rank
-from vidmart.schemas import RAW_CHANNEL_COLUMNS, RAW_CHANNELS
+from vidmart.schemas import CHANNEL_REJECTS, RAW_CHANNEL_COLUMNS, RAW_CHANNELS
 from vidmart.session import checkpointed, new_run_dir, use_utc
 from vidmart.sinks.export import export_csv, read_exported_csv
-from vidmart.sinks.tables import SnapshotTable
+from vidmart.sinks.tables import AppendOnlyStore, SnapshotTable
 from vidmart.sources.pages import read_channel_items
 from vidmart.sources.tables import read_table, table_path
 
@@ -119,9 +119,37 @@ def missing_channel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.missing_ids(_read(spark, data_dir, "channel_pages"))
 
 
+def channel_quarantine(spark: SparkSession) -> AppendOnlyStore:
+    """An empty table for rejected channel items, to be kept across refreshes."""
+    return AppendOnlyStore(spark, new_run_dir(spark, "channel_quarantine"), CHANNEL_REJECTS)
+
+
+def quarantine_rejects(table: AppendOnlyStore, channel_pages: DataFrame) -> int:
+    """Add the rejected items of some runs' pages as one part; returns how many are new.
+
+    Items that the table has already stay as they are, so a run can be repeated,
+    also with pages that landed later, and runs can come in any order.
+    """
+    key = ["run_id", "batch_no", "item_pos", "load_ts"]
+    found = ch.rejected_items(read_channel_items(channel_pages))
+    return table.append(found.join(table.read().select(*key), key, "left_anti"))
+
+
+def channel_refresh_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected items of all refresh runs with their reason and their values as sent."""
+    table = channel_quarantine(spark)
+    quarantine_rejects(table, _read(spark, data_dir, "channel_pages"))
+    return table.read()
+
+
 # ---------------------------------------------------------------- staged channel batch
 
 
+def channel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each channel, stored or staged, with its validity period."""
+    return ch.channel_versions(_read(spark, data_dir, "raw_channels"), _read(spark, data_dir, "channel_batch"))
+
+
 def latest_channel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest staged row per exact channel id (null ids form one group), no validation."""
     batch = _read(spark, data_dir, "channel_batch")
@@ -341,3 +369,22 @@ CHANNEL_REFRESH_BACKLOG_SQL = """SELECT channel_id, count(*) AS videos, min(publ
 FROM raw_videos WHERE channel_id IS NOT NULL AND trim(channel_id, ' ') <> ''
   AND channel_id NOT IN (SELECT channel_id FROM raw_channels)
 GROUP BY channel_id"""
+
+CHANNEL_HISTORY_SQL = f"""WITH staged AS ({_STORED_FORM} FROM (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY channel_id, load_ts ORDER BY channel_name DESC NULLS LAST,
+        description DESC NULLS LAST, country DESC NULLS LAST, view_count DESC NULLS LAST,
+        subscriber_count DESC NULLS LAST, video_count DESC NULLS LAST) AS rn
+    FROM channel_batch
+    WHERE channel_id IS NOT NULL AND {_VALID_ID} AND channel_name IS NOT NULL AND channel_name <> '')
+  WHERE rn = 1)),
+seen AS (
+  SELECT *, row(channel_name, description, country, view_count, subscriber_count, video_count)::VARCHAR AS v FROM (
+    SELECT * FROM raw_channels UNION ALL
+    SELECT * FROM staged WHERE (channel_id, load_ts) NOT IN (SELECT (channel_id, load_ts) FROM raw_channels))),
+begun AS (
+  SELECT * FROM (SELECT *, lag(v) OVER (PARTITION BY channel_id ORDER BY load_ts) AS before FROM seen)
+  WHERE before IS DISTINCT FROM v)
+SELECT channel_id, load_ts AS valid_from, lead(load_ts) OVER w AS valid_to, lead(load_ts) OVER w IS NULL AS is_current,
+  channel_name, description, country, view_count, subscriber_count, video_count
+FROM begun WINDOW w AS (PARTITION BY channel_id ORDER BY load_ts)"""

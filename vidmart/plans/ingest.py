@@ -8,6 +8,8 @@ the load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +17,11 @@ from vidmart.operators import ingest as ing
 from vidmart.operators.loads import LOAD_ORDER, LoadReport, insert_if_new
 from vidmart.operators.models import DEFAULT_AS_OF
 from vidmart.operators.ranking import global_rank
-from vidmart.schemas import RAW_VIDEOS
+from vidmart.schemas import LOAD_REJECTS, RAW_VIDEOS
 from vidmart.session import checkpointed, new_run_dir, use_utc
 from vidmart.sinks.tables import AppendOnlyStore
 from vidmart.sources.pages import (
-    bad_counter_items, detail_items, hits_of_pages, read_search_hits, read_video_details, search_page_bodies,
+    detail_items, hits_of_pages, read_search_hits, read_video_details, search_page_bodies,
 )
 from vidmart.sources.tables import read_table, table_path
 
@@ -77,21 +79,36 @@ def run_daily_video_load(search_pages: DataFrame, detail_pages: DataFrame, store
                          load_id: str | None = None, rejects: str | None = None) -> LoadReport:
     """The daily load: capped pages -> hits -> details -> insert-if-new into ``store``.
 
-    A counter that is no integer fails the load. With a ``rejects`` folder, the
-    items with such counters are added to it, and their videos wait for a later
-    load unless the run has another copy of their details.
+    A counter that is no integer fails the load. With a ``rejects`` folder, each such
+    counter of a hit's latest details is written there instead, in a part of its own
+    for each load (see ``read_load_rejects``), and only the other hits are stored.
     """
-    hits = ing.taken_hits(search_pages)
+    load_id = load_id or uuid.uuid4().hex
+    if store.has_load(load_id):
+        return LoadReport(0, 0)
+    enriched = ing.enrich_hits(ing.taken_hits(search_pages), detail_pages, collect_bad=bool(rejects))
     if rejects:
-        bad = bad_counter_items(detail_pages)
-        bad.write.mode("append").parquet(rejects)
-        good = detail_items(detail_pages, skip_bad_counters=True).select("run_id", "video_id")
-        held = bad.select("run_id", "video_id").join(good, ["run_id", "video_id"], "left_anti")
-        hits = hits.join(held, ["run_id", "video_id"], "left_anti")
-    enriched = ing.enrich_hits(hits, detail_pages, skip_bad_counters=bool(rejects))
+        enriched = checkpointed(enriched)
+        found = enriched.select("run_id", "page_no", "item_pos", "video_id", F.inline("bad_counters"))
+        # a load that stopped halfway writes its part again when it is repeated
+        found.write.mode("overwrite").parquet(f"{rejects}/load={load_id}")
+        enriched = enriched.where(F.coalesce(F.size("bad_counters"), F.lit(0)) <= 0)
     return insert_if_new(store, enriched, LOAD_ORDER, load_id)
 
 
+def read_load_rejects(spark: SparkSession, rejects: str) -> DataFrame:
+    """One row per hit and counter that kept it from being stored, over all loads that wrote to ``rejects``."""
+    return spark.read.schema(LOAD_REJECTS).parquet(rejects).select(*LOAD_REJECTS.names)
+
+
+def video_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters that are no integers among the details of the daily load's hits; all other hits are loaded."""
+    rejects = new_run_dir(spark, "video_load_rejects")
+    run_daily_video_load(_pages(spark, data_dir, "search_pages"), _pages(spark, data_dir, "detail_pages"),
+                         video_store(spark, data_dir), rejects=rejects)
+    return read_load_rejects(spark, rejects)
+
+
 def daily_video_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored video table after loading every landed run."""
     store = video_store(spark, data_dir)

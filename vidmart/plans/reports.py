@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidmart.functions.durations import duration_category
+from vidmart.functions.text import title_words
 from vidmart.operators import models as m
-from vidmart.operators.ranking import maybe_broadcast, top_k_rank
+from vidmart.operators.models import ts_literal
+from vidmart.operators.ranking import exact_medians, maybe_broadcast, top_k_rank
 from vidmart.operators.rollups import category_daily_rollup
 from vidmart.plans import models as pm
 from vidmart.plans.models import CATEGORY_DAILY_ROLLUP_SQL, CLEAN_VIDEOS_SQL, VIDEOS_WITH_CATEGORY_SQL
@@ -17,6 +21,8 @@ from vidmart.sources.tables import read_table
 HOT_SHARE = 0.01
 QUANTILE_ACCURACY = 10000  # rank error at most n / 10000
 TREND_DAYS = 7
+SKETCH_LOG_SIZE = 14  # a distinct-count sketch keeps up to 2 ** 14 hashes
+SKETCH_ITEMS = 16384  # values that a frequency sketch keeps track of
 
 
 def _hours_between(start, end):
@@ -103,17 +109,26 @@ def category_engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         F.col("views_7d").cast("double")) * 100.0)
 
 
-def approx_daily_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct channels per publish day, within 5% and exact below 100 channels.
+def channel_sketches(clean: DataFrame) -> DataFrame:
+    """Per publish day a mergeable sketch of the channels that published, to be kept or merged by ``channel_reach``."""
+    # a sketch skips empty texts, but an empty channel id counts
+    marked = F.concat(F.lit("c"), F.col("channel_id"))
+    return (clean.groupBy(F.to_date("published_at").alias("published_date"))
+            .agg(F.theta_sketch_agg(marked, SKETCH_LOG_SIZE).alias("channels")))
+
 
-    Counts are exact: (day, channel) pairs are de-duplicated in every task
-    before the shuffle (a hot channel costs one row per task and day) and then
-    counted per day. A cardinality sketch is not used because the answer must
-    be exact for small days, which sketches do not guarantee.
+def channel_reach(sketches: DataFrame, *by: Column | str) -> DataFrame:
+    """Estimated distinct channels for each group of sketches, e.g. for each week.
+
+    Exact up to 2 ** SKETCH_LOG_SIZE channels, beyond that within 5 % (six standard errors).
     """
-    c = pm.clean(spark, data_dir).select(F.to_date("published_at").alias("published_date"), "channel_id")
-    pairs = c.distinct()
-    return pairs.groupBy("published_date").agg(F.count(F.lit(1)).cast("double").alias("estimated_channels"))
+    merged = sketches.groupBy(*by).agg(F.theta_union_agg("channels", SKETCH_LOG_SIZE).alias("_all"))
+    return merged.select("*", F.theta_sketch_estimate("_all").cast("double").alias("estimated_channels")).drop("_all")
+
+
+def approx_daily_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct channels per publish day, from one sketch per task and day instead of all their ids."""
+    return channel_reach(channel_sketches(pm.clean(spark, data_dir)), "published_date")
 
 
 def approx_view_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,18 +140,67 @@ def approx_view_quantiles_by_category(spark: SparkSession, data_dir: str) -> Dat
                                                     for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def hot_values(df: DataFrame, col: str, share: float) -> DataFrame:
+    """The values of a text column that hold at least ``share`` of the rows, with their exact row count.
+
+    A sketch of bounded size names the candidates: its error, 3.5 / SKETCH_ITEMS of
+    all rows at most, is far below ``share``, so it misses none. Only these few are
+    then counted, and no other value is ever shuffled. Null is a value.
+    """
+    marked = F.coalesce(F.concat(F.lit("="), F.col(col)), F.lit("null")).alias("_marked")
+    rows, k = df.select(marked), math.ceil(1.1 / share)
+    found = rows.agg(F.expr(f"approx_top_k(_marked, {k}, {SKETCH_ITEMS})").alias("_top"), F.count(F.lit(1)).alias("_n"))
+    top, n = found.first()
+    candidates = [item["item"] for item in top or []]
+    counted = rows.where(F.col("_marked").isin(candidates)).groupBy("_marked").agg(F.count(F.lit(1)).alias("rows"))
+    value = F.when(F.col("_marked") != "null", F.expr("substring(_marked, 2)"))
+    return counted.where(F.col("rows") >= share * n).select(
+        value.alias(col), "rows", (F.col("rows") / F.lit(n)).alias("share"))
+
+
 def approx_hot_channels(spark: SparkSession, data_dir: str, share: float = HOT_SHARE) -> DataFrame:
-    """Channels holding at least ``share`` of stored videos (null is a key), with their share.
+    """Channels holding at least ``share`` of stored videos (null is a key), with their share."""
+    found = hot_values(read_table(spark, data_dir, "raw_videos"), "channel_id", share)
+    return found.withColumnRenamed("rows", "estimated_rows")
+
+
+def breakout_videos(spark: SparkSession, data_dir: str, min_ratio: float = 10) -> DataFrame:
+    """Clean videos with at least ``min_ratio`` times the median views of their channel."""
+    v = pm.clean(spark, data_dir).where(F.trim("channel_id") != "").select(
+        "video_id", "channel_id", "title", "published_at", "view_count")
+    medians = exact_medians(v, "channel_id", "view_count", "video_id", "channel_median_views")
+    ratio = F.col("view_count") / F.col("channel_median_views")
+    return (v.join(medians.where("channel_median_views > 0"), "channel_id").withColumn("view_ratio", ratio)
+            .where(F.col("view_ratio") >= min_ratio)
+            .select("video_id", "channel_id", "title", "published_at", "view_count", "channel_median_views", "view_ratio"))
+
+
+def rising_words(videos: DataFrame, as_of, days: int = TREND_DAYS) -> DataFrame:
+    """Title words that a larger share of the videos uses in the last ``days`` days than in as many before.
 
-    Counting per channel is a partial aggregate (one row per channel per task
-    before the shuffle); the table size is a one-row aggregate joined by broadcast.
+    Both periods are counted in one scan. Each video adds its words and one null,
+    whose counts are the totals.
     """
-    v = read_table(spark, data_dir, "raw_videos").select("channel_id")
-    counts = v.groupBy("channel_id").agg(F.count(F.lit(1)).alias("estimated_rows"))
-    total = v.agg(F.count(F.lit(1)).alias("_n"))
-    j = counts.crossJoin(F.broadcast(total))
-    return (j.where(F.col("estimated_rows") >= F.col("_n") * share)
-             .select("channel_id", "estimated_rows", (F.col("estimated_rows") / F.col("_n")).alias("share")))
+    end = ts_literal(as_of)
+    middle, start = end - F.make_dt_interval(F.lit(days)), end - F.make_dt_interval(F.lit(2 * days))
+    seen = videos.where((F.col("published_at") >= start) & (F.col("published_at") < end)).select(
+        (F.col("published_at") >= middle).alias("now"),
+        F.explode(F.array_append(title_words(F.col("title")), F.lit(None).cast("string"))).alias("word"))
+    counts = checkpointed(seen.groupBy("word").agg(F.count_if("now").alias("videos"),
+                                                   F.count_if(~F.col("now")).alias("videos_before")))
+    totals = counts.where("word is null").select(F.col("videos").alias("_now"), F.col("videos_before").alias("_before"))
+
+    def part(n: str, total: str) -> Column:
+        return F.coalesce(F.try_divide(F.col(n).cast("double"), F.col(total).cast("double")), F.lit(0.0))
+    return (counts.where("word is not null").crossJoin(F.broadcast(totals))  # one row
+            .select("word", "videos", "videos_before", part("videos", "_now").alias("share"),
+                    part("videos_before", "_before").alias("share_before"))
+            .where("share > share_before"))
+
+
+def rising_title_words(spark: SparkSession, data_dir: str, as_of=m.DEFAULT_AS_OF, days: int = TREND_DAYS) -> DataFrame:
+    """Words that more titles use this week than last, new ones included."""
+    return rising_words(pm.clean(spark, data_dir), as_of, days)
 
 
 LOAD_LAG_DAILY_SQL = """SELECT published_at::DATE AS published_date, count(*) AS videos,
@@ -186,3 +250,21 @@ FROM raw_videos GROUP BY channel_id HAVING count(*) >= 0.01 * (SELECT count(*) F
 APPROX_DAILY_CHANNEL_REACH_SQL = f"""SELECT published_at::DATE AS published_date,
   count(DISTINCT channel_id)::DOUBLE AS estimated_channels
 FROM ({CLEAN_VIDEOS_SQL}) GROUP BY 1"""
+
+BREAKOUT_VIDEOS_SQL = f"""WITH v AS (SELECT * FROM ({CLEAN_VIDEOS_SQL}) WHERE trim(channel_id, ' ') <> ''),
+m AS (SELECT channel_id, median(view_count::DOUBLE) AS channel_median_views FROM v GROUP BY 1)
+SELECT video_id, v.channel_id, title, published_at, view_count, channel_median_views,
+  view_count / channel_median_views AS view_ratio
+FROM v JOIN m ON m.channel_id = v.channel_id
+WHERE channel_median_views > 0 AND view_count / channel_median_views >= 10"""
+
+RISING_TITLE_WORDS_SQL = f"""WITH v AS (
+  SELECT video_id, title, published_at >= TIMESTAMP '2026-05-25' AS now FROM ({CLEAN_VIDEOS_SQL})
+  WHERE published_at >= TIMESTAMP '2026-05-18' AND published_at < TIMESTAMP '2026-06-01'),
+w AS (SELECT DISTINCT video_id, now, unnest(regexp_extract_all(lower(title), '[a-z0-9а-я]+')) AS word FROM v),
+c AS (SELECT word, count(*) FILTER (WHERE now) AS videos, count(*) FILTER (WHERE NOT now) AS videos_before
+      FROM w GROUP BY 1),
+n AS (SELECT count(*) FILTER (WHERE now) AS n, count(*) FILTER (WHERE NOT now) AS b FROM v)
+SELECT * FROM (SELECT word, videos, videos_before, coalesce(videos / nullif(n, 0), 0.0) AS share,
+                      coalesce(videos_before / nullif(b, 0), 0.0) AS share_before FROM c, n)
+WHERE share > share_before"""

@@ -32,6 +32,15 @@ RAW_CHANNELS = _fields(
 RAW_CHANNEL_COLUMNS = RAW_CHANNELS.fieldNames()
 CHANNEL_COUNTERS = ["view_count", "subscriber_count", "video_count"]
 
+# What kept a search hit from being stored: a counter of its details that is no integer.
+LOAD_REJECTS = _fields(("run_id", S), ("page_no", I), ("item_pos", I), ("counter", S), ("video_id", S), ("value", S))
+
+# Rejected channel items with their values as sent.
+CHANNEL_REJECTS = _fields(
+    ("run_id", S), ("batch_no", I), ("item_pos", I), ("load_ts", T), ("reason", S), ("channel_id", S), ("title", S),
+    ("view_count", S), ("subscriber_count", S), ("video_count", S),
+)
+
 # Category list as delivered (CSV or table).
 CATEGORY_LIST = _fields(
     ("category_id", I), ("category_name", S), ("category_group", S), ("is_active", S), ("priority", I),

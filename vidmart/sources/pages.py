@@ -101,39 +101,37 @@ def _parsed_details(detail_pages: DataFrame) -> DataFrame:
     return items.select("*", F.from_json("item_json", DETAIL_ITEM).alias("_i"))
 
 
-def _has_bad_counter() -> Column:
-    """A counter of the parsed item is there but is no integer."""
-    counters = F.array(*[F.col(f"_i.statistics.{c}") for c in (
-        "viewCount", "likeCount", "commentCount", "dislikeCount", "favoriteCount")])
-    return F.exists(counters, lambda c: c.isNotNull() & c.try_cast("long").isNull())
+#: Stored counters and their names in a detail item's statistics.
+DETAIL_COUNTERS = {"view_count": "viewCount", "like_count": "likeCount", "comment_count": "commentCount",
+                   "dislike_count": "dislikeCount", "favorite_count": "favoriteCount"}
 
 
-def bad_counter_items(detail_pages: DataFrame) -> DataFrame:
-    """Detail items with a counter that is no integer, as sent."""
-    return _parsed_details(detail_pages).where(_has_bad_counter()).select(
-        "run_id", "batch_no", "fetched_at", "item_pos", F.col("_i.id").alias("video_id"), "item_json")
+def bad_counters() -> Column:
+    """Name and text of the parsed item's counters that are there but are no integers."""
+    sent = F.array(*[F.struct(F.lit(name).alias("counter"), F.col(f"_i.statistics.{field}").alias("value"))
+                     for name, field in DETAIL_COUNTERS.items()])
+    return F.filter(sent, lambda c: c["value"].isNotNull() & c["value"].try_cast("long").isNull())
 
 
-def detail_items(detail_pages: DataFrame, skip_bad_counters: bool = False) -> DataFrame:
+def detail_items(detail_pages: DataFrame, collect_bad: bool = False) -> DataFrame:
     """Every item of every non-null detail body, parsed, with page keys and position.
 
-    A counter that is no integer fails the job, unless such items are to be skipped.
+    A counter that is no integer fails the job. With ``collect_bad`` it is null
+    instead, and ``bad_counters`` lists its name and text.
     """
-    parsed = _parsed_details(detail_pages)
-    if skip_bad_counters:
-        parsed = parsed.where(~_has_bad_counter())
-    return parsed.select(
+    def counter(name: str) -> Column:
+        sent = F.col(f"_i.statistics.{DETAIL_COUNTERS[name]}")
+        return (sent.try_cast("long") if collect_bad else strict_long(sent, DETAIL_COUNTERS[name])).alias(name)
+
+    return _parsed_details(detail_pages).select(
         "run_id", "batch_no", "fetched_at", "item_pos",
         F.col("_i.id").alias("video_id"),
         F.col("_i.snippet.categoryId").alias("category_id"),
-        strict_long(F.col("_i.statistics.viewCount"), "viewCount").alias("view_count"),
-        strict_long(F.col("_i.statistics.likeCount"), "likeCount").alias("like_count"),
-        strict_long(F.col("_i.statistics.commentCount"), "commentCount").alias("comment_count"),
-        strict_long(F.col("_i.statistics.dislikeCount"), "dislikeCount").alias("dislike_count"),
-        strict_long(F.col("_i.statistics.favoriteCount"), "favoriteCount").alias("favorite_count"),
+        *map(counter, DETAIL_COUNTERS),
         F.col("_i.contentDetails.duration").alias("duration"),
         F.col("_i.contentDetails.caption").alias("caption"),
         F.col("_i.topicDetails.topicCategories").alias("topic_categories"),
+        *([bad_counters().alias("bad_counters")] if collect_bad else []),
     ).where(F.col("video_id").isNotNull())
 
 
