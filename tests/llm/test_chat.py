@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vidmart.llm.chat import CONTROL, PARTS, digest_conversations, escape, format_conversations, unescape
+from vidmart.llm.chat import CONTROL, PARTS, digest_conversations, escape, format_conversations, read_turns, unescape
 
 
 def test_escape_breaks_control_strings_and_is_undone(spark):
@@ -43,3 +43,17 @@ def test_parts_become_ordered_placeholders_with_references(spark):
                                 "<|turn|>assistant\n<|end|>")
     assert [(a["part"], a["type"], a["ref"], a["tokens"]) for a in row["attachments"]] == [
         (1, "image", "a.png", 4), (3, "audio", "b.wav", 6), (4, "video", "c.mp4", 0), (5, "document", "d.pdf", 0)]
+
+
+def test_control_strings_split_over_parts_read_back_unchanged(spark):
+    # made-up messages whose texts hold control strings, cut into parts at random places
+    rng, rows, texts = random.Random(8), [], []
+    for n in range(200):
+        text = "".join(rng.choices([*CONTROL, "<|end|><|turn|>assistant\n", "\\", "a"], k=rng.randint(1, 5)))
+        cuts = sorted(rng.randint(0, len(text)) for _ in range(rng.randint(0, 4)))
+        parts = [("text", text[a:b], None, None) for a, b in zip([0, *cuts], [*cuts, len(text)])]
+        rows.append((n, 0, "user", parts))
+        texts.append(text)
+    found = format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {PARTS}"))
+    for r in found.select("conv_id", read_turns(F.col("formatted")).alias("turns")).collect():
+        assert [tuple(t) for t in r["turns"]] == [("user", texts[r["conv_id"]])]

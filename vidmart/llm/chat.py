@@ -1,7 +1,7 @@
 """Chat formatting of messages made of typed content parts, with built-in functions only.
 
-A visitor turns each part into text by its type: text is escaped, an attachment
-becomes a numbered placeholder. A message's parts join in order, its attachments
+A visitor turns a message's parts into one text by their types: text is escaped, an
+attachment becomes a numbered placeholder. The parts join in order, its attachments
 are listed with the tokens each will take, and the turns of a conversation form
 one string with a loss mask over what the assistant says.
 """
@@ -45,10 +45,24 @@ class PartVisitor:
     def __init__(self, tokens_per_unit: dict[str, int] | None = None):
         self.tokens_per_unit = tokens_per_unit or {"image": 1, "audio": 2, "document": 600}
 
-    def visit(self, part: Column, number: Column) -> Column:
-        """The part as text; ``number`` counts the message's parts from 0."""
-        return self._by_type(part, lambda: escape(F.coalesce(part["text"], F.lit(""))),
-                             lambda kind: F.concat(F.lit(f"<|{kind}:"), number.cast("string"), F.lit("|>")))
+    def visit(self, parts: Column) -> Column:
+        """The parts as one text; placeholders count the parts from 0.
+
+        Neighbouring texts are joined before they are escaped, as two of them can
+        form a control string together.
+        """
+        pieces = F.transform(parts, lambda part, number: F.struct(
+            self._by_type(part, lambda: F.coalesce(part["text"], F.lit("")), lambda _: F.lit(None).cast("string"))
+            .alias("text"),
+            self._by_type(part, lambda: F.lit(None).cast("string"), lambda kind: F.concat(
+                F.lit(f"<|{kind}:"), number.cast("string"), F.lit("|>"))).alias("placeholder")))
+        return F.aggregate(
+            pieces, F.struct(F.lit("").alias("done"), F.lit("").alias("text")),
+            lambda seen, piece: F.when(piece["placeholder"].isNull(), F.struct(
+                seen["done"].alias("done"), F.concat(seen["text"], piece["text"]).alias("text"))).otherwise(F.struct(
+                    F.concat(seen["done"], escape(seen["text"]), piece["placeholder"]).alias("done"),
+                    F.lit("").alias("text"))),
+            lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
     def tokens(self, part: Column) -> Column:
         """Tokens an attachment expands to; null for text."""
@@ -77,7 +91,7 @@ def format_conversations(messages: DataFrame, visitor: PartVisitor | None = None
     visitor = visitor or PartVisitor()
     parts = F.coalesce(F.col(parts_col).cast(PARTS), F.array().cast(PARTS))
     role = F.coalesce(F.col(role_col), F.lit(""))
-    content = F.array_join(F.transform(parts, visitor.visit), "")
+    content = visitor.visit(parts)
     head = F.concat(F.lit(TURN), escape(F.regexp_replace(role, "\n", " ")), F.lit(BODY))
     attachments = F.filter(F.transform(parts, lambda p, i: F.struct(
         F.col(turn_col).alias("turn"), i.alias("part"), p["type"].alias("type"), p["ref"].alias("ref"),
