@@ -1,7 +1,8 @@
 import re
+import tracemalloc
 
 from tests.llm.rows import docs, odd_texts
-from vidmart.llm.decontaminate import benchmark_matches, drop_contaminated
+from vidmart.llm.decontaminate import BenchmarkBlock, _search, benchmark_matches, drop_contaminated
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -50,3 +51,13 @@ def test_removes_affected_rows_with_all_columns(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
     assert drop_contaminated(source, benchmark.limit(0)).count() == 4
     assert drop_contaminated(source.limit(0), benchmark).count() == 0
+
+
+def test_a_word_repeated_in_both_texts_takes_little_memory(spark):
+    text = "la " * 8000
+    tracemalloc.start()
+    _, (found,) = _search(BenchmarkBlock([("q", text)], 10), [f"{text} end"])
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+    assert max(length for _, length, *_ in found) == 8000
+    assert {place for place, *_ in found} == {0, *range(1, 7991)}

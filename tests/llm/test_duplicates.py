@@ -95,3 +95,15 @@ def test_short_repeated_sentences_go_but_chance_repeats_stay(spark):
              for name in ("Ada", "Bob", "Cy")]
     got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in dedup_lines(docs(spark, texts)).collect()}
     assert got == {0: (texts[0], 0), **{i: (texts[i].replace(notice + "\n", ""), 1) for i in (1, 2)}}
+
+
+def test_repeated_rows_are_reduced_to_one_and_null_ids_stay(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (2, "a b c d"), (3, "x y z w"), (3, "x y z w"), (None, "q")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 3]
+
+
+def test_lines_can_be_removed_twice_in_a_row(spark):
+    once = dedup_lines(docs(spark, ["one two three\nown", "one two three\nelse"]))
+    twice = dedup_lines(once)
+    assert twice.columns == once.columns and {r["lines_removed"] for r in twice.collect()} == {0}

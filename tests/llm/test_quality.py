@@ -40,3 +40,12 @@ def test_each_rule_rejects_its_case(spark):
     kept = drop_low_quality(docs(spark, [good, None, ""]))
     assert kept.columns == ["doc_id", "text", "n_words", "fingerprint"] and [r["doc_id"] for r in kept.collect()] == [0]
     assert drop_low_quality(docs(spark, [good]).limit(0)).count() == 0
+
+
+def test_columns_named_like_the_results(spark):
+    text = " ".join(f"the {a}{b} of" for a in ("river", "stone", "cloud") for b in ("way", "bank", "field", "side"))
+    source = spark.createDataFrame([(1, text, "x", "y")], "doc_id long, text string, counts string, failed_rules string")
+    assert drop_low_quality(source).collect() == source.collect()
+    found = quality_verdicts(source)
+    assert found.columns == ["doc_id", "text", "counts", "failed_rules"] and found.first()["counts"]["n_words"] == 36
+    assert quality_verdicts(found).first() == found.first()

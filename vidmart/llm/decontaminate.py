@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vidmart.llm.common import text_slices
+from vidmart.llm.common import stored, text_slices
 
 #: A match is this many consecutive words; a shorter item matches as a whole.
 WINDOW = 10
@@ -105,6 +105,38 @@ def _bound(tokens: np.ndarray, array: np.ndarray, block: BenchmarkBlock, after_e
     return low
 
 
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the given ranges, one range after the other."""
+    sizes = ends - begins
+    return np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def _left_maximal(tokens: np.ndarray, array: np.ndarray, block: BenchmarkBlock, first: np.ndarray,
+                  last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and benchmark windows that match there, but not with the word before as well.
+
+    Equal windows share one list of places, sorted by the word before. Those with the
+    window's own word before are skipped, not listed, as a repeated word has very many.
+    """
+    words, found = int(max(tokens.max(initial=0), block.tokens.max(initial=0))) + 1, [np.zeros((2, 0), np.int64)]
+    for length in np.unique(block.lengths):
+        own = np.flatnonzero((block.lengths == length) & (last > first))
+        begins, one, group = np.unique(first[own], return_index=True, return_inverse=True)
+        ends = last[own[one]]
+        places = array[_ranges(begins, ends)]
+        key = np.repeat(np.arange(begins.size), ends - begins) * words + np.where(places > 0, tokens[places - 1], 0)
+        order = np.argsort(key, kind="stable")
+        places, key = places[order], key[order]
+        before = block.tokens[block.starts[own] - 1]
+        left = np.searchsorted(key, group * words + before)
+        right = np.where(before > 0, np.searchsorted(key, group * words + before, "right"), left)
+        low = np.concatenate((np.searchsorted(key, group * words), right))
+        high = np.concatenate((left, np.searchsorted(key, (group + 1) * words)))
+        found.append(np.stack((places[_ranges(low, high)], np.repeat(np.concatenate((own, own)), high - low))))
+    here, which = np.concatenate(found, axis=1)
+    return here, which
+
+
 def longest_matches(tokens: np.ndarray, block: BenchmarkBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal matches between a shard and the benchmark: shard place, benchmark place, length.
 
@@ -125,13 +157,8 @@ def longest_matches(tokens: np.ndarray, block: BenchmarkBlock) -> tuple[np.ndarr
     own = np.concatenate((np.append(tokens, 0)[places], np.zeros(deepest, np.int32)))
     array = suffix_array(own[:places.size], deepest)
     first, last = _bound(own, array, block, False), _bound(own, array, block, True)
-    counts = last - first
-    which = np.repeat(np.arange(counts.size), counts)
-    here = array[np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
-    there = block.starts[which]
-    before = np.where(here > 0, own[here - 1], 0)
-    maximal = (before == 0) | (before != block.tokens[there - 1])
-    here, there, length = here[maximal], there[maximal], block.lengths[which][maximal]
+    here, which = _left_maximal(own, array, block, first, last)
+    there, length = block.starts[which], block.lengths[which]
     growing = np.arange(here.size)
     while growing.size:
         a, b = own[here[growing] + length[growing]], block.tokens[there[growing] + length[growing]]
@@ -181,13 +208,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     and the first word in the item. One row comes back for every input row,
     repeated rows included. A null or empty text has no words and no match; an
     item without words matches nothing; matches of an item whose id is null
-    carry a null ``item_id``. Other columns of ``docs`` are not read.
+    carry a null ``item_id``. A text is searched whole, also one of a single word
+    repeated. Other columns of ``docs``, whatever their names, are not read.
     """
     found = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.array().cast(MATCHES).alias("matches"))
     id_field, text_field, matches_field = found.schema.fields
-    blocks = list(_blocks(benchmark, item_col, item_text_col, window, block_bytes))
-    for block in blocks:
-        last = block is blocks[-1]
+    blocks = _blocks(benchmark, item_col, item_text_col, window, block_bytes)
+    following = next(blocks)
+    while following:
+        block, following = following, next(blocks, None)
+        last = following is None
 
         def search(batches: Iterator[pa.RecordBatch], block=block, last=last) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
@@ -202,6 +232,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
         second = T.StructField("n_words", T.LongType()) if last else text_field
         found = found.mapInArrow(search, T.StructType([id_field, second, matches_field]))
+        if not last:  # written, so that a task never holds more than one block
+            found = stored(found, "benchmark-matches")
     ends = F.aggregate(
         F.array_sort("matches"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda seen, m: F.struct(
@@ -217,9 +249,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs``, all columns, whose text holds no match with the benchmark.
 
-    Null and empty texts stay.
+    Null and empty texts stay. Rows and columns are kept as they are, repeated rows included.
     """
-    for block in _blocks(benchmark, item_col, item_text_col, window, block_bytes):
+    for number, block in enumerate(_blocks(benchmark, item_col, item_text_col, window, block_bytes)):
+        if number:  # written, so that a task never holds more than one block
+            docs = stored(docs, "without-benchmark")
+
         def clean(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, text_col):
                 _, found = _search(block.value, batch.column(text_col).to_pylist())

@@ -145,12 +145,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     stays. A repeated run may cover several documents' worth of copies or lie
     twice in one text. Lines are compared as they are; blank ones behind a
     removed line go with it. Null texts stay null, and texts without a repeated
-    run stay as they are. Rows equal in id and text count as one document. Other
-    columns are kept.
+    run stay as they are. Rows equal in id and text count as one document, which
+    ``simhash.keep_one_of_each`` reduces to one row. Texts are compared whole. Other
+    columns are kept, but for one named ``lines_removed``.
     """
     runs = repeated_runs(docs, id_col, text_col, min_words).select(
         F.col("id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("runs").alias("__runs"))
-    joined = docs.join(runs.hint("shuffle_hash"), docs[id_col].eqNullSafe(F.col("__id"))
+    docs = docs.drop("lines_removed")
+    joined = docs.join(runs, docs[id_col].eqNullSafe(F.col("__id"))
                        & (F.xxhash64(docs[text_col]) == F.col("__hash")), "left")
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda _, i: ~F.exists("__runs", lambda r: (r["first"] <= i) & (i <= r["last"])))

@@ -11,7 +11,8 @@ Each different identifier counts once, so copies of a text prove nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HINT = re.compile("[0-9@]")
 #: Looser formats of each kind that a pattern can confirm.
 _LOOSE = {
-    "email": re.compile(r"[\w.%+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+"),
+    "email": re.compile(r"(?<![\w.%+-])[\w.%+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+"),
     "ip": re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){3,7}:?[0-9A-Fa-f]{1,4}(?![\w:])"),
     "card": re.compile(r"(?<![\w.])[0-9]{4}(?:[ ./-]?[0-9]{4}){2}[ ./-]?[0-9]{1,7}(?!\w)"),
     "phone": re.compile(r"(?<![\w.+])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,5}){2,4}(?!\w)"),
@@ -82,17 +83,31 @@ def _may_hold_any(text: str) -> bool:
     return bool(_HINT.search(text)) or "(at)" in text or "[at]" in text or text.count(":") > 2
 
 
+def _covered(spans: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Begins and ends of the stretches that spans cover, in order."""
+    begins: list[int] = []
+    ends: list[int] = []
+    for begin, end in sorted(spans):
+        if ends and begin < ends[-1]:
+            ends[-1] = max(end, ends[-1])
+        else:
+            begins.append(begin)
+            ends.append(end)
+    return begins, ends
+
+
 def _found(text: str | None) -> list[dict]:
     """Seeds and looser candidates of a text, each with the words before it."""
     if not text or not _may_hold_any(text):
         return []
     spans = [(*s, True) for s in exact_spans(text)]
-    taken = sorted(s[1:3] for s in spans)
+    begins, ends = _covered(s[1:3] for s in spans)
     for kind, loose in _LOOSE.items():
         if kind == "email" and not ("@" in text or "at)" in text or "at]" in text):
             continue
         for m in loose.finditer(text):
-            if all(m.end() <= begin or end <= m.start() for begin, end in taken):
+            after = bisect_right(ends, m.start())
+            if after == len(begins) or m.end() <= begins[after]:
                 spans.append((kind, *m.span(), False))
     return [{"kind": kind, "start": begin, "end": end, "value": text[begin:end],
              "pattern": " ".join(_CONTEXT.findall(text[max(0, begin - 60):begin].lower())[-2:]), "seed": seed}
@@ -136,8 +151,9 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Per row: ``exact`` spans and those ``learned`` from their surroundings, by kind, then start.
 
     Places are code points, ends exclusive. Learned spans never overlap exact
-    ones. Null and empty texts have none. Repeated rows come back repeated; other
-    columns are not read.
+    ones. Null and empty texts have none. Repeated rows come back repeated. A text is
+    searched whole, in time that grows with its length. Other columns, whatever their
+    names, are not read.
     """
     source = docs.select(F.col(id_col), F.col(text_col).alias("text"))
 

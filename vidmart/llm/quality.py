@@ -62,7 +62,7 @@ def _repeated_words(runs: str) -> Column:
 
 
 def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the counts the rules use: a struct ``counts`` beside all columns.
+    """``docs`` with the counts the rules use: a struct ``counts`` beside all columns, in place of one so named.
 
     Words stand between white space, lines between newlines. A null text has none.
     """
@@ -87,17 +87,19 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return (docs.select("*", words.alias("__words"), lines.alias("__lines"))
             .select("*", F.transform("__words", lambda w: F.xxhash64(w)).alias("__hashes"))
             .select("*", runs.alias("__runs")).select("*", placed.alias("__placed"))
-            .select(*docs.columns, F.struct(*(c.cast("long").alias(n) for n, c in counts.items())).alias("counts")))
+            .select(*(c for c in docs.columns if c != "counts"), F.struct(*(c.cast("long").alias(n) for n, c in counts.items())).alias("counts")))
 
 
 def quality_verdicts(docs: DataFrame, rules: dict[str, Rule] = RULES, text_col: str = "text") -> DataFrame:
     """``docs`` with ``counts`` and ``failed_rules``, the names of the rules each text breaks.
 
-    Null, empty and blank texts have no words and break the length rule only.
+    Null, empty and blank texts have no words and break the length rule only. Texts
+    are counted whole. Repeated rows come back repeated; columns of ``docs`` named
+    like the results are replaced.
     """
     inside = {name: Rule(_qualified(rule.metric), rule.least, rule.most) for name, rule in rules.items()}
     failed = F.array_compact(F.array(*(F.when(rule.failed(), F.lit(name)) for name, rule in inside.items())))
-    return text_counts(docs, text_col).select("*", failed.alias("failed_rules"))
+    return text_counts(docs.drop("failed_rules"), text_col).select("*", failed.alias("failed_rules"))
 
 
 def _qualified(metric: str) -> str:
@@ -109,6 +111,7 @@ def _qualified(metric: str) -> str:
 
 def drop_low_quality(docs: DataFrame, rules: dict[str, Rule] = RULES, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, whose text breaks no rule."""
+    docs = docs.select(F.struct("*").alias("__document"), F.col(text_col).alias("text"))
     # the optimizer would copy all counts into the filter, many times over; it doesn't move one past a row number
-    found = quality_verdicts(docs, rules, text_col).withColumn("__row", F.monotonically_increasing_id())
-    return found.where((F.size("failed_rules") == 0) & (F.col("__row") >= 0)).select(*docs.columns)
+    found = quality_verdicts(docs, rules).withColumn("__row", F.monotonically_increasing_id())
+    return found.where((F.size("failed_rules") == 0) & (F.col("__row") >= 0)).select("__document.*")

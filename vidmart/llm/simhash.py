@@ -134,10 +134,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs``, all columns, without those that a near-duplicate with a smaller id stands for.
+    """One row of ``docs``, all columns, for each group of near-duplicates: that with the smallest id.
 
-    Rows that share an id stay or go together; rows with a null id stay.
+    Of rows that share this id, one stays; rows with a null id all stay.
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__dropped_id"))
-    return docs.join(dropped.hint("shuffle_hash"), docs[id_col] == dropped["__dropped_id"], "left_anti")
+    # an id of several rows is looked at apart, so that the other texts need no comparison
+    ids = stored(found.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("__id")).agg(
+        F.min(F.col(id_col) == F.col("component_id")).alias("kept"), F.count("*").alias("n"))
+        .where("not kept or n > 1"), "dropped-ids")
+    once = docs.join(ids, docs[id_col] == ids["__id"], "left_anti")
+    repeated = docs.join(ids.where("kept"), docs[id_col] == ids["__id"], "left_semi")
+    return once.unionByName(repeated.dropDuplicates([id_col]))
