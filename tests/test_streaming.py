@@ -62,7 +62,7 @@ def test_video_load_stream_matches_batch(spark):
     from vidmart.plans.ingest import run_daily_video_load
     from vidmart.schemas import DETAIL_PAGES, SEARCH_PAGES
     from vidmart.sinks.tables import AppendOnlyStore
-    from vidmart.streaming.loads import run_video_load_stream
+    from vidmart.streaming.loads import land_pages, run_video_load_stream
 
     root = new_run_dir(spark, "test_video_stream")
     t0 = dt.datetime(2026, 5, 30, 3)
@@ -72,25 +72,32 @@ def test_video_load_stream_matches_batch(spark):
         ("search_2026-05-31_b", 1, t0 + dt.timedelta(days=1), "v2,v3",
          json.dumps({"items": [detail_item("v2", views="70"), detail_item("v3")]})),
     ], DETAIL_PAGES)
-    detail.write.parquet(f"{root}/details")
+    land_pages(detail, f"{root}/details")
     rounds = [
         [("search_2026-05-30_a", 1, t0, search_body([search_item("v1")])),
          ("search_2026-05-30_a", 2, t0 + dt.timedelta(minutes=1), None)],
         [("search_2026-05-30_a", 2, t0 + dt.timedelta(minutes=5), search_body([search_item("v2")], None)),
          ("search_2026-05-31_b", 1, t0 + dt.timedelta(days=1), search_body([search_item("v2"), search_item("v3")], None))],
+        # one new video in two runs with one fetch time, the greater run id first
+        [("search_2026-06-02_d", 1, t0 + dt.timedelta(days=2), search_body([search_item("v4", title="later run")], None)),
+         ("search_2026-06-01_c", 1, t0 + dt.timedelta(days=2), search_body([search_item("v4", title="first run")], None))],
     ]
     store = AppendOnlyStore(spark, f"{root}/stream_store", RAW_VIDEOS)
     for rows in rounds:
         for row in sorted(rows, key=lambda r: r[2]):  # each page lands as its own file, in fetch order
-            spark.createDataFrame([row], SEARCH_PAGES).coalesce(1).write.mode("append").parquet(f"{root}/search")
+            land_pages(spark.createDataFrame([row], SEARCH_PAGES).coalesce(1), f"{root}/search")
         run_video_load_stream(spark, f"{root}/search", f"{root}/details", store, f"{root}/checkpoint",
                               max_files_per_trigger=1)
     batch = AppendOnlyStore(spark, f"{root}/batch_store", RAW_VIDEOS)
     all_pages = spark.createDataFrame([r for rs in rounds for r in rs], SEARCH_PAGES)
     run_daily_video_load(all_pages, detail, batch)
     got, want = store.read(), batch.read()
-    assert got.count() == 3 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert {r.video_id: r.view_count for r in got.collect()}["v2"] == 7
+    assert got.count() == 4 and same_rows(got, want)
+    stored = {r.video_id: r for r in got.collect()}
+    assert stored["v2"].view_count == 7 and stored["v4"].title == "first run"
+    at_once = AppendOnlyStore(spark, f"{root}/at_once", RAW_VIDEOS)
+    run_video_load_stream(spark, f"{root}/search", f"{root}/details", at_once, f"{root}/other_checkpoint")
+    assert same_rows(at_once.read(), want)
 
 
 def test_channel_refresh_stream_matches_batch(spark):
@@ -118,18 +125,24 @@ def test_channel_refresh_stream_matches_batch(spark):
              page("channels_1", 2, 20, [("UCb", "B-old", "9")]),
              page("channels_2", 1, 30, [("UCa", "A3", "6"), ("UCnew", "N2", "1.2K")]),
              page("channels_3", 1, 40, [("UCnew", "N3", "8"), ("UCa", "A4", "7")], "2021-01-01T00:00:00Z")]
+    # two copies of a new channel with one fetch time: the later batch counts, in whichever order they land
+    ties = [page("channels_4", 1, 50, [("UCtie", "T1", "1")]), page("channels_4", 2, 50, [("UCtie", "T2", "2")])]
     stream_table = SnapshotTable(spark, f"{root}/stream_table", RAW_CHANNELS)
     stream_table.publish(spark.createDataFrame(stored, RAW_CHANNELS))
     for row in pages:  # each page lands as its own file, in fetch order; the stream restarts each time
         spark.createDataFrame([row], CHANNEL_PAGES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
         run_channel_refresh_stream(spark, f"{root}/landing", stream_table, f"{root}/checkpoint", f"{root}/quarantine")
+    for row in ties:
+        spark.createDataFrame([row], CHANNEL_PAGES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    run_channel_refresh_stream(spark, f"{root}/landing", stream_table, f"{root}/checkpoint", f"{root}/quarantine",
+                               max_files_per_trigger=1)
     batch_table = SnapshotTable(spark, f"{root}/batch_table", RAW_CHANNELS)
     batch_table.publish(spark.createDataFrame(stored, RAW_CHANNELS))
-    run_weekly_refresh(spark, spark.createDataFrame(pages, CHANNEL_PAGES), batch_table)
+    run_weekly_refresh(spark, spark.createDataFrame(pages + ties, CHANNEL_PAGES), batch_table)
     got, want = stream_table.read(), batch_table.read()
     assert same_rows(got, want)
     rows = {r.channel_id: r for r in got.collect()}
-    assert rows["UCa"].channel_name == "A4" and rows["UCb"].channel_name == "B"
+    assert rows["UCtie"].channel_name == "T2" and rows["UCa"].channel_name == "A4" and rows["UCb"].channel_name == "B"
     assert rows["UCnew"].channel_name == "N3" and rows["UCnew"].published_at == dt.datetime(2021, 1, 1)
     assert rows["UCa"].published_at == dt.datetime(2020, 1, 1)
     assert spark.read.parquet(f"{root}/quarantine").count() == 2  # the bad id and the '1.2K' counter
