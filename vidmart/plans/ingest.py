@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vidmart.operators import ingest as ing
 from vidmart.operators.loads import LOAD_ORDER, LoadReport, insert_if_new
-from vidmart.operators.models import DEFAULT_AS_OF
+from vidmart.operators.models import DEFAULT_AS_OF, ts_literal
 from vidmart.operators.ranking import global_rank
 from vidmart.schemas import LOAD_REJECTS, RAW_VIDEOS
 from vidmart.session import checkpointed, new_run_dir, use_utc
@@ -25,6 +25,8 @@ from vidmart.sources.pages import (
 )
 from vidmart.sources.tables import read_table, table_path
 
+FIRST_SCHEDULED_DAY = "2025-12-01 00:00:00"
+
 
 def _pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
@@ -186,6 +188,36 @@ def search_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                         ["hits", "distinct_videos", "already_stored", "taken_pages"]])
 
 
+def coverage_gaps(search_pages: DataFrame, since, as_of) -> DataFrame:
+    """The longest periods of publish times in [since, as_of) that no search run covers.
+
+    A run covers the time up to the fetch of its first page: from its start bound if
+    it read all results, otherwise from the oldest hit that it took.
+    """
+    taken = ing.cap_search_pages(ing.landed_page_sizes(search_pages)).select("run_id", "page_no")
+    bodies = checkpointed(search_page_bodies(search_pages.join(taken, ["run_id", "page_no"], "left_semi")))
+    runs = bodies.groupBy("run_id").agg(
+        F.max_by(F.col("next_page_token").isNull(), "page_no").alias("complete"),
+        F.min(F.when(F.col("page_no") == 1, F.col("fetched_at"))).alias("end"))
+    oldest = hits_of_pages(bodies).groupBy("run_id").agg(F.min("published_at").alias("oldest"))
+    first, last, bound = ts_literal(since), ts_literal(as_of), ing.run_start_bound(F.col("run_id"), as_of)
+    reach = F.when(F.col("complete"), bound).when(F.col("oldest").isNotNull(), F.greatest("oldest", bound))
+    covered = (runs.join(oldest, "run_id", "left").withColumn("reach", reach).where(F.col("reach") < F.col("end"))
+               .select(F.greatest("reach", first).alias("start"), F.least("end", last).alias("end")).where("start < end"))
+    edges = search_pages.sparkSession.range(2).select(*(F.when(F.col("id") == 0, first).otherwise(last).alias(c)
+                                                        for c in ("start", "end")))
+    # one row for each run, so a single task can go through them
+    before = Window.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = covered.unionByName(edges).select(F.max("end").over(before).alias("gap_start"), F.col("start").alias("gap_end"))
+    micros = F.unix_micros(F.col("gap_end").cast("timestamp")) - F.unix_micros(F.col("gap_start").cast("timestamp"))
+    return gaps.where("gap_start < gap_end").withColumn("hours", micros / F.lit(3_600_000_000.0))
+
+
+def search_coverage_gaps(spark: SparkSession, data_dir: str, since=FIRST_SCHEDULED_DAY, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish periods that no search run has covered, to plan a backfill."""
+    return coverage_gaps(_pages(spark, data_dir, "search_pages"), since, as_of)
+
+
 def video_stat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per video and run, the statistics of the run's latest copy and the views gained
     since the video's previous row. Windows are per video (a handful of runs each)."""

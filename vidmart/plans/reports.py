@@ -203,6 +203,33 @@ def rising_title_words(spark: SparkSession, data_dir: str, as_of=m.DEFAULT_AS_OF
     return rising_words(pm.clean(spark, data_dir), as_of, days)
 
 
+def channel_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stored channel or channel with clean videos: who it is and how its videos perform.
+
+    Videos are first added up per channel and category, so a channel with very many
+    of them costs a few rows per task in the shuffle.
+    """
+    v = pm.with_category(spark, data_dir).where(F.trim("channel_id") != "")
+    zero = F.lit(0).cast("long")
+    counters = {"total_views": "view_count", "total_likes": "like_count", "total_comments": "comment_count"}
+    parts = v.groupBy("channel_id", "category_name").agg(
+        F.count(F.lit(1)).alias("videos"), *(F.sum(F.coalesce(c, zero)).alias(n) for n, c in counters.items()),
+        F.min("published_at").alias("first_published"), F.max("published_at").alias("last_published"))
+    main = F.min(F.when(F.col("category_name") != "", F.struct((-F.col("videos")).alias("below"), "category_name")))
+    added = ["videos", *counters]
+    own = parts.groupBy("channel_id").agg(
+        *(F.sum(c).alias(c) for c in added), F.min("first_published").alias("first_published"),
+        F.max("last_published").alias("last_published"), main["category_name"].alias("main_category"))
+    stored = read_table(spark, data_dir, "raw_channels").select("channel_id", "channel_name", "country", "subscriber_count")
+    rate = F.try_divide(F.col("total_likes").cast("double"), F.col("total_views").cast("double")) * 100.0
+    return stored.join(own, "channel_id", "full").select(
+        "channel_id", "channel_name", "country", "subscriber_count", *(F.coalesce(c, zero).alias(c) for c in added),
+        "first_published", "last_published", "main_category").select(
+        "channel_id", "channel_name", "country", "subscriber_count", *added, rate.alias("engagement_rate_percent"),
+        F.when(F.col("subscriber_count") > 0, F.col("total_views") / F.col("subscriber_count"))
+        .alias("views_per_subscriber"), "first_published", "last_published", "main_category")
+
+
 LOAD_LAG_DAILY_SQL = """SELECT published_at::DATE AS published_date, count(*) AS videos,
   count(*) FILTER (WHERE lag > 24) AS late_videos, avg(lag) AS avg_lag_hours, max(lag) AS max_lag_hours
 FROM (SELECT published_at, (epoch_us(load_ts) - epoch_us(published_at)) / 3600000000.0 AS lag
@@ -268,3 +295,17 @@ n AS (SELECT count(*) FILTER (WHERE now) AS n, count(*) FILTER (WHERE NOT now) A
 SELECT * FROM (SELECT word, videos, videos_before, coalesce(videos / nullif(n, 0), 0.0) AS share,
                       coalesce(videos_before / nullif(b, 0), 0.0) AS share_before FROM c, n)
 WHERE share > share_before"""
+
+CHANNEL_PROFILES_SQL = f"""WITH v AS (SELECT * FROM ({VIDEOS_WITH_CATEGORY_SQL}) WHERE trim(channel_id, ' ') <> ''),
+t AS (SELECT channel_id, count(*) AS videos, sum(view_count)::BIGINT AS total_views,
+        coalesce(sum(like_count), 0)::BIGINT AS total_likes, coalesce(sum(comment_count), 0)::BIGINT AS total_comments,
+        min(published_at) AS first_published, max(published_at) AS last_published FROM v GROUP BY 1),
+c AS (SELECT channel_id, category_name, row_number() OVER (PARTITION BY channel_id ORDER BY count(*) DESC, category_name) AS n
+      FROM v WHERE category_name <> '' GROUP BY 1, 2)
+SELECT coalesce(r.channel_id, t.channel_id) AS channel_id, channel_name, country, subscriber_count,
+  coalesce(videos, 0) AS videos, coalesce(total_views, 0) AS total_views, coalesce(total_likes, 0) AS total_likes,
+  coalesce(total_comments, 0) AS total_comments, total_likes / nullif(total_views, 0) * 100 AS engagement_rate_percent,
+  CASE WHEN subscriber_count > 0 THEN coalesce(total_views, 0) / subscriber_count END AS views_per_subscriber,
+  first_published, last_published, c.category_name AS main_category
+FROM raw_channels r FULL JOIN t ON t.channel_id = r.channel_id
+LEFT JOIN c ON c.channel_id = t.channel_id AND c.n = 1"""
