@@ -3,7 +3,7 @@ import random
 import xxhash
 
 from tests.llm.rows import docs, odd_texts
-from vidmart.llm.line_dedup import dedup_lines
+from vidmart.llm.line_dedup import dedup_lines, repeated_runs
 from vidmart.llm.simhash import fingerprint, keep_one_of_each, links_in_list, near_duplicates
 
 
@@ -80,7 +80,7 @@ def test_line_runs_equal_brute_force(spark):
     lines = ["a b", "c", "d e f", "", "g h i j k", " ", "l", "m n o p q r s t"]
     texts = [None, "", "\n", *("\n".join(rng.choices(lines, k=rng.randint(1, 12))) for _ in range(60))]
     texts += texts[-3:]
-    for min_words in (3, 5, 8):
+    for min_words in (1, 3, 5, 8):
         source = docs(spark, texts)
         result = dedup_lines(source, min_words=min_words)
         assert result.columns == [*source.columns, "lines_removed"]
@@ -89,11 +89,40 @@ def test_line_runs_equal_brute_force(spark):
     assert dedup_lines(docs(spark, texts).limit(0)).count() == 0
 
 
-def test_short_repeated_sentences_go_but_chance_repeats_stay(spark):
+def maximal_runs(texts):
+    """First and last line of the longest runs that begin at an earlier place too, by comparing all pairs of places."""
+    lines = [[(i, x) for i, x in enumerate((t or "").split("\n")) if x.strip()] for t in texts]
+    places = [(d, i) for d, own in enumerate(lines) for i in range(len(own))]
+    found = {}
+    for at, (d, i) in enumerate(places):
+        longest = 0
+        for e, j in places[:at]:
+            n = 0
+            while i + n < len(lines[d]) and j + n < len(lines[e]) and lines[d][i + n][1] == lines[e][j + n][1]:
+                n += 1
+            longest = max(longest, n)
+        own = found.setdefault(d, [])
+        if longest and (not own or i + longest > own[-1][1]):
+            own.append((i, i + longest))
+    return {d: [(lines[d][i][0], lines[d][end][0] - 1 if end < len(lines[d]) else texts[d].count("\n"))
+                for i, end in own] for d, own in found.items() if own}
+
+
+def test_runs_of_any_length_are_reported_whole(spark):
+    rng = random.Random(8)
+    story = [f"line {i}" for i in range(150)]
+    texts = ["\n".join(story), "\n".join(["new", *story[3:140], "", "end"]), "\n".join(story[60:75] * 3), "x\n" * 40, None]
+    texts += ["\n".join(rng.choices(["a", "b c", "", "d"], k=rng.randint(1, 15))) for _ in range(25)]
+    texts += ["\n".join(story[rng.randrange(140):][:rng.randint(1, 30)] + story[rng.randrange(140):][:9]) for _ in range(12)]
+    rows = repeated_runs(docs(spark, texts)).collect()
+    assert {r["id"]: [(x["first"], x["last"]) for x in r["runs"]] for r in rows} == maximal_runs(texts)
+
+
+def test_short_repeated_sentences_go_but_chance_repeats_can_stay(spark):
     notice, chance = "All rights reserved.", "And then."
     texts = [f"{name} tells a story of its own.\n{notice}\n{name} ends here.\n{chance}"
              for name in ("Ada", "Bob", "Cy")]
-    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in dedup_lines(docs(spark, texts)).collect()}
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in dedup_lines(docs(spark, texts), min_words=3).collect()}
     assert got == {0: (texts[0], 0), **{i: (texts[i].replace(notice + "\n", ""), 1) for i in (1, 2)}}
 
 

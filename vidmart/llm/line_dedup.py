@@ -3,138 +3,152 @@
 Lines that occur once end every repeated run and drop out first. The others get
 their rank in the order of all distinct lines. Each round then ranks the runs of
 twice as many lines by the ranks of their two halves; runs that occur once drop
-out again. Suffixes with equal ranks form an interval of the suffix array whose
-longest common prefix is at least that many lines.
-
-A repeated run counts from ``min_words`` words on. It is the union of the
-shortest stretches in it that hold so many words, from each of its lines forward
-and back. Such a stretch has ``min_words`` lines at most, so the suffixes need to
-be sorted no deeper than that, however long a document is. The ranks of the two
-runs of 2^k lines that cover a stretch identify it. Its first place in the corpus
-stays, and the lines of all later copies go.
+out again, until none is left. So runs of any length are found.
+
+Suffixes that share their first lines form an interval of the suffix array. The
+second half walks down these intervals, from the longest blocks to single lines:
+suffixes of one interval that go on with the same block form a longer one. The
+first place of each longer interval also stays in the shorter one and stands there
+for all the others, so no interval is compared pair by pair, and the rows at most
+double. In the end each place knows the longest run that it shares with an earlier
+place. Those that no other one contains are the maximal repeated runs. The first
+copy in the corpus stays, and the lines of all later copies go.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
 from vidmart.llm.common import stored, text_slices
 
-#: Lines of fewer words also recur by chance in good texts ("And then.").
-MIN_WORDS = 3
-_DOC = ["id", "text_hash"]
+#: Words a repeated run has at least. More than one spares short lines that recur by chance ("And then.").
+MIN_WORDS = 1
+_PLACE = ["doc", "nth"]
 
 
-def shortest_stretches(words: list[int], min_words: int) -> list[list[int]]:
-    """For each line, the lengths of the shortest stretches of ``min_words`` words that begin there.
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Lines that hold a word.
 
-    ``words`` has the words of each line. Both kinds count: no shorter one begins
-    at the same line, or no shorter one ends at the same line.
+    ``doc`` (id and hash of the text), ``nth`` of these lines, ``line`` number, ``until`` (the last blank line
+    behind it), the words of the text ``before`` it and up to its ``end``, and its hash in two halves.
     """
-    total = [0, *accumulate(words)]
-    lengths: list[set[int]] = [set() for _ in words]
-    for i in range(len(words)):
-        if words[i] >= min_words:
-            lengths[i].add(1)
-            continue
-        end = bisect_left(total, total[i] + min_words)
-        if end < len(total):
-            lengths[i].add(end - i)
-        begin = bisect_right(total, total[i + 1] - min_words) - 1
-        if begin >= 0:
-            lengths[begin].add(i + 1 - begin)
-    return [sorted(x) for x in lengths]
-
-
-def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """Lines that hold a word: document, number, last blank line behind it, ``nth`` of these lines, hash, stretches."""
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                          F.col(text_col).alias("text"))
-    schema = T.StructType([*source.schema.fields[:2], *(T.StructField(n, T.IntegerType()) for n in ("line", "until", "nth")),
-                           *(T.StructField(n, T.LongType()) for n in ("low", "high")),
-                           T.StructField("stretches", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([*source.schema.fields[:2],
+                           *(T.StructField(n, T.IntegerType()) for n in ("nth", "line", "until")),
+                           *(T.StructField(n, T.LongType()) for n in ("before", "end", "low", "high"))])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            owner, line, until, nth, digests, stretches = [], [], [], [], [], []
+            owner, nth, line, until, before, end, digests = [], [], [], [], [], [], []
             for k, text in enumerate(batch.column("text").to_pylist()):
-                words, lines = [], (text or "").encode("utf-8", "replace").split(b"\n")
-                for number, content in enumerate(lines):
-                    if count := len(content.split(None, min_words)):
-                        line.append(number)
-                        words.append(count)
-                        digests.append(xxh3_128_digest(content))
-                if words:
-                    until += [n - 1 for n in line[len(line) - len(words) + 1:]] + [len(lines) - 1]
-                owner += [k] * len(words)
-                nth += range(len(words))
-                stretches += shortest_stretches(words, min_words)
+                lines = (text or "").encode("utf-8", "replace").split(b"\n")
+                counts = [len(content.split()) for content in lines]
+                own = [i for i, n in enumerate(counts) if n]
+                if own:
+                    until += [i - 1 for i in own[1:]] + [len(lines) - 1]
+                owner += [k] * len(own)
+                nth += range(len(own))
+                line += own
+                total = [0, *accumulate(counts[i] for i in own)]
+                before += total[:-1]
+                end += total[1:]
+                digests += [xxh3_128_digest(lines[i]) for i in own]
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             at = pa.array(owner, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(line, pa.int32()),
-                 pa.array(until, pa.int32()), pa.array(nth, pa.int32()), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()),
-                 pa.array(stretches, pa.list_(pa.int32()))], names=schema.names)
+                [batch.column(0).take(at), batch.column(1).take(at),
+                 *(pa.array(c, pa.int32()) for c in (nth, line, until)), pa.array(before, pa.int64()), pa.array(end, pa.int64()),
+                 pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())], names=schema.names)
 
-    return source.mapInArrow(split, schema)
+    # a struct, so that a null id is equal to itself
+    return source.mapInArrow(split, schema).select(F.struct("id", "text_hash").alias("doc"), *schema.names[2:])
 
 
-def _ranked(runs: DataFrame, keys: list[str], rank: str) -> DataFrame:
-    """Runs whose ``keys`` occur more than once, with their rank in the order of these keys."""
+def _order(runs: DataFrame, keys: list[str], rank: str) -> DataFrame:
+    """``keys`` that occur more than once, with their ``rank`` in the order of these keys."""
     repeated = runs.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
     ordered = repeated.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # numbers rise through the sorted partitions; they are written once, so they never change
-    order = stored(ordered.withColumn(rank, F.monotonically_increasing_id()), "line-ranks")
-    return runs.join(order, keys)
+    return stored(ordered.withColumn(rank, F.monotonically_increasing_id()), "line-ranks")
+
+
+def _or_apart(rank: Column) -> Column:
+    """A rank, or where there is none a number that matches nothing and spreads these rows over the tasks."""
+    return F.coalesce(rank, -1 - F.shiftrightunsigned(F.xxhash64(*_PLACE), 1))
+
+
+def _doubled(suffixes: DataFrame) -> list[DataFrame]:
+    """For each k the places of repeated runs of 2^k lines with their ``rank``, and ``longer``, that of 2^(k+1) lines."""
+    levels, current = [], suffixes.select(*_PLACE, "rank")
+    while not (levels and current.isEmpty()):
+        half = 1 << len(levels)
+        ahead = Window.partitionBy("doc").orderBy("nth").rangeBetween(half, half)
+        pairs = current.select(*_PLACE, "rank", F.first("rank").over(ahead).alias("right"))
+        order = _order(pairs.where("right is not null"), ["rank", "right"], "longer")
+        pairs = pairs.withColumn("right", _or_apart(F.col("right")))
+        levels.append(stored(pairs.join(order, ["rank", "right"], "left").select(*_PLACE, "rank", "longer"), "runs"))
+        current = levels[-1].where("longer is not null").select(*_PLACE, F.col("longer").alias("rank"))
+    return levels
+
+
+def _longest_earlier(levels: list[DataFrame]) -> DataFrame:
+    """For each place that shares lines with an earlier one, the ``length`` of the longest run they share.
+
+    A row is a place in an ``interval`` of suffixes that share ``length`` lines. ``source`` marks
+    rows of an interval's first place, which only stand for earlier copies.
+    """
+    rows = None
+    for k in reversed(range(len(levels))):
+        ranks = levels[k].select(*_PLACE, "rank")
+        # places without a longer repeated run come in here
+        members = levels[k].where("longer is null").select(
+            *_PLACE, F.lit(0).alias("length"), F.lit(-1).cast("long").alias("interval"), F.lit(False).alias("source"), "rank")
+        if rows is not None:
+            here = rows.withColumn("at", F.col("nth") + F.col("length"))
+            members = members.unionByName(here.join(ranks.withColumnRenamed("nth", "at"), ["doc", "at"], "left").drop("at"))
+        members = stored(members, "interval-members")
+        longer = members.where("rank is not null").groupBy("interval", "rank").agg(
+            F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        longer = stored(longer.withColumn("inner", F.monotonically_increasing_id()), "intervals")
+        is_first = F.struct(*_PLACE) == F.col("first")
+        stays = F.struct("length", "interval", "source")
+        goes_on = F.struct((F.col("length") + (1 << k)).alias("length"),
+                           # numbers of different rounds stay apart
+                           (F.col("inner") * len(levels) + k).alias("interval"), is_first.alias("source"))
+        joined = members.withColumn("rank", _or_apart(F.col("rank"))).join(longer, ["interval", "rank"], "left")
+        rows = stored(joined.select(*_PLACE, F.inline(
+            F.when(F.col("first").isNull(), F.array(stays)).when(is_first, F.array(stays, goes_on))
+            .otherwise(F.array(goes_on)))), "interval-rows")
+    return rows.where("not source and length > 0").select(*_PLACE, "length")
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   min_words: int = MIN_WORDS) -> DataFrame:
-    """Later copies of repeated line runs: ``id``, ``text_hash`` and ``runs`` (first and last line) by document."""
-    lines = stored(_lines(docs, id_col, text_col, min_words), "lines")
-    in_text = Window.partitionBy(*_DOC).orderBy("nth")
-    suffixes = stored(_ranked(lines, ["low", "high"], "rank0").select(*_DOC, "line", "until", "nth", "stretches", "rank0")
-                      .dropDuplicates([*_DOC, "nth"]), "suffixes")
-    ranks = ["rank0"]
-    for level in range(1, min_words.bit_length()):
-        half, last = 1 << (level - 1), ranks[-1]
-        follows = F.lead("nth", half).over(in_text) == F.col("nth") + half
-        pairs = suffixes.select(*_DOC, "nth", F.col(last).alias("left"),
-                                F.when(follows, F.lead(last, half).over(in_text)).alias("right"))
-        ranked = _ranked(pairs.where("left is not null and right is not null"), ["left", "right"], f"rank{level}")
-        suffixes = stored(suffixes.join(ranked.select(*_DOC, "nth", f"rank{level}"), [*_DOC, "nth"], "left"),
-                          "suffixes")
-        ranks.append(f"rank{level}")
-
-    ahead = F.collect_list(F.struct("nth", "until", F.array(*ranks).alias("ranks"))).over(
-        in_text.rowsBetween(0, min_words - 1))
-    level = F.floor(F.log2("length")).cast("int")
-    stretches = (
-        suffixes.select(*_DOC, "nth", "line", "stretches", F.array(*ranks).alias("ranks"), ahead.alias("ahead"))
-        .select("*", F.explode("stretches").alias("length")).withColumn("level", level)
-        .withColumn("second", F.col("nth") + F.col("length") - F.pow(F.lit(2), "level"))
-        .select(*_DOC, "nth", "line", "length", F.get("ranks", F.col("level")).alias("left"),
-                F.get(F.filter("ahead", lambda s: s["nth"] == F.col("second"))[0]["ranks"], F.col("level"))
-                .alias("right"),
-                F.filter("ahead", lambda s: s["nth"] == F.col("nth") + F.col("length") - 1)[0]["until"].alias("last"))
-        .where("left is not null and right is not null")
-    )
-    stretches = stored(stretches, "stretches")
-    name, place = ["length", "left", "right"], F.struct(*_DOC, "nth")
-    # written, so that the join below deals it out anew and very common stretches can be split over tasks
-    first = stored(stretches.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                   .where("n > 1"), "first-places")
-    later = stretches.join(first, name).where(place != F.col("first"))
-    return later.groupBy(*_DOC).agg(F.collect_set(F.struct(F.col("line").alias("first"), "last")).alias("runs"))
+    """Maximal runs of lines that stand earlier in the corpus too: ``id``, ``text_hash`` and ``runs`` by document.
+
+    A run has its ``first`` and ``last`` line, blank ones behind it included, and its number of ``words``.
+    """
+    lines = stored(_lines(docs, id_col, text_col), "lines")
+    # repeated rows count once
+    suffixes = stored(lines.join(_order(lines, ["low", "high"], "rank"), ["low", "high"]).drop("low", "high")
+                      .dropDuplicates(_PLACE), "suffixes")
+    so_far = Window.partitionBy("doc").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (_longest_earlier(_doubled(suffixes)).withColumn("last", F.col("nth") + F.col("length") - 1)
+            .withColumn("reached", F.max("last").over(so_far)).where("reached is null or last > reached"))
+    begins = suffixes.select(*_PLACE, "line", "before")
+    ends = suffixes.select("doc", F.col("nth").alias("last"), "until", "end")
+    run = F.struct(F.col("line").alias("first"), F.col("until").alias("last"), (F.col("end") - F.col("before")).alias("words"))
+    return (runs.join(begins, _PLACE).join(ends, ["doc", "last"]).where(F.col("end") - F.col("before") >= min_words)
+            .groupBy("doc").agg(F.sort_array(F.collect_list(run)).alias("runs")).select("doc.*", "runs"))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
