@@ -73,3 +73,32 @@ def test_gaps_between_complete_and_cut_off_runs(spark):
     assert found == [(day(1), day(2), 24.0), (day(3), day(3, 12), 12.0), (day(4), day(6), 48.0)]
     whole = coverage_gaps(pages.where(F.lit(False)), day(1), day(6)).collect()
     assert list(map(tuple, whole)) == [(day(1), day(6), 120.0)]
+
+
+def test_forecast_follows_other_videos_and_never_the_own_lookups(spark):
+    as_of = F.lit("2026-05-20 00:00:00").cast("timestamp_ntz")
+    rows = [(f"v{i}", T, i) for i in range(100, 160)]
+    videos = spark.createDataFrame(rows, "video_id string, load_ts timestamp_ntz, like_count long")
+
+    def forecast(likes):
+        """By id, after made-up lookups 200 hours after the load; one more comes after the forecast's time."""
+        pages = [lookup(200, *(detail_item(v, likes=str(n)) for v, n in likes.items())), lookup(900, detail_item("v100", likes="1"))]
+        found = upkeep.forecast_likes(videos, spark.createDataFrame(pages, DETAIL_PAGES), as_of)
+        assert found.columns == [*videos.columns, "forecast_likes"]
+        return {r["video_id"]: r["forecast_likes"] for r in found.collect()}
+
+    doubled = {v: 2 * n + 1 for v, _, n in rows}
+    usual = forecast(doubled)
+    assert usual == pytest.approx(doubled)
+    assert forecast(doubled | {"v107": 10**6})["v107"] == usual["v107"]
+    assert forecast({}) == pytest.approx({v: n for v, _, n in rows})
+
+
+def test_forecast_halves_the_error_of_frozen_likes(spark, sf01):
+    looked_up = upkeep.detail_items(read_table(spark, sf01, "detail_pages"), collect_bad=True).groupBy("video_id").agg(
+        F.max_by("like_count", "fetched_at").alias("likes"), F.max("fetched_at").alias("at"))
+    stored = read_table(spark, sf01, "raw_videos").select("video_id", "load_ts")
+    later = upkeep.like_forecast(spark, sf01).join(looked_up, "video_id").join(stored, "video_id").where("at > load_ts")
+    frozen, forecast = later.agg(*(F.median(F.abs(F.log((1 + F.col(c)) / (1 + F.col("likes"))))) for c in (
+        "likes_at_load", "forecast_likes"))).first()
+    assert forecast <= max(0.1, frozen / 2)

@@ -2,7 +2,7 @@
 
 Stored counters are frozen at the first load. The landed detail pages hold later
 lookups of many videos: which ones are gone, which became popular after their load,
-and values that the load itself had lost.
+how likes grow, and values that the load itself had lost.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmart.plans.models import CLEAN_VIDEOS_SQL, clean
+from vidmart.plans.models import CLEAN_VIDEOS_SQL, DEFAULT_AS_OF, clean
 from vidmart.schemas import RAW_VIDEO_COLUMNS, RAW_VIDEOS, SEARCH_ITEM, VIDEO_COUNTERS
 from vidmart.session import new_run_dir, use_utc
 from vidmart.sinks.tables import SnapshotTable
@@ -99,6 +99,50 @@ def late_viral_videos(spark: SparkSession, data_dir: str, min_likes: int = 1000)
     )
 
 
+# ---------------------------------------------------------------- likes since the first load
+
+#: Steps of the growth curve for each doubling of the time since the load.
+CURVE_STEPS = 4
+
+
+def _curve_step(since: Column, until: Column) -> Column:
+    hours = (F.unix_micros(until.cast("timestamp")) - F.unix_micros(since.cast("timestamp"))) / 3_600_000_000
+    return F.floor(CURVE_STEPS * F.log2(1 + hours))
+
+
+def forecast_likes(videos: DataFrame, detail_pages: DataFrame, as_of: Column) -> DataFrame:
+    """``videos`` with ``forecast_likes``, their likes at ``as_of`` as far as other videos' growth tells.
+
+    The growth curve is the median growth of likes by time since the load, in steps
+    that widen with time. The videos are split into halves by a hash of the id, and each
+    half is forecast from the curve of the other, so a video's own lookups never count.
+    A time without lookups takes the last step before it; without any, likes stay as they are.
+    """
+    half = F.pmod(F.xxhash64("video_id"), F.lit(2)).alias("half")
+    later = detail_items(detail_pages, collect_bad=True).where((F.col("like_count") >= 0) & (F.col("fetched_at") < as_of))
+    seen = videos.select("video_id", "load_ts", F.col("like_count").alias("at_load")).join(
+        later.select("video_id", "fetched_at", "like_count").distinct(), "video_id").where("fetched_at > load_ts")
+    growth = F.log((1 + F.col("like_count")) / (1 + F.col("at_load")))
+    steps = seen.groupBy(half, _curve_step(F.col("load_ts"), F.col("fetched_at")).alias("step")).agg(
+        F.percentile_approx(growth, 0.5).alias("growth"))
+    # two rows, each with a few steps for every doubling of the time
+    curves = steps.groupBy((1 - F.col("half")).alias("half")).agg(
+        F.sort_array(F.collect_list(F.struct("step", "growth"))).alias("curve"))
+    own = _curve_step(F.col("load_ts"), as_of)
+    reached = F.filter("curve", lambda s: s["step"] <= own)
+    expected = F.coalesce(F.try_element_at(reached, F.lit(-1))["growth"], F.lit(0.0))
+    return videos.withColumn("half", half).join(F.broadcast(curves), "half", "left").withColumn(
+        "forecast_likes", F.greatest(F.lit(0.0), (1 + F.col("like_count")) * F.exp(expected) - 1)).drop("half", "curve")
+
+
+def like_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clean videos loaded before ``as_of`` with their likes at the load and a forecast of those at ``as_of``."""
+    now = F.lit(str(as_of)).cast("timestamp_ntz")
+    videos = clean(spark, data_dir).where((F.col("like_count") >= 0) & (F.col("load_ts") < now))
+    found = forecast_likes(videos.select("video_id", "load_ts", "like_count"), read_table(spark, data_dir, "detail_pages"), now)
+    return found.select("video_id", F.col("like_count").alias("likes_at_load"), "forecast_likes")
+
+
 # ---------------------------------------------------------------- values that the load lost
 
 DETAIL_VALUES = [*VIDEO_COUNTERS, "duration_raw", "has_caption", "topic_categories", "category_id"]
