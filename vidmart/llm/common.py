@@ -14,6 +14,8 @@ from vidmart.session import new_run_dir
 
 #: Texts handled together inside a task, in UTF-8 bytes (a longer text is handled alone).
 SLICE_BYTES = 4 << 20
+#: Folders that ``stored`` has written in this process.
+_written: list[str] = []
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,13 +26,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, which cuts its lineage.
 
-    A lost executor then costs a re-read, not a re-computation.
+    A lost executor then costs a re-read, not a re-computation. Results read these
+    folders until they are saved themselves; ``remove_stored`` frees the space then.
     """
     path = new_run_dir(df.sparkSession, name)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(spark: SparkSession) -> int:
+    """Delete all folders that ``stored`` has written in this process, and return their number.
+
+    Call it once the results are saved: unsaved ones can't be read afterwards.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    removed = 0
+    while _written:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+        removed += path.getFileSystem(conf).delete(path, True)
+    return removed
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each slice hold about ``limit`` bytes at most."""
