@@ -1,8 +1,9 @@
 import math
 from collections import Counter
 
-from pyspark.sql import functions as F
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.rows import docs, odd_texts
@@ -21,13 +22,30 @@ def all_segmentations(text, pieces):
 def test_recursion_equals_the_sum_over_segmentations():
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    ids = SentencePieceProcessor(model_proto=model).encode("the there other")
-    lattice = Lattice(model, dict(Counter(ids)))
-    assert sum(map(math.exp, lattice.pieces.values())) + math.exp(lattice.end) == pytest.approx(1)
-    for word in (b"there", b"q", "é7".encode()):
-        text = "▁".encode() + word
-        near = {p: s for p, s in lattice.pieces.items() if p in text}
-        assert lattice.word(word) == pytest.approx(math.log(all_segmentations(text, near)))
+    vocabulary = SentencePieceProcessor(model_proto=model)
+    counts = np.array([np.bincount(vocabulary.encode(text), minlength=vocabulary.get_piece_size())
+                       for text in ("the there other", "un deux trois trois")])
+    lattice, words = Lattice(model, counts), [b"there", b"", b"q", "é7".encode(), b"trois", b"there"]
+    found = lattice.words(words)
+    for k in range(2):
+        pieces = {piece: lattice.scores[at, k] for piece, at in lattice.pieces.items()}
+        assert sum(map(math.exp, pieces.values())) + math.exp(lattice.end[k]) == pytest.approx(1)
+        for word, score in zip(words, found[:, k]):
+            text = "▁".encode() + word
+            near = {p: s for p, s in pieces.items() if p in text}
+            assert score == pytest.approx(math.log(all_segmentations(text, near)) if word else lattice.end[k])
+
+
+def test_score_is_that_of_the_text_whatever_its_language(spark):
+    # made-up texts; the held-out ones are equal but for their labels
+    rows = [("the cat and the dog", "en", False), ("le chat et le chien", "fr", False), ("the dog", "en", False),
+            *(("the cat et le cheval", language, True) for language in ("en", "fr", "xx", None))]
+    source = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                   "doc_id long, text string, lang string, held_out boolean")
+    model = tokenizer_file("piece_bpe_32k.model")
+    scores = {common: [r["score"] for r in document_likelihoods(source, model, language_col="lang", common=common)
+                       .where("held_out").collect()] for common in (1, 10**6)}
+    assert scores[1] == pytest.approx([scores[10**6][0]] * 4) and scores[10**6] == pytest.approx(scores[1])
 
 
 @pytest.mark.parametrize("common", [1, 50, 10**6])
