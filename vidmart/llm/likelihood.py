@@ -82,6 +82,7 @@ class Lattice:
         shares = np.zeros((len(self.pieces), len(counts)))
         np.add.at(shares, rows, own / total)
         self.scores, self.end = np.log(shares), np.log(SMOOTHING / total)
+        self.sizes = np.array(list(map(len, self.pieces)))
         #: Also the beginnings of pieces that are none themselves, with -1.
         self.steps = {piece[:n]: -1 for piece in self.pieces for n in range(1, len(piece))} | self.pieces
 
@@ -91,36 +92,38 @@ class Lattice:
         The empty word is the end of a text.
         """
         get = self.steps.get
-        # places in all words, one after the other, and the pieces that lead from one place to another
-        begins, ends, lengths, found = array("q"), array("q"), array("q"), array("i")
-        first, firsts = 0, []
+        # places in all words, one after the other, and the pieces that begin there
+        begins, found, places = array("q"), array("i"), 0
         for word in words:
             text = _BEGIN + word
             size = len(text)
-            firsts.append(first)
             for begin in range(size):
                 for end in range(begin + 1, size + 1):
                     piece = get(text[begin:end])
                     if piece is None:  # no longer piece begins like this
                         break
                     if piece >= 0:
-                        begins.append(first + begin)
-                        ends.append(first + end)
-                        lengths.append(end)
+                        begins.append(places + begin)
                         found.append(piece)
-            first += size + 1
-        forward = np.zeros((first, self.end.size))
-        length = np.asarray(lengths)
+            places += size + 1
+        sizes = np.array([len(_BEGIN) + len(word) + 1 for word in words])
+        first = np.cumsum(sizes) - sizes
+        begin, piece = np.asarray(begins), np.asarray(found)
+        end = begin + self.sizes[piece]
+        length = end - np.repeat(first, sizes)[end]
         order = np.argsort(length, kind="stable")
-        begin, end, piece = (np.asarray(a)[order] for a in (begins, ends, found))
-        steps = np.flatnonzero(np.diff(length[order], prepend=0, append=0)).tolist()
+        begin, end, piece, length = begin[order], end[order], piece[order], length[order]
+        steps = np.flatnonzero(np.diff(length, prepend=0, append=0)).tolist()
+        forward = np.zeros((places, self.end.size))
         # all words move on by one byte at a time
         for low, high in zip(steps, steps[1:]):
             target = end[low:high]
             start = np.flatnonzero(np.diff(target, prepend=-1))
             paths = forward[begin[low:high]] + self.scores[piece[low:high]]
-            forward[target[start]] = np.logaddexp.reduceat(paths, start, axis=0)
-        result = forward[np.append(np.array(firsts[1:], np.int64), first) - 1]
+            best = np.maximum.reduceat(paths, start)
+            paths -= np.repeat(best, np.diff(start, append=high - low), axis=0)
+            forward[target[start]] = best + np.log(np.add.reduceat(np.exp(paths), start))
+        result = forward[first + sizes - 1]
         result[[not word for word in words]] = self.end
         return result
 
