@@ -9,10 +9,27 @@ import os
 
 import duckdb
 
+#: Seconds per unit letter of a duration text.
+UNITS = {"D": 86400, "H": 3600, "M": 60, "S": 1}
+
+
+def duration_seconds(text: str | None) -> int:
+    """Seconds of a duration text, read letter by letter: the first number right before each unit counts."""
+    digits, found = "", {}
+    for letter in text or "":
+        if letter in "0123456789":
+            digits += letter
+            continue
+        if digits and letter in UNITS:
+            found.setdefault(letter, int(digits))
+        digits = ""
+    return sum(n * UNITS[unit] for unit, n in found.items() if n <= 2147483647)
+
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("duration_seconds", duration_seconds, ["VARCHAR"], "BIGINT", null_handling="special")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import duration_seconds as plain_duration_seconds
 from vidmart.functions import durations as d
 from vidmart.functions.metrics import engagement_rate, popularity_tier, safe_ratio, subtitle_flag
 from vidmart.functions.text import is_valid_channel_id, matched_terms, strip_unicode, title_is_clean
@@ -20,6 +21,7 @@ def test_duration_seconds(spark):
     df = spark.createDataFrame(DURATIONS, "raw string, want long")
     got = df.select("want", d.duration_seconds(F.col("raw")).alias("got")).collect()
     assert all(r.got == r.want for r in got), [r for r in got if r.got != r.want]
+    assert all(plain_duration_seconds(raw) == want for raw, want in DURATIONS)
 
 
 FORMATS = [

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vidmart.operators import models as m
 from vidmart.operators import quality as q
 from vidmart.plans import models as pm
-from vidmart.plans.models import CHANNEL_DAILY_SQL, CATEGORY_DAILY_SQL, CLEAN_VIDEOS_SQL
+from vidmart.plans.models import CHANNEL_DAILY_SQL, CATEGORY_DAILY_SQL, CLEAN_ROWS_SQL, CLEAN_VIDEOS_SQL
 from vidmart.session import checkpointed
 
 
@@ -46,7 +46,10 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 NEGATIVE_VIEW_ROWS_SQL = "SELECT video_id, view_count FROM raw_videos WHERE view_count < 0"
 
 ENGAGEMENT_OUT_OF_RANGE_SQL = f"""SELECT channel_id, title, published_date, engagement_rate_percentage
-FROM ({CHANNEL_DAILY_SQL}) WHERE engagement_rate_percentage < 0 OR engagement_rate_percentage > 100"""
+FROM (SELECT channel_id, title, published_at::DATE AS published_date,
+        sum(like_count) / nullif(sum(view_count), 0) * 100 AS engagement_rate_percentage
+      FROM ({CLEAN_ROWS_SQL}) GROUP BY 1, 2, 3)
+WHERE engagement_rate_percentage < 0 OR engagement_rate_percentage > 100"""
 
 _CLEAN_COUNTS = "".join(
     f"SELECT 'clean_videos' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM clean UNION ALL "

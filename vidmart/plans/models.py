@@ -18,7 +18,7 @@ from vidmart.functions.topics import with_topic_columns
 from vidmart.operators import models as m
 from vidmart.operators.rollups import category_daily_rollup as _category_rollup
 from vidmart.operators.rollups import channel_daily_rollup as _channel_rollup
-from vidmart.plans.sql import CLEAN_WHERE, DURATION_SECONDS, FIRST_SEEN, HOSTS, TOPIC_RAW
+from vidmart.plans.sql import CLEAN_WHERE, FIRST_SEEN, HOSTS, TOPIC_RAW
 from vidmart.schemas import CATEGORY_LIST
 from vidmart.session import new_run_dir, use_utc
 from vidmart.sinks.tables import (
@@ -30,7 +30,8 @@ DEFAULT_AS_OF = m.DEFAULT_AS_OF
 
 # ---------------------------------------------------------------- the results in DuckDB SQL
 
-CLEAN_VIDEOS_SQL = f"""
+# Clean videos but for their parsed durations.
+CLEAN_ROWS_SQL = f"""
 WITH kept AS (
   SELECT *, {TOPIC_RAW} AS topic_categories_raw
   FROM raw_videos WHERE {CLEAN_WHERE}
@@ -39,7 +40,6 @@ WITH kept AS (
 )
 SELECT video_id, channel_id, published_at, trim(title, ' ') AS title, view_count, like_count,
        comment_count, dislike_count, favorite_count,
-       {DURATION_SECONDS} AS duration_seconds,
        duration_raw AS duration_original,
        CASE WHEN has_caption THEN 1 ELSE 0 END AS has_subtitles,
        CASE WHEN view_count > 0 THEN like_count / view_count ELSE 0.0 END AS like_ratio,
@@ -48,6 +48,12 @@ SELECT video_id, channel_id, published_at, trim(title, ' ') AS title, view_count
        category_id, topic_categories_raw, load_ts
 FROM hosted"""
 
+CLEAN_VIDEOS_SQL = f"""
+SELECT video_id, channel_id, published_at, title, view_count, like_count, comment_count, dislike_count, favorite_count,
+       duration_seconds(duration_original) AS duration_seconds, duration_original, has_subtitles, like_ratio,
+       dislike_ratio, topic_domains, category_id, topic_categories_raw, load_ts
+FROM ({CLEAN_ROWS_SQL})"""
+
 CATEGORY_DIM_SQL = """
 SELECT category_id::VARCHAR AS category_id, category_name, category_group,
        CASE WHEN is_active = 'TRUE' THEN 1 ELSE 0 END AS is_active_flag,
@@ -64,11 +70,14 @@ SELECT category_id::VARCHAR AS category_id, category_name, category_group,
        TIMESTAMP '2026-06-01 00:00:00' AS updated_at
 FROM category_list"""
 
-VIDEOS_WITH_CATEGORY_SQL = f"""
-WITH clean AS ({CLEAN_VIDEOS_SQL}), dim AS ({CATEGORY_DIM_SQL})
+WITH_CATEGORY = f"""
 SELECT clean.*, coalesce(dim.category_name, '') AS category_name,
        coalesce(dim.category_group, '') AS category_group
-FROM clean LEFT JOIN dim ON clean.category_id = dim.category_id"""
+FROM clean LEFT JOIN ({CATEGORY_DIM_SQL}) dim ON clean.category_id = dim.category_id"""
+
+ROWS_WITH_CATEGORY_SQL = f"WITH clean AS ({CLEAN_ROWS_SQL}) {WITH_CATEGORY}"
+
+VIDEOS_WITH_CATEGORY_SQL = f"WITH clean AS ({CLEAN_VIDEOS_SQL}) {WITH_CATEGORY}"
 
 SHARED_MEASURES_SQL = """sum(view_count)::BIGINT AS total_views, sum(like_count)::BIGINT AS total_likes,
        sum(comment_count)::BIGINT AS total_comments, avg(duration_seconds) AS avg_duration_seconds,
@@ -135,25 +144,25 @@ CATEGORY_DAILY_ROLLUP_SQL = f"""SELECT category_name, published_date,
   {ROLLUP_MEASURES.format(n="video_count", rate="engagement_rate_percent")}
 FROM ({CATEGORY_DAILY_SQL}) GROUP BY category_name, published_date"""
 
-VIDEO_DURATIONS_SQL = f"""SELECT video_id, duration_raw, {DURATION_SECONDS} AS duration_seconds FROM raw_videos"""
+VIDEO_DURATIONS_SQL = """SELECT video_id, duration_raw, duration_seconds(duration_raw) AS duration_seconds FROM raw_videos"""
 
-DURATION_FORMATS_SQL = f"""SELECT video_id, s AS duration_seconds,
+DURATION_FORMATS_SQL = """SELECT video_id, s AS duration_seconds,
   round_even(s / 60 * 100, 0) / 100 AS minutes,
   round_even(s / 3600 * 100, 0) / 100 AS hours,
   round_even(s / 3600 * 10, 0) / 10 AS hours_minutes,
-  CASE WHEN s >= 3600 THEN format('{{:d}}:{{:02d}}:{{:02d}}', s // 3600, (s % 3600) // 60, s % 60)
-       ELSE format('{{:d}}:{{:02d}}', s // 60, s % 60) END AS human,
-  CASE WHEN s >= 3600 THEN format('{{:d}}h {{:d}}m', s // 3600, (s % 3600) // 60)
-       WHEN s >= 60 THEN format('{{:d}}m {{:d}}s', s // 60, s % 60)
-       ELSE format('{{:d}}s', s) END AS human_short,
+  CASE WHEN s >= 3600 THEN format('{:d}:{:02d}:{:02d}', s // 3600, (s % 3600) // 60, s % 60)
+       ELSE format('{:d}:{:02d}', s // 60, s % 60) END AS human,
+  CASE WHEN s >= 3600 THEN format('{:d}h {:d}m', s // 3600, (s % 3600) // 60)
+       WHEN s >= 60 THEN format('{:d}m {:d}s', s // 60, s % 60)
+       ELSE format('{:d}s', s) END AS human_short,
   CASE WHEN s < 60 THEN 'Shorts (<1 мин)' WHEN s < 300 THEN 'Clips (1-5 мин)'
        WHEN s < 600 THEN 'Standarts (5-10 мин)' WHEN s < 1800 THEN 'Longs (10-30 мин)' END AS duration_category
-FROM (SELECT video_id, {DURATION_SECONDS} AS s FROM raw_videos)"""
+FROM (SELECT video_id, duration_seconds(duration_raw) AS s FROM raw_videos)"""
 
 VIDEO_POPULARITY_TIERS_SQL = f"""SELECT video_id, like_count,
   CASE WHEN like_count >= 1000 THEN 'viral' WHEN like_count >= 500 THEN 'popular'
        WHEN like_count >= 100 THEN 'good_start' ELSE 'normal' END AS popularity_tier
-FROM ({CLEAN_VIDEOS_SQL})"""
+FROM ({CLEAN_ROWS_SQL})"""
 
 VIDEO_TOPIC_DOMAINS_SQL = f"""WITH r AS (SELECT video_id, {TOPIC_RAW} AS topic_categories_raw FROM raw_videos),
 h AS (SELECT *, {HOSTS} AS h FROM r)

@@ -14,7 +14,7 @@ from vidmart.operators.models import ts_literal
 from vidmart.operators.ranking import exact_medians, maybe_broadcast, top_k_rank
 from vidmart.operators.rollups import category_daily_rollup
 from vidmart.plans import models as pm
-from vidmart.plans.models import CATEGORY_DAILY_ROLLUP_SQL, CLEAN_VIDEOS_SQL, VIDEOS_WITH_CATEGORY_SQL
+from vidmart.plans.models import CLEAN_ROWS_SQL, CLEAN_VIDEOS_SQL, ROWS_WITH_CATEGORY_SQL
 from vidmart.session import checkpointed
 from vidmart.sources.tables import read_table
 
@@ -241,7 +241,7 @@ FROM raw_videos GROUP BY 1"""
 
 TOPIC_DOMAIN_DAILY_SQL = f"""SELECT topic_domain, published_at::DATE AS published_date, count(*) AS videos,
   sum(view_count)::BIGINT AS total_views
-FROM (SELECT unnest(topic_domains) AS topic_domain, published_at, view_count FROM ({CLEAN_VIDEOS_SQL}))
+FROM (SELECT unnest(topic_domains) AS topic_domain, published_at, view_count FROM ({CLEAN_ROWS_SQL}))
 GROUP BY 1, 2"""
 
 DURATION_BUCKET_DAILY_SQL = f"""SELECT CASE WHEN duration_seconds < 60 THEN 'Shorts (<1 мин)'
@@ -255,19 +255,21 @@ VIRAL_BY_CATEGORY_SQL = f"""SELECT category_name, rank::INTEGER AS rank, video_i
   published_date FROM (
   SELECT *, published_at::DATE AS published_date,
          row_number() OVER (PARTITION BY category_name ORDER BY like_count DESC, video_id) AS rank
-  FROM ({VIDEOS_WITH_CATEGORY_SQL}) WHERE like_count IS NOT NULL) WHERE rank <= 10"""
+  FROM ({ROWS_WITH_CATEGORY_SQL}) WHERE like_count IS NOT NULL) WHERE rank <= 10"""
 
 TOP_CHANNELS_BY_VIEWS_SQL = f"""SELECT rank::INTEGER AS rank, t.channel_id, c.channel_name, total_views, videos FROM (
   SELECT channel_id, sum(view_count)::BIGINT AS total_views, count(*) AS videos,
          row_number() OVER (ORDER BY sum(view_count) DESC, channel_id) AS rank
-  FROM ({CLEAN_VIDEOS_SQL}) GROUP BY channel_id) t
+  FROM ({CLEAN_ROWS_SQL}) GROUP BY channel_id) t
 LEFT JOIN raw_channels c ON c.channel_id = t.channel_id WHERE rank <= 100"""
 
 CATEGORY_ENGAGEMENT_TREND_SQL = f"""SELECT category_name, published_date,
   sum(total_views) OVER w AS views_7d, sum(total_likes) OVER w AS likes_7d,
   CASE WHEN sum(total_views) OVER w = 0 THEN NULL
        ELSE sum(total_likes) OVER w / sum(total_views) OVER w * 100 END AS engagement_7d
-FROM ({CATEGORY_DAILY_ROLLUP_SQL})
+FROM (SELECT category_name, published_at::DATE AS published_date, sum(view_count)::BIGINT AS total_views,
+        sum(like_count)::BIGINT AS total_likes
+      FROM ({ROWS_WITH_CATEGORY_SQL}) WHERE category_id IS NOT NULL GROUP BY 1, 2)
 WINDOW w AS (PARTITION BY category_name ORDER BY published_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""
 
 APPROX_HOT_CHANNELS_SQL = """SELECT channel_id, count(*) AS estimated_rows,
@@ -276,9 +278,9 @@ FROM raw_videos GROUP BY channel_id HAVING count(*) >= 0.01 * (SELECT count(*) F
 
 APPROX_DAILY_CHANNEL_REACH_SQL = f"""SELECT published_at::DATE AS published_date,
   count(DISTINCT channel_id)::DOUBLE AS estimated_channels
-FROM ({CLEAN_VIDEOS_SQL}) GROUP BY 1"""
+FROM ({CLEAN_ROWS_SQL}) GROUP BY 1"""
 
-BREAKOUT_VIDEOS_SQL = f"""WITH v AS (SELECT * FROM ({CLEAN_VIDEOS_SQL}) WHERE trim(channel_id, ' ') <> ''),
+BREAKOUT_VIDEOS_SQL = f"""WITH v AS (SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE trim(channel_id, ' ') <> ''),
 m AS (SELECT channel_id, median(view_count::DOUBLE) AS channel_median_views FROM v GROUP BY 1)
 SELECT video_id, v.channel_id, title, published_at, view_count, channel_median_views,
   view_count / channel_median_views AS view_ratio
@@ -286,7 +288,7 @@ FROM v JOIN m ON m.channel_id = v.channel_id
 WHERE channel_median_views > 0 AND view_count / channel_median_views >= 10"""
 
 RISING_TITLE_WORDS_SQL = f"""WITH v AS (
-  SELECT video_id, title, published_at >= TIMESTAMP '2026-05-25' AS now FROM ({CLEAN_VIDEOS_SQL})
+  SELECT video_id, title, published_at >= TIMESTAMP '2026-05-25' AS now FROM ({CLEAN_ROWS_SQL})
   WHERE published_at >= TIMESTAMP '2026-05-18' AND published_at < TIMESTAMP '2026-06-01'),
 w AS (SELECT DISTINCT video_id, now, unnest(regexp_extract_all(lower(title), '[a-z0-9а-я]+')) AS word FROM v),
 c AS (SELECT word, count(*) FILTER (WHERE now) AS videos, count(*) FILTER (WHERE NOT now) AS videos_before
@@ -296,7 +298,7 @@ SELECT * FROM (SELECT word, videos, videos_before, coalesce(videos / nullif(n, 0
                       coalesce(videos_before / nullif(b, 0), 0.0) AS share_before FROM c, n)
 WHERE share > share_before"""
 
-CHANNEL_PROFILES_SQL = f"""WITH v AS (SELECT * FROM ({VIDEOS_WITH_CATEGORY_SQL}) WHERE trim(channel_id, ' ') <> ''),
+CHANNEL_PROFILES_SQL = f"""WITH v AS (SELECT * FROM ({ROWS_WITH_CATEGORY_SQL}) WHERE trim(channel_id, ' ') <> ''),
 t AS (SELECT channel_id, count(*) AS videos, sum(view_count)::BIGINT AS total_views,
         coalesce(sum(like_count), 0)::BIGINT AS total_likes, coalesce(sum(comment_count), 0)::BIGINT AS total_comments,
         min(published_at) AS first_published, max(published_at) AS last_published FROM v GROUP BY 1),

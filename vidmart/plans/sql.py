@@ -1,16 +1,10 @@
 """Reusable fragments of the DuckDB SQL that states what the jobs compute.
 
 The model definitions below restate, in plain SQL over the stored tables, what
-the Spark jobs compute; tests run them in DuckDB and compare.
+the Spark jobs compute; tests run them in DuckDB and compare. Statements with durations
+call ``duration_seconds(text)``, a function that the connection has to provide.
 """
 
-# Whole seconds of a duration text by the lenient rule, for a column named duration_raw.
-DURATION_SECONDS = r"""(
-    coalesce(try_cast(regexp_extract(duration_raw, '(\d+)D', 1) AS INTEGER), 0)::BIGINT * 86400
-  + coalesce(try_cast(regexp_extract(duration_raw, '(\d+)H', 1) AS INTEGER), 0)::BIGINT * 3600
-  + coalesce(try_cast(regexp_extract(duration_raw, '(\d+)M', 1) AS INTEGER), 0)::BIGINT * 60
-  + coalesce(try_cast(regexp_extract(duration_raw, '(\d+)S', 1) AS INTEGER), 0)::BIGINT)"""
-
 TITLE_OK = r"regexp_full_match(trim(title, ' '), '[\x09-\x0D\x20-\x7E\x{0410}-\x{044F}]+')"
 
 CLEAN_WHERE = f"""video_id IS NOT NULL AND channel_id IS NOT NULL AND published_at IS NOT NULL

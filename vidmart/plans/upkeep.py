@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmart.plans.models import CLEAN_VIDEOS_SQL, DEFAULT_AS_OF, clean
+from vidmart.plans.models import CLEAN_ROWS_SQL, DEFAULT_AS_OF, clean
 from vidmart.schemas import RAW_VIDEO_COLUMNS, RAW_VIDEOS, SEARCH_ITEM, VIDEO_COUNTERS
 from vidmart.session import new_run_dir, use_utc
 from vidmart.sinks.tables import SnapshotTable
@@ -221,7 +221,7 @@ LATE_VIRAL_VIDEOS_SQL = f"""WITH i AS (
   SELECT fetched_at, json_extract_string(item, '$.id') AS video_id,
          try_cast(json_extract_string(item, '$.statistics.likeCount') AS BIGINT) AS likes FROM ({_ITEMS})),
 r AS (SELECT v.video_id, channel_id, title, published_at, like_count AS likes_at_load, fetched_at, likes
-      FROM ({CLEAN_VIDEOS_SQL}) v JOIN i ON i.video_id = v.video_id AND fetched_at > load_ts AND likes >= 1000
+      FROM ({CLEAN_ROWS_SQL}) v JOIN i ON i.video_id = v.video_id AND fetched_at > load_ts AND likes >= 1000
       WHERE like_count IS NULL OR like_count < 1000),
 f AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at, likes DESC) AS n FROM r)
 SELECT video_id, channel_id, title, published_at, likes_at_load, fetched_at AS reached_at, likes AS likes_reached,
