@@ -49,3 +49,14 @@ def test_columns_named_like_the_results(spark):
     found = quality_verdicts(source)
     assert found.columns == ["doc_id", "text", "counts", "failed_rules"] and found.first()["counts"]["n_words"] == 36
     assert quality_verdicts(found).first() == found.first()
+
+
+def test_stop_words_are_asked_of_languages_with_a_list(spark):
+    # made-up prose of a language without a list, under different labels
+    text = " ".join(f"{a}{b}" for a in ("река", "камень", "облако", "поле") for b in "абвгдежз")
+    labels = ["ru", "en", None, "", "pt-BR", "de_AT", "EN", "мова"]
+    source = spark.createDataFrame([(text, label) for label in labels], "text string, lang string")
+    assert [r["failed_rules"] for r in quality_verdicts(source, language_col="lang").collect()] == [
+        [] if label in ("ru", "pt-BR") else ["stop_words"] for label in labels]
+    assert [r["lang"] for r in drop_low_quality(source, language_col="lang").collect()] == ["ru", "pt-BR"]
+    assert drop_low_quality(source).count() == 0

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in a is that for it was as with be by on are this at from "
-    "der die das und in zu den von mit ist nicht ein eine auf für im dem sich als auch "
-    "le la les de des et un une que qui est dans pour en du sur par pas au avec "
-    "el los las y del se por con no su al es una para lo como"
-).split()
+#: Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in a is that for it was as with be by on are this at from",
+    "de": "der die das und in zu den von mit ist nicht ein eine auf für im dem sich als auch",
+    "fr": "le la les de des et un une que qui est dans pour en du sur par pas au avec",
+    "es": "el los las y del se por con no su al es una para lo como",
+}
 SYMBOLS = "#*$%&|<>"
 _SPACE = "\t\n\x0b\x0c\r "
 #: Words in a row that count as repeated if found twice.
@@ -61,11 +61,18 @@ def _repeated_words(runs: str) -> Column:
         lambda seen: seen["n"])
 
 
-def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def text_counts(docs: DataFrame, text_col: str = "text", language_col: str | None = None) -> DataFrame:
     """``docs`` with the counts the rules use: a struct ``counts`` beside all columns, in place of one so named.
 
     Words stand between white space, lines between newlines. A null text has none.
+    Stop words of all languages count alike; in texts labelled with a language that
+    has no list, such as ``ru`` or ``pt-BR``, their number is null.
     """
+    stop_words = sorted({word for words in STOP_WORDS.values() for word in words.split()})
+    has_list = F.lit(True)
+    if language_col:
+        code = F.lower(F.regexp_extract(F.col(language_col).cast("string"), "^[A-Za-z]*", 0))
+        has_list = F.coalesce(code.isin("", *STOP_WORDS), F.lit(True))
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.array_remove(F.split(text, "[\t-\r ]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, _SPACE, "") != "")
@@ -79,7 +86,7 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_words": F.size("__words"),
         "word_chars": F.length(F.translate(text, _SPACE, "")),
         "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
-        "n_stop_words": F.size(F.filter("__words", lambda w: F.lower(w).isin(sorted(set(STOP_WORDS))))),
+        "n_stop_words": F.when(has_list, F.size(F.filter("__words", lambda w: F.lower(w).isin(stop_words)))),
         "n_lines": F.size("__lines"),
         "n_dup_lines": F.size("__lines") - F.size(F.array_distinct("__lines")),
         "n_repeat_words": F.coalesce(_repeated_words("__placed"), F.lit(0)),
@@ -90,16 +97,18 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .select(*(c for c in docs.columns if c != "counts"), F.struct(*(c.cast("long").alias(n) for n, c in counts.items())).alias("counts")))
 
 
-def quality_verdicts(docs: DataFrame, rules: dict[str, Rule] = RULES, text_col: str = "text") -> DataFrame:
+def quality_verdicts(docs: DataFrame, rules: dict[str, Rule] = RULES, text_col: str = "text",
+                     language_col: str | None = None) -> DataFrame:
     """``docs`` with ``counts`` and ``failed_rules``, the names of the rules each text breaks.
 
-    Null, empty and blank texts have no words and break the length rule only. Texts
-    are counted whole. Repeated rows come back repeated; columns of ``docs`` named
+    Null, empty and blank texts have no words and break the length rule only. With
+    ``language_col``, the rule on stop words spares languages without a list of them;
+    texts without a label are held to it. Texts are counted whole. Repeated rows come back repeated; columns of ``docs`` named
     like the results are replaced.
     """
     inside = {name: Rule(_qualified(rule.metric), rule.least, rule.most) for name, rule in rules.items()}
     failed = F.array_compact(F.array(*(F.when(rule.failed(), F.lit(name)) for name, rule in inside.items())))
-    return text_counts(docs.drop("failed_rules"), text_col).select("*", failed.alias("failed_rules"))
+    return text_counts(docs.drop("failed_rules"), text_col, language_col).select("*", failed.alias("failed_rules"))
 
 
 def _qualified(metric: str) -> str:
@@ -109,9 +118,12 @@ def _qualified(metric: str) -> str:
     return f"({own}) / nullif(counts.{under}, 0)" if slash else own
 
 
-def drop_low_quality(docs: DataFrame, rules: dict[str, Rule] = RULES, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, whose text breaks no rule."""
-    docs = docs.select(F.struct("*").alias("__document"), F.col(text_col).alias("text"))
+def drop_low_quality(docs: DataFrame, rules: dict[str, Rule] = RULES, text_col: str = "text",
+                     language_col: str | None = None) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text breaks no rule, as ``quality_verdicts`` applies them."""
+    language = F.col(language_col) if language_col else F.lit(None)
+    docs = docs.select(F.struct("*").alias("__document"), F.col(text_col).alias("text"),
+                       language.cast("string").alias("language"))
     # the optimizer would copy all counts into the filter, many times over; it doesn't move one past a row number
-    found = quality_verdicts(docs, rules).withColumn("__row", F.monotonically_increasing_id())
+    found = quality_verdicts(docs, rules, language_col="language").withColumn("__row", F.monotonically_increasing_id())
     return found.where((F.size("failed_rules") == 0) & (F.col("__row") >= 0)).select("__document.*")

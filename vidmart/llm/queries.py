@@ -45,7 +45,8 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: what the quality rules count, which rules it breaks, and whether it is kept."""
-    found = quality.quality_verdicts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = quality.quality_verdicts(docs, language_col="lang")
     base_failed = F.arrays_overlap("failed_rules", F.array(*map(F.lit, quality.BASE_RULES)))
     return found.select("doc_id", "counts.*", base_failed.alias("base_failed"),
                         (F.size("failed_rules") == 0).alias("kept"), "failed_rules")
