@@ -18,7 +18,7 @@ from vidmart.llm.common import read_table, stored, tokenizer_file
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break none of the quality rules."""
-    return quality.drop_low_quality(docs)
+    return quality.drop_low_quality(docs, language_col="lang")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
